@@ -38,13 +38,17 @@ def blocking_violations(violations: DataFrame) -> DataFrame:
     return violations.where(F.col("rule").isin(*BLOCKING_RULES) & (F.col("violations") > 0))
 
 
-def enforce_constraints(warehouse: Warehouse) -> None:
-    """Raise ``ConstraintError`` if any table breaks a key, a required column or a range."""
-    broken = blocking_violations(count_violations(warehouse, foreign_keys=False))
+def raise_if_blocked(violations: DataFrame) -> None:
+    """Raise ``ConstraintError`` with the blocking violations, if there are any."""
     finding = F.format_string("%s: %d rows break '%s'", "table_name", "violations", "rule")
-    findings = broken.agg(F.sort_array(F.collect_list(finding))).first()[0]
+    findings = blocking_violations(violations).agg(F.collect_list(finding)).first()[0]
     if findings:
-        raise ConstraintError("; ".join(findings))
+        raise ConstraintError("; ".join(sorted(findings)))
+
+
+def enforce_constraints(warehouse: Warehouse) -> None:
+    """Raise ``ConstraintError`` if any table breaks a key, a required column or a range."""
+    raise_if_blocked(count_violations(warehouse, foreign_keys=False))
 
 
 def foreign_key_orphans(warehouse: Warehouse) -> DataFrame:

@@ -11,7 +11,7 @@ LINE_KINDS = ("empty", "broken", "header", "short", "long", "sound")
 
 
 def audit_files(lines: DataFrame) -> DataFrame:
-    """Per ``file_name``, how many lines are empty, broken, headers, too short, too long or sound."""
+    """Per ``file_name``, the lines that are empty, broken, headers, short, long or sound."""
     line, width = F.col("line_text"), F.col("width")
     kind = (
         F.when(line == "", "empty")

@@ -84,8 +84,8 @@ def audit_numbers(feed: DataFrame) -> DataFrame:
         F.count_if(F.col("outcome") == name).alias(f"{name}_values")
         for name in ("blank", "zeroed", "cut", "whole")
     ]
-    judged = _values(feed, list(NUMBER_COLUMNS)).withColumn("outcome", outcome)
-    return with_every_key(judged.groupBy("column_name").agg(*counts), column_name=NUMBER_COLUMNS)
+    values = _values(feed, list(NUMBER_COLUMNS)).withColumn("outcome", outcome)
+    return with_every_key(values.groupBy("column_name").agg(*counts), column_name=NUMBER_COLUMNS)
 
 
 def attribute_conflicts(feed: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ WITH tested AS (
         FROM typed_feed
     )
 ),
-judged AS (
+classified AS (
     SELECT table_name,
            CASE WHEN is_header THEN 'header'
                 WHEN len([field FOR field IN needs IF field <> '']) < len(needs) THEN 'blank_field'
@@ -35,6 +35,6 @@ grid AS (
            unnest(['header', 'blank_field', 'out_of_range', 'no_parent', 'usable']) AS outcome
     FROM table_names
 )
-SELECT table_name, outcome, count(judged.outcome) AS row_count
-FROM grid LEFT JOIN judged USING (table_name, outcome)
+SELECT table_name, outcome, count(classified.outcome) AS row_count
+FROM grid LEFT JOIN classified USING (table_name, outcome)
 GROUP BY ALL

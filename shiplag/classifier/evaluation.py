@@ -1,4 +1,4 @@
-"""Ways to judge the classifier: a random holdout, folds by order, later months, and money."""
+"""Ways to evaluate the classifier: a random holdout, folds by order, later months, and money."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -37,21 +37,18 @@ def is_filled(*columns: str) -> Column:
 
 def leading_integer(column: str) -> Column:
     """The integer that a text starts with, clamped to 64 bits: ``3.7`` is 3 and ``two`` is 0."""
-    text = F.col(column)
-    number = _number_text(text, r"^\d++\z", INTEGER_DIGITS).try_cast("bigint")
-    limit = F.when(text.rlike(r"^\s*-"), SMALLEST_INTEGER).when(text.isNotNull(), LARGEST_INTEGER)
-    return F.coalesce(number, limit)
+    digits = F.regexp_extract(column, SIGN + INTEGER_DIGITS, 0)
+    limit = F.when(digits.contains("-"), SMALLEST_INTEGER).otherwise(LARGEST_INTEGER)
+    number = F.coalesce(digits.try_cast("bigint"), limit)
+    return F.when(digits == "", 0).when(digits.isNotNull(), number)
 
 
 def leading_real(column: str) -> Column:
-    """The number that a text starts with: ``5e-2`` is 0.05, ``1,204.50`` is 1 and ``NaN`` is 0."""
-    return _number_text(F.col(column), r"^-?\d++\.?\d*+\z", REAL_DIGITS).try_cast("double")
-
+    """The number that a text starts with: ``5e-2`` is 0.05, ``1,204.50`` is 1 and ``NaN`` is 0.
 
-def _number_text(text: Column, plain: str, digits: str) -> Column:
-    """Reduce a text to its sign, a zero and its leading digits, which can always be cast.
-
-    Most values are already ``plain`` numbers, and testing for that is much cheaper than rewriting.
+    A plain decimal is cast as it is. Only other texts pay for being reduced to their sign, a zero
+    and their leading digits.
     """
-    rewritten = F.regexp_replace(text, rf"(?s){SIGN}({digits})?.*", r"$1\0$2")
-    return F.when(text.rlike(plain), text).otherwise(rewritten)
+    text = F.col(column)
+    reduced = F.regexp_replace(text, rf"(?s){SIGN}({REAL_DIGITS})?.*", r"$1\0$2")
+    return F.when(text.rlike(r"^-?\d++\.?\d*+\z"), text).otherwise(reduced).try_cast("double")

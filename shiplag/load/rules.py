@@ -1,6 +1,6 @@
 """Which feed rows each warehouse table takes, and from which feed columns.
 
-Every table judges a row on its own, so a line rejected as an order can still supply a product.
+Every table tests a row on its own, so a line rejected as an order can still supply a product.
 """
 
 from collections.abc import Mapping

@@ -46,8 +46,9 @@ def percentiles_from_counts(
             "_total": F.sum(weight).over(group),
         }
     )
+    reached, total = F.col("_reached"), F.col("_total")
     percentiles = [
-        F.min(F.when(F.col("_reached") * 100 >= F.col("_total") * percent, F.col(value))).alias(name)
+        F.min(F.when(reached * 100 >= total * percent, F.col(value))).alias(name)
         for name, percent in percents.items()
     ]
     return ranked.groupBy(*groups).agg(*also, *percentiles)

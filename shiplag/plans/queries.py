@@ -1,13 +1,14 @@
-"""The load jobs, run on the tables in ``data_dir``.
+"""The batch jobs, run on the tables in ``data_dir``.
 
 They publish in ``output_dir``, or in a scratch folder if none is given, and never change their
-input. The analysis jobs in ``analysis`` can be called the same way.
+input.
 """
 
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shiplag.plans import analysis
 from shiplag.plans.end_to_end import run_all
 from shiplag.plans.incremental import load_increment
 from shiplag.plans.recovery import rehearse_restart
@@ -58,6 +59,27 @@ def monthly_revenue_restatement(
     return restate_monthly_revenue(feed, stored, output_dir or scratch_dir(spark))
 
 
+def delivery_report_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish all eight delivery reports, and return the label and value of each of their rows."""
+    return analysis.run_delivery_reports(spark, data_dir, output_dir)
+
+
+def revenue_forecast_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish revenue at risk and its trend, and return the trend with twelve months added."""
+    return analysis.run_revenue_forecast(spark, data_dir, output_dir)
+
+
+def late_risk_classifier_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Train, score and publish the classifier, and return its prediction for every line."""
+    return analysis.run_classifier(spark, data_dir, output_dir)
+
+
 def feed_to_results_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 
 from shiplag.audits.constraints import blocking_violations, count_violations, enforce_constraints
 from shiplag.load import tables
-from shiplag.load.purge import PURGED_TABLES, find_incomplete_months, purge_months
+from shiplag.load.purge import (
+    INCOMPLETE_BELOW,
+    PURGED_TABLES,
+    find_incomplete_months,
+    purge,
+    purge_months,
+)
 from shiplag.load.rules import LOADED_COLUMNS
 from shiplag.operators.frames import stack, with_every_key
 from shiplag.schema import TABLES
@@ -21,7 +27,7 @@ from shiplag.sources.csv_export import ExportFormat, stage_export
 from shiplag.sources.feed import open_feed
 from shiplag.sources.storage import OwnFolders, fingerprint
 from shiplag.sources.versions import TableFolder, draft_version, publish_table
-from shiplag.sources.warehouse import Warehouse
+from shiplag.sources.warehouse import Warehouse, open_warehouse
 
 Progress = Callable[[str], None]
 
@@ -107,6 +113,17 @@ def strict_refresh(feed: DataFrame, warehouse_dir: str) -> DataFrame:
     return violations.withColumn("published", F.lit(is_clean))
 
 
+def purge_warehouse(
+    spark: SparkSession, warehouse_dir: str, below: float = INCOMPLETE_BELOW
+) -> DataFrame:
+    """Publish the warehouse again without its incomplete months, and return its new totals."""
+    draft = draft_version(spark, warehouse_dir)
+    purged = purge(open_warehouse(spark, warehouse_dir), below)
+    kept = draft.write_all({name: purged[name] for name in TABLES})
+    draft.publish()
+    return table_totals(Warehouse.of(**kept))
+
+
 def table_totals(warehouse: Warehouse) -> DataFrame:
     """Each table's ``row_count`` and ``id_total``, a checksum for comparing two loads."""
     ids = stack({name: warehouse[name].select("id") for name in TABLES}, "table_name")
@@ -148,7 +165,7 @@ class _Refresh:
         kept = run_for_each(self.spark, write, parents)
         kept |= run_for_each(self.spark, write, PURGED_TABLES)
 
-        loaded = table_totals(unpurged).select("table_name", F.col("row_count").alias("rows_loaded"))
+        loaded = table_totals(unpurged).selectExpr("table_name", "row_count AS rows_loaded")
         totals = table_totals(Warehouse.of(**kept)).withColumnRenamed("row_count", "rows_kept")
         summary = self.draft.write("load_summary", loaded.join(totals, "table_name"))
         self.draft.publish()

@@ -78,7 +78,10 @@ def monthly_late_risk(orders: DataFrame) -> DataFrame:
     """Orders and the sum and mean of their risk flags per month. Undated orders form one row."""
     return (
         orders.groupBy(F.col("order_month").alias("year_month"))
-        .agg(F.sum("late_delivery_risk").alias("late_orders"), F.count("*").alias("total_orders"))
+        .agg(
+            F.try_sum("late_delivery_risk").alias("late_orders"),
+            F.count("*").alias("total_orders"),
+        )
         .withColumn("late_risk", round_half_away(F.col("late_orders") / F.col("total_orders"), 2))
         .orderBy("year_month")
     )

@@ -19,6 +19,12 @@ TUNING = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
+STARTUP = {
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every column expression makes plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def get_spark(
     app_name: str = "shiplag", master: str | None = None, conf: Mapping[str, str] | None = None
@@ -27,7 +33,7 @@ def get_spark(
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    spark = builder.config(map={"spark.ui.enabled": "false", **(conf or {})}).getOrCreate()
+    spark = builder.config(map={**STARTUP, **(conf or {})}).getOrCreate()
     for key, value in TUNING.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

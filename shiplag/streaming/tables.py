@@ -146,7 +146,8 @@ class UpsertTable(BatchTable):
         nearby = self.history(batch_id).where(_within_id_ranges(arrived, self._keys[0]))
         old = nearby.join(arrived, self._keys, "left_semi").select(*arrived.columns)
         on_both_sides = old.withColumn("sign", F.explode(F.lit([-1, 1])))
-        return self._collapse(new.unionByName(on_both_sides), [*self._keys, "sign"])
+        changes = self._collapse(new.unionByName(on_both_sides), [*self._keys, "sign"])
+        return changes.select(*new.columns)
 
     def _collapsed_in_order(self, rows: DataFrame) -> DataFrame:
         collapsed = self._collapse(rows.select(*self._schema.names), self._keys)

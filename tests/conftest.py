@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from shiplag import get_spark
+from tests.odd_tables import write_odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -15,7 +16,6 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
             # A zone with daylight saving, so that any dependence on the session's zone shows.
             "spark.sql.session.timeZone": "America/New_York",
         },
@@ -39,6 +39,22 @@ def small_data_dir(data_root) -> str:
     return str(data_root / "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory) -> str:
+    return write_odd_tables(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_odd_tables(tmp_path_factory.mktemp("empty"), lines=0)
+
+
+@pytest.fixture(scope="session", params=["data_dir", "odd_dir"])
+def any_dir(request) -> str:
+    """The realistic tables and the odd ones in turn."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for the length of one test."""
