@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiplag.functions.text import any_of
+from shiplag.functions.conditions import any_of
+from shiplag.operators.collapse import repeated_ids
 from shiplag.operators.frames import stack, union_all, with_every_key
 from shiplag.operators.joins import mark_parent, without_parent
 from shiplag.schema import TABLES, Table
@@ -69,8 +70,8 @@ def _flag_rows(warehouse: Warehouse, table: Table, foreign_keys: bool) -> DataFr
     """Each row's id and one flag per rule. ``unique`` does not yet cover repeats of the id."""
     rows = warehouse[table.name]
     for column in table.unique:
-        copies = warehouse[table.name].groupBy(F.col(column).alias("id")).count()
-        rows = mark_parent(rows, column, copies.where(F.col("count") > 1), f"_repeats_{column}")
+        repeats = repeated_ids(warehouse[table.name], column)
+        rows = mark_parent(rows, column, repeats, f"_repeats_{column}")
     parents = table.parents if foreign_keys else {}
     for column, parent in parents.items():
         parent_ids = warehouse[parent].select("id").distinct()

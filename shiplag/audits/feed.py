@@ -1,16 +1,22 @@
-"""What the load would silently alter in a feed: misread numbers, conflicts and repeats."""
+"""A feed before it is loaded: its gaps, misread numbers, conflicts, repeats and delays."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shiplag.functions.constants import constant
+from shiplag.functions.dates import month_of, time_of
 from shiplag.functions.sketches import approx_distinct
 from shiplag.functions.text import INTEGER_DIGITS, REAL_DIGITS, SIGN, is_filled, leading_integer
 from shiplag.load.rules import RULES
+from shiplag.operators.collapse import repeated_ids
 from shiplag.operators.frames import with_every_key
+from shiplag.operators.joins import prefilter, with_parent
+from shiplag.operators.ranking import percentiles_from_counts
 from shiplag.schema import FEED_COLUMNS, INTEGER, TEXT
 from shiplag.sources.feed import drop_header_rows
+from shiplag.sources.storage import materialize
 from shiplag.sources.warehouse import Warehouse
 
 # The feed columns that some table reads as a number, with the type that it gives them.
@@ -89,25 +95,33 @@ def audit_numbers(feed: DataFrame) -> DataFrame:
 
 
 def attribute_conflicts(feed: DataFrame) -> DataFrame:
-    """The ids whose lines disagree on an attribute, where the load keeps the smallest value."""
-
-    def subject(id_column: str) -> Column:
-        attributes = [
-            F.struct(F.lit(name).alias("attribute"), F.col(name).alias("value"))
-            for name in SINGLE_VALUED[id_column]
-        ]
-        return F.struct(
+    """The ids whose lines disagree on an attribute, where the load keeps the smallest value.
+
+    The lines are first reduced to each id's distinct versions. Most ids have only one, and only
+    the others are taken apart into attributes.
+    """
+    described = [
+        F.struct(
             F.lit(id_column).alias("id_column"),
             F.col(id_column).alias("id"),
-            F.array(*attributes).alias("attributes"),
+            F.array(*attributes).alias("values"),
         )
-
-    return (
+        for id_column, attributes in SINGLE_VALUED.items()
+    ]
+    versions = (
         drop_header_rows(feed)
-        .select(F.inline(F.array(*map(subject, SINGLE_VALUED))))
+        .select(F.inline(F.array(*described)))
         .where(is_filled("id"))
         .withColumn("id", leading_integer("id"))
-        .select("id_column", "id", F.inline("attributes"))
+        .distinct()
+    )
+    # Two ids with the same hash would both pass as having several versions, which does no harm.
+    versions = materialize(versions, "versions").withColumn("hash", F.xxhash64("id_column", "id"))
+    attributes = constant(SINGLE_VALUED, "map<string, array<string>>")[F.col("id_column")]
+    pairs = F.arrays_zip(attributes.alias("attribute"), F.col("values").alias("value"))
+    return (
+        with_parent(versions, "hash", repeated_ids(versions, "hash"))
+        .select("id_column", "id", F.inline(pairs))
         .where(is_filled("value"))
         .distinct()
         .groupBy("id_column", "id", "attribute")
@@ -125,11 +139,12 @@ def repeated_items(feed: DataFrame) -> DataFrame:
 
     Rows are compared by a SHA-256 digest of all 53 fields, so long texts are never shuffled.
     """
+    rows = drop_header_rows(feed).where(is_filled("item_id"))
+    rows = rows.withColumn("item", leading_integer("item_id"))
     digest = F.unhex(F.sha2(F.to_json(F.array(*FEED_COLUMNS)), 256))
     return (
-        drop_header_rows(feed)
-        .where(is_filled("item_id"))
-        .select(leading_integer("item_id").alias("item_id"), digest.alias("digest"), "received_at")
+        prefilter(rows, "item", repeated_ids(rows, "item"))
+        .select(F.col("item").alias("item_id"), digest.alias("digest"), "received_at")
         .groupBy("item_id")
         .agg(
             F.count("*").alias("row_count"),
@@ -141,6 +156,23 @@ def repeated_items(feed: DataFrame) -> DataFrame:
     )
 
 
+def arrival_lag(feed: DataFrame) -> DataFrame:
+    """Per order month, the days from order to arrival that half, 99% and all of its rows took.
+
+    It tells how long to wait before a month's figures can be taken as final.
+    """
+    days = F.datediff("received_at", time_of("order_date")).cast("bigint")
+    counts = feed.groupBy(month_of("order_date").alias("order_month"), days.alias("days")).count()
+    return percentiles_from_counts(
+        counts.dropna(),
+        ["order_month"],
+        value="days",
+        weight="count",
+        percents={"median_days": 50, "p99_days": 99, "max_days": 100},
+        also=[F.sum("count").alias("row_count")],
+    )
+
+
 def reconcile_resent_orders(feed: DataFrame, warehouse: Warehouse) -> DataFrame:
     """For each stored order that the feed holds again, the item ids found on either side only."""
     in_feed, in_store = F.col("in_feed"), F.col("in_store")

@@ -43,6 +43,11 @@ def feed_repeated_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.repeated_items(read_feed(spark, data_dir))
 
 
+def feed_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days after their order the feed's rows arrive, by order month."""
+    return feed.arrival_lag(read_feed(spark, data_dir))
+
+
 def feed_warehouse_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders that were exported again, compared with their stored lines."""
     return feed.reconcile_resent_orders(read_feed(spark, data_dir), open_warehouse(spark, data_dir))

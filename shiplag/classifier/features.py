@@ -8,6 +8,7 @@ gives the same numbers as learning from the lines and reads those only once.
 from collections.abc import Mapping
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -110,11 +111,10 @@ def learn_scaling(patterns: DataFrame, encoding: Encoding) -> Scaling | None:
     found = patterns.select(metrics.summary(array_to_vector(encoding.features()), count)).first()[0]
     # The summarizer's variance is corrected for sample size. This factor takes that back.
     to_population = 1 - squares / total**2
-    scales = (
-        float(variance * to_population) ** 0.5 if low < high else 1.0
-        for variance, low, high in zip(found["variance"], found["min"], found["max"])
-    )
-    return Scaling(tuple(map(float, found["mean"])), tuple(scales))
+    mean, variance, low, high = (vector.toArray() for vector in found)
+    means = np.where(low < high, mean, low)
+    scales = np.where(low < high, np.sqrt(variance * to_population), 1.0)
+    return Scaling(tuple(means.tolist()), tuple(scales.tolist()))
 
 
 def describe_scaling(spark: SparkSession, encoding: Encoding, scaling: Scaling | None) -> DataFrame:

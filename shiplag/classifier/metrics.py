@@ -1,10 +1,10 @@
-"""Scores of 0/1 predictions. All follow from the four cells of the confusion matrix."""
+"""Scores of the classifier's predictions against the actual flags."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiplag.classifier.features import line_count
-from shiplag.functions.numbers import weighted_mean
+from shiplag.functions.numbers import sum_if, weighted_mean
 from shiplag.operators.frames import with_every_key
 
 CLASSES = (0, 1)
@@ -71,5 +71,26 @@ def classification_report(matrix: DataFrame) -> DataFrame:
     return classes.agg(F.concat(per_class, summaries).alias("rows")).select(F.inline("rows"))
 
 
+def threshold_curve(patterns: DataFrame, steps: int = 20) -> DataFrame:
+    """Precision and recall if lines were flagged above each multiple of 1 / ``steps``.
+
+    ``patterns`` has ``actual``, ``probability`` and ``line_count``.
+    """
+    thresholds = F.lit([step / steps for step in range(1, steps)])
+    late = F.col("line_count") * F.col("actual")
+    is_flagged = F.col("probability") > F.col("threshold")
+    flagged, caught = sum_if(is_flagged, F.col("line_count")), sum_if(is_flagged, late)
+    return (
+        patterns.withColumn("threshold", F.explode(thresholds))
+        .groupBy("threshold")
+        .agg(
+            flagged.alias("flagged_lines"),
+            caught.alias("caught_lines"),
+            _or_zero(F.try_divide(caught, flagged)).alias("precision"),
+            _or_zero(F.try_divide(caught, F.sum(late))).alias("recall"),
+        )
+    )
+
+
 def _or_zero(score: Column) -> Column:
     return F.coalesce(score, F.lit(0.0))

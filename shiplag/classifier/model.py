@@ -14,9 +14,9 @@ from pyspark.sql.types import StructType
 
 from shiplag.classifier import features
 from shiplag.classifier.features import TEXT_INPUTS, Encoding, Scaling
+from shiplag.functions.conditions import all_of
 from shiplag.functions.constants import constant
 from shiplag.functions.numbers import sum_if
-from shiplag.functions.text import all_of
 from shiplag.operators.frames import literal_frame
 from shiplag.schema import REAL, TEXT
 from shiplag.sources.versions import publish_tables, require_published

@@ -72,6 +72,11 @@ def late_risk_classification_report(spark: SparkSession, data_dir: str) -> DataF
     return metrics.classification_report(late_risk_confusion_matrix(spark, data_dir))
 
 
+def late_risk_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision against recall on the held-out lines, for choosing an alert threshold."""
+    return metrics.threshold_curve(evaluation.predict_holdout(open_warehouse(spark, data_dir)))
+
+
 def late_risk_score_feed(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

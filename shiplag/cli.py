@@ -24,6 +24,7 @@ from shiplag.sources.versions import publish_table, read_published
 from shiplag.sources.warehouse import describe_warehouse, open_warehouse, reset_warehouse, run_query
 from shiplag.streaming import monitors, upserts
 from shiplag.streaming.alerts import LateRiskAlerts
+from shiplag.streaming.health import FeedHealth
 from shiplag.streaming.ingest import CsvIngest
 from shiplag.streaming.job import Pace
 
@@ -42,6 +43,7 @@ LOCATIONS = {
 # Each streaming job, and the locations that it needs besides its landing and output folders.
 STREAMS = {
     "csv-ingest": (CsvIngest, ()),
+    "feed-health": (FeedHealth, ()),
     "items": (upserts.CurrentItems, ()),
     "orders": (upserts.CurrentOrders, ()),
     "late-rate": (monitors.LateRateByMode, ()),

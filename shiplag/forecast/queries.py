@@ -35,6 +35,11 @@ def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return trend.backtest(revenue_by_month(open_warehouse(spark, data_dir)))
 
 
+def forecast_error_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much to trust a forecast one to twelve months ahead, going by the backtest."""
+    return trend.errors_by_horizon(forecast_backtest(spark, data_dir))
+
+
 def forecast_purge_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the partly recorded months distort revenue and its forecast."""
     warehouse = open_warehouse(spark, data_dir)

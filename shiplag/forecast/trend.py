@@ -8,7 +8,7 @@ the calendar bounds, so the orders are read once however much is derived.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shiplag.functions.numbers import round_half_even, same_sum
+from shiplag.functions.numbers import ratio_of_sums, round_half_even, same_sum
 from shiplag.operators.frames import stack
 from shiplag.operators.months import all_months, with_month_index
 from shiplag.reports.revenue import monthly_revenue, percent_at_risk
@@ -150,6 +150,21 @@ def backtest(by_month: DataFrame, horizon: int = HORIZON) -> DataFrame:
     )
 
 
+def errors_by_horizon(backtested: DataFrame) -> DataFrame:
+    """How far the forecasts of ``backtest`` were off, by how many months ahead they were made.
+
+    ``bias`` is positive where they were too high. ``relative_error`` is the absolute errors' total
+    as a share of the actual total.
+    """
+    error = F.col("forecast_at_risk") - F.col("actual_at_risk")
+    return backtested.groupBy("horizon").agg(
+        F.count("*").alias("forecasts"),
+        F.avg(error).alias("bias"),
+        F.avg(F.abs(error)).alias("mean_absolute_error"),
+        ratio_of_sums(F.abs(error), "actual_at_risk").alias("relative_error"),
+    )
+
+
 def _project(by_month: DataFrame, horizon: int) -> DataFrame:
     revenue = projected_revenue(horizon)
     return fit_trend(by_month).withColumns(

@@ -4,13 +4,11 @@ Numbers are read forgivingly, because exports hold values such as ``2 pcs`` and
 is worth the number it starts with, and 0 if it starts with none. Reading never fails.
 """
 
-import operator
-from collections.abc import Iterable
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shiplag.functions.conditions import all_of
+
 # A number is optional white space and sign, followed by one of the two kinds of magnitude.
 SIGN = r"^\s*([+-]?)"
 INTEGER_DIGITS = r"\d+"
@@ -20,16 +18,6 @@ SMALLEST_INTEGER = -(2**63)
 LARGEST_INTEGER = 2**63 - 1
 
 
-def all_of(conditions: Iterable[Column]) -> Column:
-    """True if every condition holds, or if there are none."""
-    return reduce(operator.and_, conditions, F.lit(True))
-
-
-def any_of(conditions: Iterable[Column]) -> Column:
-    """True if at least one condition holds."""
-    return reduce(operator.or_, conditions, F.lit(False))
-
-
 def is_filled(*columns: str) -> Column:
     """True if none of the columns is null or empty, else false. A space counts as a value."""
     return all_of(text.isNotNull() & (text != "") for text in map(F.col, columns))

@@ -70,6 +70,11 @@ def latest_values(rows: DataFrame, keys: Sequence[str], time: str = "received_at
     return rows.groupBy(*keys).agg(*values, F.max(time).alias(time))
 
 
+def repeated_ids(rows: DataFrame, key: str) -> DataFrame:
+    """The values of ``key`` that stand on more than one row, as a column ``id``."""
+    return rows.groupBy(F.col(key).alias("id")).count().where(F.col("count") > 1).select("id")
+
+
 def _age(time: str) -> Column:
     """An interval that is smaller the later the time is."""
     return (F.expr("TIMESTAMP_NTZ '1970-01-01'") - F.col(time)).alias("_age")

@@ -1,6 +1,6 @@
 """Stacking frames, and the small literal frames that give a report its fixed rows."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from functools import reduce
 from itertools import product
 from typing import Any
@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from shiplag.functions.conditions import all_of
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of frames that have the same column names."""
@@ -29,8 +31,12 @@ def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructT
     return spark.createDataFrame(table, schema).coalesce(1)
 
 
-def with_every_key(counts: DataFrame, **keys: Iterable[Any]) -> DataFrame:
-    """One row for each combination of the listed key values, with 0 where ``counts`` has none."""
+def with_every_key(counts: DataFrame, **keys: Collection[Any]) -> DataFrame:
+    """One row for each combination of the listed key values, with 0 where ``counts`` has none.
+
+    ``counts`` has one row per key, so the listed values bound what is broadcast.
+    """
     cells = [dict(zip(keys, values)) for values in product(*keys.values())]
     grid = counts.sparkSession.createDataFrame(pa.Table.from_pylist(cells))
-    return grid.join(counts, list(keys), "left").fillna(0)
+    listed = counts.where(all_of(F.col(name).isin(*values) for name, values in keys.items()))
+    return grid.coalesce(1).join(F.broadcast(listed), list(keys), "left").fillna(0)

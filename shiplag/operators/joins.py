@@ -3,6 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shiplag.sources.storage import materialize
+
+# A broadcast hash table of this many integer ids takes about 100 MB.
+MAX_BROADCAST_IDS = 2_000_000
+
 
 def lookup(many: DataFrame, one: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join each row of ``many`` to the row of ``one`` with the same integer ``key``.
@@ -32,3 +37,15 @@ def mark_parent(children: DataFrame, key: str, parents: DataFrame, flag: str) ->
     """Add ``flag``, which tells whether ``key`` is among the distinct ids of ``parents``."""
     known = parents.select(F.col("id").alias(key), F.lit(True).alias(flag))
     return lookup(children, known, key, "left").withColumn(flag, F.col(flag).isNotNull())
+
+
+def prefilter(rows: DataFrame, key: str, ids: DataFrame) -> DataFrame:
+    """Spare a later step the rows whose ``key`` is not an ``id`` of ``ids``, if that is cheap.
+
+    The ids are counted first. Too many to broadcast would cost a shuffle of the rows, so then all
+    rows are returned, and the later step must give the same result either way.
+    """
+    wanted = materialize(ids.select(F.col("id").alias(key)), "ids")
+    if wanted.count() > MAX_BROADCAST_IDS:
+        return rows
+    return rows.join(F.broadcast(wanted), key, "left_semi")

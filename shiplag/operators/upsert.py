@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shiplag.functions.text import all_of
+from shiplag.functions.conditions import all_of
 
 INSERTED = "inserted"
 UPDATED = "updated"

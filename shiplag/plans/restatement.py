@@ -7,8 +7,8 @@ months are therefore recomputed, and only those that moved are replaced in the p
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shiplag.functions.conditions import all_of
 from shiplag.functions.numbers import same_sum
-from shiplag.functions.text import all_of
 from shiplag.load import merge
 from shiplag.reports.revenue import revenue_by_month
 from shiplag.session import run_together

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shiplag.functions.dates import time_of
 from shiplag.functions.numbers import (
     mean_of_ratios,
     percent_where,
@@ -96,6 +97,28 @@ def late_rate_by_mode(warehouse: Warehouse, modes: Sequence[str] = MAIN_MODES) -
     )
 
 
+def retention_after_first_delivery(orders: DataFrame) -> DataFrame:
+    """Per segment, how many customers ordered again after a late and after a punctual first order.
+
+    An order counts as a return if it was placed later than the first. Undated orders are ignored.
+    """
+    order = F.struct("order_time", "order_id", grains.has_late_status().alias("was_late"))
+    customers = (
+        orders.withColumn("order_time", time_of("order_date"))
+        .dropna(subset="order_time")
+        .groupBy("customer_id", "segment")
+        .agg(
+            F.min(order)["was_late"].alias("first_was_late"),
+            (F.max("order_time") > F.min("order_time")).alias("returned"),
+        )
+    )
+    return customers.groupBy("segment", "first_was_late").agg(
+        F.count("*").alias("customers"),
+        F.count_if("returned").alias("returning_customers"),
+        percent_where(F.col("returned")).alias("return_rate"),
+    )
+
+
 def category_delays(
     warehouse: Warehouse, orders: DataFrame, min_orders: int = MIN_ORDERS
 ) -> DataFrame:

@@ -14,6 +14,9 @@ from shiplag.sources.warehouse import Warehouse
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 1000
 
+# Heavy hitters are sought in 2^14 hash buckets per column.
+BUCKET_BITS = 14
+
 
 def category_region_delay(warehouse: Warehouse, min_orders: int = MIN_ORDERS) -> DataFrame:
     """The exact average delay per category and region, with an estimated number of orders."""
@@ -80,20 +83,28 @@ def late_heavy_hitters(
 ) -> DataFrame:
     """The ids that stand on at least ``min_share`` of the feed's late lines.
 
-    A frequent-items pass names at most 2 / ``min_share`` candidates per column and misses no such
-    id. A second pass counts only those, so the ids are never shuffled.
+    A first pass counts the lines in a fixed number of hash buckets. Such an id makes its bucket at
+    least as heavy as itself, and at most 1 / ``min_share`` buckets per column can be. A second pass
+    counts only the ids in those, so the long tail of ids is never shuffled.
     """
-    ids = feed.where(grains.has_late_status()).select(
-        *(F.when(is_filled(name), leading_integer(name)).alias(name) for name in id_columns)
+    ids = (
+        feed.where(grains.has_late_status())
+        .unpivot([], list(id_columns), "id_column", "id")
+        .where(is_filled("id"))
+        .withColumn("id", leading_integer("id"))
+        .withColumn("bucket", F.shiftrightunsigned(F.xxhash64("id"), 64 - BUCKET_BITS))
     )
-    frequent = ids.stat.freqItems(list(id_columns), min_share / 2).first()
-    candidates = sorted({value for found in frequent for value in found if value is not None})
-    counts = (
-        ids.unpivot([], list(id_columns), "id_column", "id")
-        .dropna()
-        .groupBy("id_column", F.when(F.col("id").isin(candidates), F.col("id")).alias("id"))
-        .agg(F.count("*").alias("approx_lines"))
+    lines = F.count("*").alias("approx_lines")
+    is_heavy = F.col("approx_lines") / F.col("total_lines") >= min_share
+    heavy_buckets = (
+        ids.groupBy("id_column", "bucket")
+        .agg(lines)
         .withColumn("total_lines", F.sum("approx_lines").over(Window.partitionBy("id_column")))
+        .where(is_heavy)
+    )
+    return (
+        ids.join(F.broadcast(heavy_buckets), ["id_column", "bucket"])
+        .groupBy("id_column", "id")
+        .agg(lines, F.max("total_lines").alias("total_lines"))
+        .where(is_heavy)
     )
-    share = F.col("approx_lines") / F.col("total_lines")
-    return counts.where(F.col("id").isNotNull() & (share >= min_share))

@@ -60,6 +60,11 @@ def worst_products_per_market(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.worst_products_per_market(warehouse, shipped_orders(warehouse))
 
 
+def retention_after_first_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether customers whose first order came late are less likely to order again."""
+    return delivery.retention_after_first_delivery(customer_orders(open_warehouse(spark, data_dir)))
+
+
 def revenue_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total revenue, and the amount and percentage tied to orders flagged as late."""
     return revenue.revenue_at_risk(revenue.revenue_by_month(open_warehouse(spark, data_dir)))
@@ -100,6 +105,11 @@ def shipping_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return timing.shipping_lead_time(open_warehouse(spark, data_dir))
 
 
+def realistic_schedules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivery time that nine in ten shipments keep, for each mode and region."""
+    return timing.realistic_schedules(open_warehouse(spark, data_dir))
+
+
 def late_risk_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether late risk follows the time of year."""
     return timing.late_risk_seasonality(open_warehouse(spark, data_dir))

@@ -1,10 +1,10 @@
-"""When deliveries run late: lead times, seasons and busy months."""
+"""When deliveries run late: lead times, realistic schedules, seasons and busy months."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiplag.functions.dates import time_of
-from shiplag.functions.numbers import sum_if, weighted_mean
+from shiplag.functions.numbers import ratio_of_sums, sum_if, weighted_mean
 from shiplag.operators.months import all_months
 from shiplag.operators.ranking import percentiles_from_counts
 from shiplag.reports import grains
@@ -41,6 +41,36 @@ def shipping_lead_time(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def realistic_schedules(warehouse: Warehouse, percent: int = 90) -> DataFrame:
+    """Per mode and region, the share delivered within schedule and the days that ``percent`` meet.
+
+    ``days_to_promise`` is the fewest whole days that so many past shipments would have kept.
+    """
+    groups = ["shipping_mode", "order_region"]
+    counts = (
+        grains.shipped_orders(warehouse)
+        .dropna(subset="delay_days")
+        .groupBy(*groups, F.ceil("days_actual").alias("days"))
+        .agg(
+            F.count("*").alias("count"),
+            F.count_if(F.col("delay_days") <= 0).alias("kept"),
+            F.sum("days_scheduled").alias("scheduled"),
+        )
+    )
+    return percentiles_from_counts(
+        counts,
+        groups,
+        value="days",
+        weight="count",
+        percents={"days_to_promise": percent},
+        also=[
+            F.sum("count").alias("shipments"),
+            ratio_of_sums("scheduled", "count").alias("mean_days_scheduled"),
+            ratio_of_sums("kept", "count").alias("share_within_schedule"),
+        ],
+    )
+
+
 def late_risk_seasonality(warehouse: Warehouse) -> DataFrame:
     """The share of flagged orders in each calendar month over all years, against the overall."""
     seasons = (

@@ -68,8 +68,8 @@ class LateRiskAlerts(FeedJob):
         self._items = UpsertTable(spark, self._path("scored_items"), SCORED_ITEMS)
         self._alerts = UpsertTable(spark, self._path("alerts"), ALERTS)
 
-    def apply(self, feed: DataFrame, batch_id: int) -> None:
-        rows = feed.where(is_filled("order_id"))
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        rows = batch.where(is_filled("order_id"))
         scored = feed_lines(rows, self._warehouse, "order_id", "received_at").select(
             "item_id",
             leading_integer("order_id").alias("order_id"),

@@ -72,9 +72,11 @@ class FeedJob(StreamJob):
     columns: tuple[str, ...]
 
     @abstractmethod
-    def apply(self, feed: DataFrame, batch_id: int) -> None:
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one micro-batch. Applying the same batch again has no further effect."""
 
     def _connect(self, reader: DataStreamReader, landing_dir: str) -> DataStreamWriter:
-        feed = reader.schema(FEED_SCHEMA).parquet(landing_dir)
-        return feed.select(*self.columns).writeStream.foreachBatch(self.apply)
+        return self._read_feed(reader, landing_dir).writeStream.foreachBatch(self.apply)
+
+    def _read_feed(self, reader: DataStreamReader, landing_dir: str) -> DataFrame:
+        return reader.schema(FEED_SCHEMA).parquet(landing_dir).select(*self.columns)

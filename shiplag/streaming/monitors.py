@@ -43,8 +43,8 @@ class Monitor(FeedJob):
         self._totals = UpsertTable(spark, self._path("totals"), self.total_layout)
         self._report = ReportTable(spark, self._path("report"), self.report_schema)
 
-    def apply(self, feed: DataFrame, batch_id: int) -> None:
-        changes = self._facts.upsert_with_changes(self.facts(feed), batch_id)
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        changes = self._facts.upsert_with_changes(self.facts(batch), batch_id)
         self._totals.upsert(self.contributions(changes), batch_id)
         self._report.replace(self.report(self._totals.read()), batch_id)
 

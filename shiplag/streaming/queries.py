@@ -14,6 +14,7 @@ from shiplag.sources.warehouse import open_warehouse
 from shiplag.streaming import monitors
 from shiplag.streaming.alerts import LateRiskAlerts
 from shiplag.streaming.backfill import backfill_exports, backfill_feed
+from shiplag.streaming.health import FeedHealth
 from shiplag.streaming.ingest import CsvIngest
 from shiplag.streaming.job import FeedJob
 from shiplag.streaming.upserts import CurrentItems, CurrentOrders
@@ -25,6 +26,11 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill_exports(job, read_archive(spark, data_dir), scratch_dir(spark))
 
 
+def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each day's arriving rows and the damaged ones among them."""
+    return _backfill(FeedHealth(spark, scratch_dir(spark)), data_dir)
+
+
 def stream_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the current order items, absorbing resends and applying corrections."""
     return _backfill(CurrentItems(spark, scratch_dir(spark)), data_dir)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shiplag.functions.text import any_of
+from shiplag.functions.conditions import any_of
 from shiplag.operators.frames import literal_frame
 from shiplag.sources import storage
 
@@ -27,8 +27,8 @@ FOLDER_NAME = re.compile(r"batches-(\d+)-(\d+)")
 COMPACTION_FAN_IN = 8
 
 # Looking up a batch's earlier rows skips the files outside its id ranges. Ids are grouped into
-# ranges of 2^20, and with more ranges than fit in a filter the whole table is searched.
-ID_RANGE_BITS = 20
+# ranges of 2^26, and with more ranges than fit in a filter the whole table is searched.
+ID_RANGE_BITS = 26
 MAX_ID_RANGES = 64
 
 

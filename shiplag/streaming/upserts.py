@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shiplag.load.rules import feed_columns, usable_rows
 from shiplag.operators.collapse import latest_row, smallest_values
-from shiplag.operators.joins import with_parent, without_parent
-from shiplag.session import run_together
+from shiplag.operators.joins import mark_parent, with_parent, without_parent
 from shiplag.streaming.job import FeedJob
 from shiplag.streaming.tables import Layout, UpsertTable
 
@@ -34,8 +33,8 @@ class CurrentItems(FeedJob):
         super().__init__(spark, output_dir)
         self._items = UpsertTable(spark, self._path("order_items"), ITEMS)
 
-    def apply(self, feed: DataFrame, batch_id: int) -> None:
-        self._items.upsert(usable_rows(feed, "order_items", "received_at"), batch_id)
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self._items.upsert(usable_rows(batch, "order_items", "received_at"), batch_id)
 
     def result(self) -> DataFrame:
         return self._items.read()
@@ -56,20 +55,21 @@ class CurrentOrders(FeedJob):
         self._held = UpsertTable(spark, self._path("held_orders"), HELD_ORDERS)
         self._orders = UpsertTable(spark, self._path("order_headers"), ORDERS)
 
-    def apply(self, feed: DataFrame, batch_id: int) -> None:
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
         earlier = self._customers.history(before=batch_id)
-        seen = usable_rows(feed, "customers").select("id").distinct()
+        seen = usable_rows(batch, "customers").select("id").distinct()
         first_seen = self._customers.upsert(seen.join(earlier, "id", "left_anti"), batch_id)
         known = earlier.unionByName(first_seen)
-
-        lines = usable_rows(feed, "order_headers")
         released = with_parent(self._held.history(before=batch_id), "customer_id", first_seen)
-        accepted = with_parent(lines, "customer_id", known).unionByName(released)
-        run_together(
-            self.spark,
-            lambda: self._orders.upsert(accepted, batch_id),
-            lambda: self._held.upsert(without_parent(lines, "customer_id", known), batch_id),
-        )
+
+        orders = smallest_values(usable_rows(batch, "order_headers"), ["id", "customer_id"])
+        orders = mark_parent(orders, "customer_id", known, "is_known").persist()
+        try:
+            accepted = orders.where("is_known").drop("is_known").unionByName(released)
+            self._orders.upsert(accepted, batch_id)
+            self._held.upsert(orders.where("NOT is_known"), batch_id)
+        finally:
+            orders.unpersist()
 
     def result(self) -> DataFrame:
         return self._orders.read()

@@ -50,7 +50,9 @@ def test_a_fraction_is_cut_from_an_integer_but_whole_in_a_real(spark):
     assert rows_of(audit) == [("quantity", 2, 2, 4, 2), ("sales", 2, 2, 2, 4)]
 
 
-def test_versions_differ_in_any_text_field_but_not_in_arrival(spark):
+@pytest.mark.parametrize("max_ids", [100, 1], ids=["few repeats", "too many to broadcast"])
+def test_versions_differ_in_any_text_field_but_not_in_arrival(spark, monkeypatch, max_ids):
+    monkeypatch.setattr("shiplag.operators.joins.MAX_BROADCAST_IDS", max_ids)
     rows = [
         line(day=1, item_id=1),
         line(day=9, item_id=1),

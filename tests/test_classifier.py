@@ -80,6 +80,17 @@ def test_the_written_scores_and_the_queries_tally_the_test_lines(
     assert rows_of(queries.late_risk_classification_report(spark, any_dir)) == rows_of(report)
 
 
+def test_the_threshold_curve_tallies_the_test_lines(spark, any_dir, predictions):
+    tested = [row for row in predictions if row.split == "test"]
+    late = sum(row.actual for row in tested)
+    expected = []
+    for step in range(1, 20):
+        flagged = [row.actual for row in tested if row.probability > step / 20]
+        alerts, caught = len(flagged), sum(flagged)
+        expected.append((step / 20, alerts, caught, caught / (alerts or 1), caught / late))
+    assert_same_rows(rows_of(queries.late_risk_threshold_curve(spark, any_dir)), expected)
+
+
 def test_the_model_beats_guessing_on_held_out_lines(spark, data_dir):
     cells = rows_of(queries.late_risk_confusion_matrix(spark, data_dir))
     on_time, false_alarms, missed, caught = (count for _, _, count in cells)

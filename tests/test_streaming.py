@@ -1,4 +1,5 @@
 import random
+from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
@@ -7,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from shiplag.crosscheck import duckdb_sql
 from shiplag.operators.collapse import largest_values, summed_values
 from shiplag.streaming import monitors, tables
+from shiplag.streaming.health import FeedHealth
 from shiplag.streaming.ingest import CsvIngest
 from shiplag.streaming.job import Pace
 from shiplag.streaming.tables import Layout, ReportTable, UpsertTable
@@ -68,6 +70,20 @@ def test_a_batch_that_fails_halfway_is_not_counted_twice(spark, tmp_path):
     assert rows_of(resumed) == [("Same Day", 2, 1, 50.0)]
 
 
+def test_daily_counts_survive_a_stop_between_the_report_and_the_checkpoint(spark, tmp_path):
+    class FailsAfterReporting(FeedHealth):
+        def apply(self, batch, batch_id):
+            super().apply(batch, batch_id)
+            raise RuntimeError("stopped")
+
+    landing, output = str(tmp_path / "landing"), str(tmp_path / "out")
+    write_feed(tmp_path / "landing" / "1.parquet", [line(quantity=None), header_row()])
+    with pytest.raises(StreamingQueryException, match="stopped"):
+        FailsAfterReporting(spark, output).catch_up(landing)
+    write_feed(tmp_path / "landing" / "2.parquet", [line(order_date="soon")])
+    assert rows_of(FeedHealth(spark, output).catch_up(landing)) == [(date(2024, 2, 1), 2, 1, 1)]
+
+
 def test_an_order_waits_for_its_customer(spark, tmp_path):
     job = CurrentOrders(spark, str(tmp_path))
     job.apply(make_feed(spark, [line(order_id=1, customer=5, customer_city="")]), batch_id=0)
