@@ -58,16 +58,19 @@ def append_order_items(feed: DataFrame, stored: DataFrame, orders: DataFrame) ->
 
 def merge_shipping(feed: DataFrame, stored: DataFrame, orders: DataFrame) -> DataFrame:
     """Upsert shipments by order. Stored ones keep their id and new ones continue the numbering."""
-    order_ids = orders.select(F.col("id").alias("order_id"))
-    incoming = materialize(
-        _latest(feed, "shipping").join(order_ids, "order_id", "left_semi"), "shipments"
-    )
+    incoming = materialize(_latest_shipments(feed, orders), "shipments")
     new = incoming.select("order_id").join(stored, "order_id", "left_anti")
     last_id = stored.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
     new_ids = number_rows(new, ["order_id"], "id").withColumn("id", F.col("id") + last_id)
     return upsert(stored, incoming.join(new_ids, "order_id", "left"), "order_id", keep=["id"])
 
 
+def preview_shipping(feed: DataFrame, stored: DataFrame, orders: DataFrame) -> DataFrame:
+    """As ``merge_shipping``, but new shipments get no id, which saves a global sort."""
+    incoming = _latest_shipments(feed, orders).withColumn("id", F.lit(None).cast("bigint"))
+    return upsert(stored, incoming, "order_id", keep=["id"])
+
+
 MERGERS: dict[str, Callable[..., DataFrame]] = {
     "categories": merge_categories,
     "departments": merge_departments,
@@ -79,6 +82,11 @@ MERGERS: dict[str, Callable[..., DataFrame]] = {
 }
 
 
+def _latest_shipments(feed: DataFrame, orders: DataFrame) -> DataFrame:
+    order_ids = orders.select(F.col("id").alias("order_id"))
+    return _latest(feed, "shipping").join(order_ids, "order_id", "left_semi")
+
+
 def _latest(feed: DataFrame, table: str) -> DataFrame:
     rows = usable_rows(feed, table, "received_at")
     return latest_values(rows, [RULES[table].key]).drop("received_at")

@@ -42,13 +42,15 @@ def restate_monthly_revenue(feed: DataFrame, stored: Warehouse, output_dir: str)
 
 
 def _with_feed(feed: DataFrame, stored: Warehouse) -> Warehouse:
+    """The merged tables, left unwritten so that only the columns revenue needs are merged."""
     customers = merge.merge_customers(feed, stored.customers)
-    orders = materialize(merge.merge_orders(feed, stored.order_headers, customers), "orders")
+    orders = merge.merge_orders(feed, stored.order_headers, customers)
+    order_ids = materialize(orders.select("id"), "order_ids")
     return stored.replace(
         products=merge.merge_products(feed, stored.products),
         order_headers=orders,
-        order_items=merge.append_order_items(feed, stored.order_items, orders),
-        shipping=merge.merge_shipping(feed, stored.shipping, orders),
+        order_items=merge.append_order_items(feed, stored.order_items, order_ids),
+        shipping=merge.preview_shipping(feed, stored.shipping, order_ids),
     )
 
 

@@ -5,6 +5,7 @@ repairs broken quoting silently and cannot tell an empty field from a missing on
 splittable, so one huge export is still read by many tasks.
 """
 
+import logging
 import posixpath
 import uuid
 from collections.abc import Sequence
@@ -18,6 +19,8 @@ from shiplag.schema import EXPORT_SCHEMA, FEED_COLUMNS, TEXT
 from shiplag.sources import storage
 from shiplag.sources.feed import HEADER_TITLES, drop_header_rows
 
+logger = logging.getLogger(__name__)
+
 STAGED = "staged"
 QUARANTINED = "quarantined"
 
@@ -166,6 +169,9 @@ def stage_export(
     if not storage.exists(spark, posixpath.join(path, "_SUCCESS")):
         rows = read_export(spark, export_dir, export_format).rows
         storage.write_table(rows.select(*_staging_columns(columns)), path, ["status"])
+    quarantine = posixpath.join(path, f"status={QUARANTINED}")
+    if storage.exists(spark, quarantine):
+        logger.warning("Lines with broken quoting were left out. They are in %s.", quarantine)
     return open_staging(spark, path, columns)
 
 

@@ -114,8 +114,10 @@ def register_views(warehouse: Warehouse) -> None:
 def run_query(spark: SparkSession, warehouse: Warehouse, sql: str) -> DataFrame:
     """Answer a Spark SQL query over the seven tables; ``orders`` also names ``order_headers``.
 
-    The text runs as a subquery, where Spark's parser refuses every statement that writes.
+    The text runs as a subquery, where Spark's parser refuses every statement that writes. The
+    names hold for this query alone, so one session can query several warehouses at once.
     """
-    register_views(warehouse)
-    query = FINAL_SEMICOLON.sub("", sql)
-    return spark.sql(f"WITH orders AS (TABLE order_headers) SELECT * FROM (\n{query}\n)")
+    tables = {name: warehouse[name] for name in TABLES} | {"orders": warehouse.order_headers}
+    names = ", ".join(f"{name} AS (TABLE {{{name}}})" for name in tables)
+    query = FINAL_SEMICOLON.sub("", sql).replace("{", "{{").replace("}", "}}")
+    return spark.sql(f"WITH {names} SELECT * FROM (\n{query}\n)", **tables)

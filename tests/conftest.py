@@ -15,6 +15,9 @@ def spark():
         conf={
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            # The tests run many small plans, which the JVM's optimising compiler only slows down.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving, so that any dependence on the session's zone shows.
             "spark.sql.session.timeZone": "America/New_York",

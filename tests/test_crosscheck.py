@@ -1,5 +1,6 @@
 """Every query whose result SQL can state is compared with that statement in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -41,12 +42,29 @@ SPECIAL_WHEN_EMPTY = [
     "warehouse_incremental_load",
 ]
 
+CASES = [
+    *((name, tables) for name in STATEMENTS for tables in ("data_dir", "odd_dir")),
+    *((name, "empty_dir") for name in SPECIAL_WHEN_EMPTY),
+]
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected cases, running side by side because each alone leaves most cores idle."""
+
+    def compare(name, folder):
+        assert_matches_sql(QUERIES[name](spark, folder), duckdb_sql(STATEMENTS[name]), folder)
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_statement(spark, any_dir, name):
-    assert_matches_sql(QUERIES[name](spark, any_dir), duckdb_sql(STATEMENTS[name]), any_dir)
+    items = [item for item in request.session.items if item.module is request.module]
+    selected = [item.callspec.params["case"] for item in items]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        (name, tables): pool.submit(compare, name, request.getfixturevalue(tables))
+        for name, tables in selected
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", SPECIAL_WHEN_EMPTY)
-def test_query_matches_its_statement_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(QUERIES[name](spark, empty_dir), duckdb_sql(STATEMENTS[name]), empty_dir)
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_query_matches_its_statement(comparisons, case):
+    comparisons[case].result()
