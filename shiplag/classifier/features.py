@@ -81,8 +81,10 @@ def line_count(rows: DataFrame) -> Column:
 
 def count_patterns(lines: DataFrame, *groups: str, totals: tuple[Column, ...] = ()) -> DataFrame:
     """The ``line_count``, and any further ``totals``, per inputs, ``actual`` and ``groups``."""
-    counts = lines.groupBy(*INPUTS, "actual", *groups).agg(line_count(lines), *totals)
-    return materialize(counts, "patterns")
+    keys = [*INPUTS, "actual", *groups]
+    counts = lines.groupBy(*keys).agg(line_count(lines), *totals)
+    # In a fixed order, the solver's sums do not depend on the order in which the lines came.
+    return materialize(counts.sortWithinPartitions(*keys), "patterns")
 
 
 def learn_encoding(rows: DataFrame) -> Encoding:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiplag.classifier.features import line_count
-from shiplag.functions.numbers import sum_if, weighted_mean
+from shiplag.functions.numbers import or_zero, sum_if, weighted_mean
 from shiplag.operators.frames import with_every_key
 
 CLASSES = (0, 1)
@@ -48,9 +48,9 @@ def classification_report(matrix: DataFrame) -> DataFrame:
         .withColumns(
             {
                 "label": label.cast("string"),
-                "precision": _or_zero(F.try_divide(correct, predicted)),
-                "recall": _or_zero(F.try_divide(correct, support)),
-                "f1": _or_zero(F.try_divide(2 * correct, support + predicted)),
+                "precision": or_zero(F.try_divide(correct, predicted)),
+                "recall": or_zero(F.try_divide(correct, support)),
+                "f1": or_zero(F.try_divide(2 * correct, support + predicted)),
             }
         )
     )
@@ -59,7 +59,7 @@ def classification_report(matrix: DataFrame) -> DataFrame:
         return F.struct(
             F.lit(name).alias("label"),
             *(F.sum(count).alias(count) for count in COUNTS),
-            *(_or_zero(value).alias(score) for score, value in zip(SCORES, scores)),
+            *(or_zero(value).alias(score) for score, value in zip(SCORES, scores)),
         )
 
     summaries = F.array(
@@ -86,11 +86,7 @@ def threshold_curve(patterns: DataFrame, steps: int = 20) -> DataFrame:
         .agg(
             flagged.alias("flagged_lines"),
             caught.alias("caught_lines"),
-            _or_zero(F.try_divide(caught, flagged)).alias("precision"),
-            _or_zero(F.try_divide(caught, F.sum(late))).alias("recall"),
+            or_zero(F.try_divide(caught, flagged)).alias("precision"),
+            or_zero(F.try_divide(caught, F.sum(late))).alias("recall"),
         )
     )
-
-
-def _or_zero(score: Column) -> Column:
-    return F.coalesce(score, F.lit(0.0))

@@ -16,7 +16,7 @@ from shiplag.classifier import features
 from shiplag.classifier.features import TEXT_INPUTS, Encoding, Scaling
 from shiplag.functions.conditions import all_of
 from shiplag.functions.constants import constant
-from shiplag.functions.numbers import sum_if
+from shiplag.functions.numbers import or_zero, sum_if
 from shiplag.operators.frames import literal_frame
 from shiplag.schema import REAL, TEXT
 from shiplag.sources.versions import publish_tables, require_published
@@ -58,7 +58,7 @@ class LateRiskModel:
         log_odds = F.col("days_scheduled") * weights[0] + (self.intercept - offset)
         for name, by_level in effects.items():
             effect = F.try_element_at(constant(by_level, "map<string, double>"), name)
-            log_odds += F.coalesce(effect, F.lit(0.0))
+            log_odds += or_zero(effect)
         return 1 / (1 + F.exp(-log_odds))
 
     def has_new_level(self) -> Column:

@@ -15,7 +15,7 @@ from shiplag.forecast.trend import HORIZON
 from shiplag.load.purge import INCOMPLETE_BELOW
 from shiplag.plans import analysis, refresh
 from shiplag.plans.end_to_end import run_all
-from shiplag.plans.incremental import load_increment
+from shiplag.plans.incremental import load_increment, load_increment_from_csv
 from shiplag.session import get_spark
 from shiplag.sources.csv_export import ExportFormat
 from shiplag.sources.feed import open_feed
@@ -84,9 +84,15 @@ def _load_feed(spark: SparkSession, args: Namespace) -> DataFrame:
     return violations
 
 
-def _merge(spark: SparkSession, args: Namespace) -> DataFrame:
+def _merge_csv(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Merge CSV exports into the warehouse."""
+    layout = ExportFormat(args.encoding, args.multi_line)
+    return load_increment_from_csv(spark, args.exports, args.warehouse, layout, args.staging)
+
+
+def _merge_feed(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge a Parquet feed into the warehouse."""
-    run_id = fingerprint(spark, args.feed, "merge")
+    run_id = fingerprint(spark, args.feed)
     return load_increment(open_feed(spark, args.feed), args.warehouse, run_id=run_id)
 
 
@@ -166,15 +172,16 @@ def _parser() -> ArgumentParser:
     def command(name: str, run: Callable, *locations: str) -> ArgumentParser:
         return _with_locations(commands.add_parser(name, help=run.__doc__), run, locations)
 
-    options = command("load-csv", _load_csv, "exports", "warehouse")
-    options.add_argument("--encoding", default="UTF-8")
-    options.add_argument("--multi-line", action="store_true", help="fields can hold line breaks")
-    options.add_argument("--staging", help="folder for parsed records and quarantined lines")
+    for name, run in (("load-csv", _load_csv), ("merge-csv", _merge_csv)):
+        options = command(name, run, "exports", "warehouse")
+        options.add_argument("--encoding", default="UTF-8")
+        options.add_argument("--multi-line", action="store_true", help="fields hold line breaks")
+        options.add_argument("--staging", help="folder for parsed records and quarantined lines")
 
     options = command("load-feed", _load_feed, "feed", "warehouse")
     options.add_argument("--strict", action="store_true", help="refuse a feed that repeats an id")
 
-    command("merge", _merge, "feed", "warehouse")
+    command("merge-feed", _merge_feed, "feed", "warehouse")
 
     options = command("purge", _purge, "warehouse")
     options.add_argument(

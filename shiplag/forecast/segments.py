@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiplag.forecast.trend import HORIZON, projected_revenue, require_horizon, trend_at
-from shiplag.functions.numbers import ratio_of_sums
+from shiplag.functions.numbers import or_zero, ratio_of_sums
 from shiplag.operators.months import all_months, with_month_index
 from shiplag.reports import grains
 from shiplag.reports.revenue import flagged_revenue
@@ -32,7 +32,7 @@ def fit_segment_trends(sales: DataFrame, segment: str) -> DataFrame:
     centre = (n - 1) / 2
     spread = n * (n * n - 1) / 12
     covariation = F.sum((F.col("month_index") - centre) * F.col("revenue"))
-    slope = F.coalesce(F.try_divide(covariation, spread), F.lit(0.0))
+    slope = or_zero(F.try_divide(covariation, spread))
     return (
         monthly.join(F.broadcast(calendar), "order_month")
         .groupBy(segment, "months")

@@ -22,3 +22,8 @@ def month_of(column: str) -> Column:
     It is cut from the timestamp's text because ``date_format`` goes through the session's zone.
     """
     return F.substring(time_of(column).cast("date").cast("string"), 1, 7)
+
+
+def utc_clock_time(instant: Column) -> Column:
+    """What a clock in UTC shows at an instant, as a ``timestamp_ntz``."""
+    return F.expr("TIMESTAMP_NTZ '1970-01-01'") + F.make_dt_interval(secs=F.unix_seconds(instant))

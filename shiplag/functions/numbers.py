@@ -20,6 +20,11 @@ def round_half_even(value: Column, places: int) -> Column:
     return F.rint(value * scale) / scale + 0.0
 
 
+def or_zero(value: Column | str) -> Column:
+    """The value, or 0 if it is null. Unlike ``fillna`` it does not hide a NaN."""
+    return F.coalesce(value, F.lit(0))
+
+
 def same_sum(first: Column, second: Column) -> Column:
     """True if two sums differ by no more than the order of adding can explain."""
     return F.abs(first - second) <= F.abs(first) * SUMMING_NOISE

@@ -10,6 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shiplag.functions.numbers import or_zero
 from shiplag.load.rules import RULES, usable_rows
 from shiplag.operators.collapse import earliest_row, latest_values
 from shiplag.operators.joins import with_parent
@@ -60,7 +61,7 @@ def merge_shipping(feed: DataFrame, stored: DataFrame, orders: DataFrame) -> Dat
     """Upsert shipments by order. Stored ones keep their id and new ones continue the numbering."""
     incoming = materialize(_latest_shipments(feed, orders), "shipments")
     new = incoming.select("order_id").join(stored, "order_id", "left_anti")
-    last_id = stored.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
+    last_id = stored.agg(or_zero(F.max("id"))).scalar()
     new_ids = number_rows(new, ["order_id"], "id").withColumn("id", F.col("id") + last_id)
     return upsert(stored, incoming.join(new_ids, "order_id", "left"), "order_id", keep=["id"])
 

@@ -87,8 +87,13 @@ def losing_category_names(feed: DataFrame, categories: DataFrame) -> DataFrame:
 
 
 def losing_item_versions(feed: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
-    """The distinct lines that ``build_order_items`` saw for an id and did not keep."""
-    others = _other_versions(usable_rows(feed, "order_items"), items.where("contested"))
+    """The distinct lines that ``build_order_items`` saw for an id and did not keep.
+
+    Lines are picked out by id first, so that only those of contested ids are parsed again.
+    """
+    contested = items.where("contested")
+    suspects = with_parent(feed.withColumn("id", RULES["order_items"].value("id")), "id", contested)
+    others = _other_versions(usable_rows(suspects, "order_items"), contested)
     return with_parent(others, "order_id", orders)
 
 

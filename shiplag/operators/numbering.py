@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shiplag.functions.numbers import or_zero
 from shiplag.sources.storage import materialize
 
 
@@ -57,7 +58,7 @@ def _slice_summary(sliced: DataFrame, *totals: Column) -> DataFrame:
 
 def _sum_of_earlier_slices(column: str) -> Column:
     earlier = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    return F.coalesce(F.sum(column).over(earlier), F.lit(0))
+    return or_zero(F.sum(column).over(earlier))
 
 
 def _row_number() -> Column:

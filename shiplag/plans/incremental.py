@@ -1,6 +1,6 @@
 """Merging a new export into the warehouse instead of rebuilding it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiplag.audits.constraints import enforce_constraints
@@ -8,11 +8,25 @@ from shiplag.load.merge import MERGERS
 from shiplag.load.tables import parents_first
 from shiplag.operators.frames import stack, with_every_key
 from shiplag.operators.upsert import ACTIONS
+from shiplag.plans.staging import stage_for_load
 from shiplag.session import run_together
+from shiplag.sources.csv_export import ExportFormat
 from shiplag.sources.versions import draft_version
 from shiplag.sources.warehouse import Warehouse, open_warehouse
 
 
+def load_increment_from_csv(
+    spark: SparkSession,
+    export_dir: str,
+    warehouse_dir: str,
+    export_format: ExportFormat = ExportFormat(),
+    staging_dir: str | None = None,
+) -> DataFrame:
+    """Merge a folder of CSV exports into the warehouse. Where they differ, the newer file wins."""
+    feed, run_id = stage_for_load(spark, export_dir, warehouse_dir, export_format, staging_dir)
+    return load_increment(feed, warehouse_dir, run_id=run_id)
+
+
 def load_increment(
     feed: DataFrame, warehouse_dir: str, target_dir: str | None = None, run_id: str | None = None
 ) -> DataFrame:
@@ -30,8 +44,9 @@ def load_increment(
         ConstraintError: The merged tables break a constraint. Nothing is published.
     """
     spark = feed.sparkSession
+    # The prefix keeps a stopped refresh from the same feed from being taken for this run's draft.
     # The draft is begun first, so that it goes stale if another run publishes in between.
-    draft = draft_version(spark, target_dir or warehouse_dir, run_id)
+    draft = draft_version(spark, target_dir or warehouse_dir, run_id and f"merge-{run_id}")
     stored = open_warehouse(spark, warehouse_dir)
 
     def make(name: str, *parent: DataFrame) -> DataFrame:

@@ -19,11 +19,11 @@ from shiplag.load.purge import (
     purge,
     purge_months,
 )
-from shiplag.load.rules import LOADED_COLUMNS
 from shiplag.operators.frames import stack, with_every_key
+from shiplag.plans.staging import stage_for_load
 from shiplag.schema import TABLES
 from shiplag.session import run_for_each, run_together
-from shiplag.sources.csv_export import ExportFormat, stage_export
+from shiplag.sources.csv_export import ExportFormat
 from shiplag.sources.feed import open_feed
 from shiplag.sources.storage import OwnFolders, fingerprint
 from shiplag.sources.versions import TableFolder, draft_version, publish_table
@@ -41,13 +41,11 @@ def refresh_from_csv(
 ) -> DataFrame:
     """Replace the warehouse by the load of a folder of CSV exports, and return the load summary.
 
-    Lines with broken quoting are quarantined in ``staging_dir``. They can hold personal details,
-    so that folder lies beside the warehouse and not in it. After a stop, the same call resumes.
+    Lines with broken quoting are quarantined in ``staging_dir``. After a stop, the same call
+    resumes.
     """
-    run_id = fingerprint(spark, export_dir, export_format)
-    staging_dir = staging_dir or f"{warehouse_dir.rstrip('/')}-staging"
-    staging = stage_export(spark, export_dir, staging_dir, export_format, LOADED_COLUMNS, run_id)
-    return refresh_warehouse(staging.records, warehouse_dir, run_id)
+    feed, run_id = stage_for_load(spark, export_dir, warehouse_dir, export_format, staging_dir)
+    return refresh_warehouse(feed, warehouse_dir, run_id)
 
 
 def refresh_from_feed(

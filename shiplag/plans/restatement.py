@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiplag.functions.conditions import all_of
-from shiplag.functions.numbers import same_sum
+from shiplag.functions.numbers import or_zero, same_sum
 from shiplag.load import merge
 from shiplag.reports.revenue import revenue_by_month
 from shiplag.session import run_together
@@ -32,10 +32,11 @@ def restate_monthly_revenue(feed: DataFrame, stored: Warehouse, output_dir: str)
         lambda: _months(_with_feed(feed, stored)),
     )
     sides = _suffixed(before, "before").join(_suffixed(after, "after"), "order_month", "full")
-    figures = [f"{measure}_{side}" for measure in MEASURES for side in ("before", "after")]
+    names = [f"{measure}_{side}" for measure in MEASURES for side in ("before", "after")]
+    figures = [or_zero(name).alias(name) for name in names]
 
     draft = draft_version(spark, output_dir)
-    movements = draft.write("movements", sides.select("order_month", *figures).fillna(0))
+    movements = draft.write("movements", sides.select("order_month", *figures))
     draft.write("monthly_revenue", _restated(movements))
     draft.publish()
     return movements

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiplag.functions.dates import time_of
-from shiplag.functions.numbers import round_half_away, round_half_even, sum_if
+from shiplag.functions.numbers import or_zero, round_half_away, round_half_even, sum_if
 from shiplag.operators.joins import lookup
 from shiplag.operators.months import with_month_index
 from shiplag.operators.numbering import accumulate
@@ -122,7 +122,9 @@ def department_scorecard(warehouse: Warehouse) -> DataFrame:
         )
     )
     departments = warehouse.departments.withColumnRenamed("id", "department_id")
-    return departments.join(scores, "department_id", "left").fillna(0)
+    return departments.join(scores, "department_id", "left").withColumns(
+        {name: or_zero(name) for name in scores.columns[1:]}
+    )
 
 
 def profit_by_delivery_status(warehouse: Warehouse) -> DataFrame:
@@ -156,4 +158,4 @@ def _revenue_times_flag() -> Column:
 
 
 def _money(total: Column) -> Column:
-    return round_half_away(F.coalesce(total, F.lit(0.0)), 2)
+    return round_half_away(or_zero(total), 2)

@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from shiplag.schema import EXPORT_SCHEMA, FEED_COLUMNS, TEXT
+from shiplag.functions.dates import utc_clock_time
+from shiplag.schema import EXPORT_SCHEMA, FEED_COLUMNS, FEED_SCHEMA, TEXT
 from shiplag.sources import storage
 from shiplag.sources.feed import HEADER_TITLES, drop_header_rows
 
@@ -54,7 +55,7 @@ class Staging:
 
     @property
     def records(self) -> DataFrame:
-        """The readable records, each with its ``file_name``."""
+        """The readable records as feed rows, each with its ``file_name``."""
         return self.rows.where(F.col("status") == STAGED).drop("status", "line_text")
 
     @property
@@ -89,7 +90,7 @@ def is_header_line(line: Column) -> Column:
 
 
 def export_lines(files: DataFrame, encoding: str = "UTF-8") -> DataFrame:
-    """``file_name`` and ``line_text`` from a batch or streaming text scan of export files.
+    """``file_name``, ``received_at`` and ``line_text`` from a batch or streaming text scan.
 
     A large export may come as parts in a folder ``file_name=NAME``, and then goes by that name.
     """
@@ -106,6 +107,7 @@ def export_lines(files: DataFrame, encoding: str = "UTF-8") -> DataFrame:
         text = F.decode(text.cast("binary"), encoding)
     return files.select(
         F.coalesce(F.nullif(folder_name, F.lit("")), own_name).alias("file_name"),
+        _received_at(),
         text.alias("line_text"),
     )
 
@@ -124,6 +126,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return split.select(
         "file_name",
         *(F.get("fields", position).alias(name) for position, name in enumerate(FEED_COLUMNS)),
+        "received_at",
         F.when(is_broken, line).alias("line_text"),
         F.when(is_broken, QUARANTINED).otherwise(STAGED).alias("status"),
     )
@@ -147,6 +150,7 @@ def read_export(
     rows = drop_header_rows(records).select(
         "_metadata.file_name",
         *FEED_COLUMNS,
+        _received_at(),
         F.lit(None).cast("string").alias("line_text"),
         F.lit(STAGED).alias("status"),
     )
@@ -168,7 +172,7 @@ def stage_export(
     path = storage.table_path(staging_dir, f"export-{export_id or uuid.uuid4().hex}")
     if not storage.exists(spark, posixpath.join(path, "_SUCCESS")):
         rows = read_export(spark, export_dir, export_format).rows
-        storage.write_table(rows.select(*_staging_columns(columns)), path, ["status"])
+        storage.write_table(rows.select(*_staging_schema(columns).names), path, ["status"])
     quarantine = posixpath.join(path, f"status={QUARANTINED}")
     if storage.exists(spark, quarantine):
         logger.warning("Lines with broken quoting were left out. They are in %s.", quarantine)
@@ -177,9 +181,15 @@ def stage_export(
 
 def open_staging(spark: SparkSession, path: str, columns: Sequence[str] = FEED_COLUMNS) -> Staging:
     """Open a written staging table."""
-    schema = StructType([StructField(name, TEXT) for name in _staging_columns(columns)])
-    return Staging(spark.read.schema(schema).parquet(path))
+    return Staging(spark.read.schema(_staging_schema(columns)).parquet(path))
 
 
-def _staging_columns(columns: Sequence[str]) -> list[str]:
-    return ["file_name", *columns, "line_text", "status"]
+def _staging_schema(columns: Sequence[str]) -> StructType:
+    records = [FEED_SCHEMA[name] for name in (*columns, "received_at")]
+    schema = StructType([StructField("file_name", TEXT), *records])
+    return schema.add("line_text", TEXT).add("status", TEXT)
+
+
+def _received_at() -> Column:
+    """A record counts as received when its file was last written."""
+    return utc_clock_time(F.col("_metadata.file_modification_time")).alias("received_at")

@@ -44,7 +44,7 @@ def csv_stage_records(
     """Restore the archived exports as CSV files, stage them and return the staged records."""
     export_dir = restore_exports(read_archive(spark, data_dir))
     staging = stage_export(spark, export_dir, staging_dir or scratch_dir(spark))
-    return staging.records.drop("file_name")
+    return staging.records.drop("file_name", "received_at")
 
 
 def warehouse_reset(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiplag.functions.dates import month_of, time_of
-from shiplag.functions.numbers import sum_if
+from shiplag.functions.numbers import or_zero, sum_if
 from shiplag.functions.text import is_filled, leading_integer
 from shiplag.load.purge import flag_incomplete
 from shiplag.operators.collapse import (
@@ -120,8 +120,8 @@ class MonthlyRevenueAtRisk(Monitor):
         collapse=latest_row,
     )
     total_layout = Layout(
-        keys="product_id bigint, order_month string",
-        values="line_count bigint, units decimal(38,0), units_at_risk decimal(38,0)",
+        keys="product_id bigint, order_month string, flag bigint",
+        values="line_count bigint, units decimal(38,0)",
         collapse=summed_values,
     )
     report_schema = (
@@ -149,21 +149,20 @@ class MonthlyRevenueAtRisk(Monitor):
 
     def contributions(self, changes: DataFrame) -> DataFrame:
         units = F.col("quantity").cast("decimal(38,0)") * F.col("sign")
-        return changes.withColumns(
-            {"line_count": F.col("sign"), "units": units, "units_at_risk": units * F.col("flag")}
-        )
+        return changes.withColumns({"line_count": F.col("sign"), "units": units})
 
     def report(self, totals: DataFrame) -> DataFrame:
         products = catalogue(open_warehouse(self.spark, self._warehouse_dir))
         price, lines = F.col("product_price"), F.col("line_count")
+        revenue = or_zero(price * F.col("units"))
         return (
             lookup(totals.where(lines > 0), products, "product_id", "left")
             .groupBy("order_month")
             .agg(
                 F.sum(lines).alias("line_count"),
                 sum_if(price.isNull(), lines).alias("unpriced_lines"),
-                sum_if(price.isNotNull(), price * F.col("units")).alias("total_revenue"),
-                sum_if(price.isNotNull(), price * F.col("units_at_risk")).alias("revenue_at_risk"),
+                F.sum(revenue).alias("total_revenue"),
+                F.sum(revenue * F.col("flag")).alias("revenue_at_risk"),
             )
         )
 

@@ -24,7 +24,7 @@ def test_a_warehouse_is_loaded_grown_analysed_and_reset(spark, tmp_path):
     assert order_ids() == [1, 2, 3, 4]
 
     feed = write_feed(tmp_path / "feed.parquet", [line(order_id=6, item_id=13)])
-    assert run("merge", feed=feed, warehouse=warehouse) == 0
+    assert run("merge-feed", feed=feed, warehouse=warehouse) == 0
     assert order_ids() == [1, 2, 3, 4, 6]
     assert run("purge", warehouse=warehouse) == 0
     assert order_ids() == [1, 2, 3, 4]

@@ -1,6 +1,8 @@
 import csv
 import gzip
 import itertools
+import os
+from datetime import UTC, datetime
 
 import pyarrow as pa
 import pytest
@@ -73,7 +75,7 @@ def test_staging_binds_by_position_and_quarantines_broken_lines(spark, tmp_path)
 
     staging = stage_export(spark, str(tmp_path / "in"), str(tmp_path / "staging"))
 
-    assert staging.records.columns == ["file_name", *FEED_COLUMNS]
+    assert staging.records.columns == ["file_name", *FEED_COLUMNS, "received_at"]
     assert rows_of(staging.records, "item_id", "item_price", "product_name", "shipping_mode") == [
         ("1", "", '12" wheel, \\red', "Second Class"),
         ("2", "", "Trainer", "Second Class"),
@@ -104,6 +106,15 @@ def test_quoted_line_breaks_stay_inside_their_record(spark, tmp_path, ending):
     ]
 
 
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_records_are_received_at_their_files_time_in_utc(spark, tmp_path, multi_line):
+    written = datetime(2024, 11, 3, 6, 30)
+    (tmp_path / "orders.csv").write_text(csv_line(line()))
+    os.utime(tmp_path / "orders.csv", (0, written.replace(tzinfo=UTC).timestamp()))
+    records = read_export(spark, str(tmp_path), ExportFormat(multi_line=multi_line)).records
+    assert rows_of(records, "received_at") == [(written,)]
+
+
 def test_one_large_export_is_read_by_many_tasks(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "20k"})
     (tmp_path / "big.csv").write_text("\n".join(csv_line(line(item_id=n)) for n in range(500)))

@@ -1,3 +1,4 @@
+import os
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -7,8 +8,13 @@ from shiplag import open_warehouse
 from shiplag.audits.constraints import ConstraintError
 from shiplag.plans import analysis
 from shiplag.plans.end_to_end import run_all
-from shiplag.plans.incremental import load_increment
-from shiplag.plans.refresh import refresh_from_csv, refresh_from_feed, strict_refresh
+from shiplag.plans.incremental import load_increment, load_increment_from_csv
+from shiplag.plans.refresh import (
+    refresh_from_csv,
+    refresh_from_feed,
+    refresh_warehouse,
+    strict_refresh,
+)
 from shiplag.plans.restatement import restate_monthly_revenue
 from shiplag.reports import queries as reports
 from shiplag.sources.versions import published_version, read_published
@@ -108,6 +114,26 @@ def test_an_increment_is_applied_once_however_often_it_runs(spark, tmp_path):
     assert rows_of(open_warehouse(spark, folder).shipping, "id", "order_id") == [(1, 1), (2, 2)]
 
 
+def test_the_newer_export_wins_a_merge(spark, tmp_path):
+    warehouse_dir, exports = str(tmp_path / "warehouse"), tmp_path / "in"
+    publish_warehouse(spark, make_warehouse(spark), warehouse_dir)
+    exports.mkdir()
+    for name, city, time in [("b.csv", "Eastby", 1_000), ("a.csv", "Westby", 2_000)]:
+        (exports / name).write_text(csv_line(line(customer_city=city)))
+        os.utime(exports / name, (time, time))
+    load_increment_from_csv(spark, str(exports), warehouse_dir)
+    assert rows_of(open_warehouse(spark, warehouse_dir).customers, "city") == [("Westby",)]
+
+
+def test_a_merge_does_not_adopt_the_tables_of_a_stopped_refresh(spark, tmp_path):
+    folder, feed = str(tmp_path), make_feed(spark, [line(product_id=2)])
+    publish_warehouse(spark, make_warehouse(spark), folder)
+    with pytest.raises(Stop):
+        refresh_warehouse(feed, folder, "monday", stop_after("products"))
+    load_increment(feed, folder, run_id="monday")
+    assert rows_of(open_warehouse(spark, folder).products, "id") == [(1,), (2,)]
+
+
 def test_an_increment_that_breaks_a_constraint_is_not_published(spark, tmp_path):
     folder = str(tmp_path)
     publish_warehouse(spark, make_warehouse(spark, order_items=[{"quantity": 0}]), folder)

@@ -7,13 +7,14 @@ from pyspark.errors import StreamingQueryException
 
 from shiplag.crosscheck import duckdb_sql
 from shiplag.operators.collapse import largest_values, summed_values
+from shiplag.sources.warehouse import publish_warehouse
 from shiplag.streaming import monitors, tables
 from shiplag.streaming.health import FeedHealth
 from shiplag.streaming.ingest import CsvIngest
 from shiplag.streaming.job import Pace
 from shiplag.streaming.tables import Layout, ReportTable, UpsertTable
 from shiplag.streaming.upserts import CurrentItems, CurrentOrders
-from tests.builders import csv_line, header_row, line, make_feed, write_feed
+from tests.builders import csv_line, header_row, line, make_feed, make_warehouse, write_feed
 from tests.compare import assert_matches_sql, rows_of
 
 JOBS = {
@@ -95,6 +96,16 @@ def test_an_order_waits_for_its_customer(spark, tmp_path):
     assert rows_of(job.waiting()) == []
 
 
+def test_correcting_absurd_quantities_leaves_no_trace_in_revenue(spark, tmp_path):
+    warehouse_dir = str(tmp_path / "warehouse")
+    publish_warehouse(spark, make_warehouse(spark), warehouse_dir, ["products"])
+    job = monitors.MonthlyRevenueAtRisk(spark, str(tmp_path / "out"), warehouse_dir)
+    for day, number in [(1, "9" * 21), (2, "1")]:
+        fields = {"item_product_id": 1, "quantity": number, "late_delivery_risk": number}
+        job.apply(make_feed(spark, [line(day, item_id=n, **fields) for n in range(3)]), day - 1)
+    assert rows_of(job.result()) == [("2024-01", 3, 0, 30.0, 30.0)]
+
+
 def test_late_lines_clear_the_alarm_on_their_month(spark, tmp_path):
     job = monitors.IncompleteMonths(spark, str(tmp_path))
     january = [line(order_id=1, item_id=n, order_date="1/1/2020 0:00") for n in range(4)]
@@ -119,6 +130,31 @@ def test_exports_are_staged_once_across_restarts(spark, tmp_path):
     assert rows_of(job.staging().quarantine) == [("a.csv", '"open')]
 
 
+def test_a_running_monitor_follows_the_staging_table_through_compactions(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(tables, "COMPACTION_FAN_IN", 2)
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    ingest = CsvIngest(spark, str(tmp_path / "ingest"))
+    monitor = monitors.IncompleteMonths(spark, str(tmp_path / "monitor"))
+    queries = [
+        ingest.start(str(landing), Pace("100 milliseconds")),
+        monitor.start(str(tmp_path / "ingest" / "staging"), Pace("100 milliseconds")),
+    ]
+    try:
+        for items in range(1, 6):
+            export = tmp_path / f"{items}.csv"
+            export.write_text("\n".join(csv_line(line(item_id=item)) for item in range(items)))
+            export.rename(landing / export.name)
+            for query in queries:
+                query.processAllAvailable()
+            assert rows_of(monitor.result(), "item_count", "order_count") == [(items, 1)]
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def test_compaction_keeps_few_folders_and_every_batch_once(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "COMPACTION_FAN_IN", 2)
     table = UpsertTable(spark, str(tmp_path), Layout("id bigint", "n bigint", summed_values))
