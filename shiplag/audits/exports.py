@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiplag.functions.text import is_filled, leading_integer
+from shiplag.functions.text import optional_id
 from shiplag.schema import FEED_COLUMNS
 from shiplag.sources.csv_export import QUARANTINED, STAGED, Staging, is_header_line, split_fields
 
@@ -32,9 +32,8 @@ def audit_files(lines: DataFrame) -> DataFrame:
 
 def summarise_staging(staging: Staging) -> DataFrame:
     """Per ``file_name``, the staged records, the quarantined lines and the distinct orders."""
-    order_id = F.when(is_filled("order_id"), leading_integer("order_id"))
     return staging.rows.groupBy("file_name").agg(
         F.count_if(F.col("status") == STAGED).alias("staged_records"),
         F.count_if(F.col("status") == QUARANTINED).alias("quarantined_lines"),
-        F.count_distinct(order_id).alias("order_count"),
+        F.count_distinct(optional_id("order_id")).alias("order_count"),
     )

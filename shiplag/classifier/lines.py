@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiplag.functions.numbers import uniform_draw
-from shiplag.functions.text import is_filled, leading_integer, leading_real
+from shiplag.functions.text import is_filled, leading_integer, leading_real, optional_id
 from shiplag.operators.joins import lookup
 from shiplag.reports import grains
 from shiplag.sources.feed import drop_header_rows
@@ -49,11 +49,10 @@ def feed_lines(feed: DataFrame, warehouse: Warehouse, *carried: str) -> DataFram
 
     For a customer who is not stored yet, the row's own market stands in as the region.
     """
-    customer_id = F.when(is_filled("order_customer_id"), leading_integer("order_customer_id"))
     rows = (
         drop_header_rows(feed)
         .where(is_filled("item_id", "shipping_mode", "days_scheduled", "market", "category_name"))
-        .withColumn("customer_id", customer_id)
+        .withColumn("customer_id", optional_id("order_customer_id"))
     )
     return lookup(rows, grains.customer_profiles(warehouse), "customer_id", "left").select(
         leading_integer("item_id").alias("item_id"),

@@ -31,6 +31,11 @@ def leading_integer(column: str) -> Column:
     return F.when(digits == "", 0).when(digits.isNotNull(), number)
 
 
+def optional_id(column: str) -> Column:
+    """The id in a field, or null if it is blank, where ``leading_integer`` would give 0."""
+    return F.when(is_filled(column), leading_integer(column))
+
+
 def leading_real(column: str) -> Column:
     """The number that a text starts with: ``5e-2`` is 0.05, ``1,204.50`` is 1 and ``NaN`` is 0.
 

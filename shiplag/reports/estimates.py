@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiplag.functions.sketches import approx_distinct, approx_distinct_of_sketches, distinct_sketch
-from shiplag.functions.text import is_filled, leading_integer
+from shiplag.functions.text import optional_id
 from shiplag.reports import grains
 from shiplag.reports.delivery import MIN_ORDERS
 from shiplag.sources.warehouse import Warehouse
@@ -89,9 +89,9 @@ def late_heavy_hitters(
     """
     ids = (
         feed.where(grains.has_late_status())
+        .select(*(optional_id(name).alias(name) for name in id_columns))
         .unpivot([], list(id_columns), "id_column", "id")
-        .where(is_filled("id"))
-        .withColumn("id", leading_integer("id"))
+        .dropna()
         .withColumn("bucket", F.shiftrightunsigned(F.xxhash64("id"), 64 - BUCKET_BITS))
     )
     lines = F.count("*").alias("approx_lines")

@@ -15,6 +15,8 @@ Result = TypeVar("Result")
 TUNING = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Skip sorting in a join if every partition of its smaller side measures below this.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # The JVM does not compile methods over 8,000 bytes, which parsing many columns can reach.
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }

@@ -18,6 +18,8 @@ def spark():
             # The tests run many small plans, which the JVM's optimising compiler only slows down.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.codegen.cache.maxEntries": "5000",
+            # Generated code that does not compile should fail a test, not just run slowly.
+            "spark.sql.codegen.fallback": "false",
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving, so that any dependence on the session's zone shows.
             "spark.sql.session.timeZone": "America/New_York",
