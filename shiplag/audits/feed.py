@@ -59,12 +59,18 @@ def profile_columns(feed: DataFrame) -> DataFrame:
     No value appears in the result, so it can be shared although the feed holds personal details.
     """
     value = F.col("value")
-    profile = _values(feed, FEED_COLUMNS).groupBy("column_name").agg(
-        F.count_if(value.isNull()).alias("null_values"),
-        F.count_if(value == "").alias("empty_values"),
-        F.count_if(value != "").alias("filled_values"),
-        F.max(F.length(value)).cast("bigint").alias("max_length"),
-        approx_distinct(F.when(value != "", F.xxhash64(value))).alias("approx_distinct"),
+    # Sketches are aggregated outside generated code, so the texts are measured before that step.
+    measured = _values(feed, FEED_COLUMNS).select(
+        "column_name",
+        F.length(value).alias("length"),
+        F.when(value != "", F.xxhash64(value)).alias("hash"),
+    )
+    profile = measured.groupBy("column_name").agg(
+        (F.count("*") - F.count("length")).alias("null_values"),
+        (F.count("length") - F.count("hash")).alias("empty_values"),
+        F.count("hash").alias("filled_values"),
+        F.max("length").cast("bigint").alias("max_length"),
+        approx_distinct("hash").alias("approx_distinct"),
     )
     return with_every_key(profile, column_name=FEED_COLUMNS)
 
