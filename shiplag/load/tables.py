@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shiplag.load.rules import RULES, usable_rows
 from shiplag.operators.collapse import smallest_row, smallest_values
-from shiplag.operators.joins import lookup, with_parent
+from shiplag.operators.joins import lookup, prefilter, with_parent
 from shiplag.operators.numbering import number_rows
 from shiplag.schema import SHIPPING, TABLES
 from shiplag.session import run_for_each
@@ -87,12 +87,9 @@ def losing_category_names(feed: DataFrame, categories: DataFrame) -> DataFrame:
 
 
 def losing_item_versions(feed: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
-    """The distinct lines that ``build_order_items`` saw for an id and did not keep.
-
-    Lines are picked out by id first, so that only those of contested ids are parsed again.
-    """
+    """The distinct lines that ``build_order_items`` saw for an id and did not keep."""
     contested = items.where("contested")
-    suspects = with_parent(feed.withColumn("id", RULES["order_items"].value("id")), "id", contested)
+    suspects = prefilter(feed.withColumn("id", RULES["order_items"].value("id")), "id", contested)
     others = _other_versions(usable_rows(suspects, "order_items"), contested)
     return with_parent(others, "order_id", orders)
 

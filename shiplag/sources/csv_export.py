@@ -96,7 +96,7 @@ def export_lines(files: DataFrame, encoding: str = "UTF-8") -> DataFrame:
     """
 
     def unescape(text: Column) -> Column:
-        return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+        return F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
     path = F.col("_metadata.file_path")
     # The path is escaped as a URI, and a folder's NAME once more as a partition value.

@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shiplag.schema import TABLES
 from shiplag.session import run_for_each
 from shiplag.sources import storage
 
@@ -38,6 +39,11 @@ class TableFolder:
     spark: SparkSession
     path: str
 
+    def is_warehouse(self) -> bool:
+        """Whether all seven warehouse tables are here."""
+        paths = (storage.table_path(self.path, name) for name in TABLES)
+        return all(storage.exists(self.spark, path) for path in paths)
+
     def read(self, name: str) -> DataFrame:
         """The table of that name."""
         return self.spark.read.parquet(storage.table_path(self.path, name))
@@ -66,10 +72,13 @@ class Version(TableFolder):
     number: int
 
     def publish(self) -> None:
-        """Make this the version that readers see."""
-        current = published_version(self.spark, posixpath.dirname(self.path))
+        """Make this the version that readers see. Only a warehouse may replace a warehouse."""
+        folder = posixpath.dirname(self.path)
+        current = published_version(self.spark, folder)
         if current and current.number >= self.number:
             raise StaleDraftError(f"{current.path} was published after {self.path} was begun.")
+        if (current or TableFolder(self.spark, folder)).is_warehouse() and not self.is_warehouse():
+            raise ValueError(f"{folder} holds a warehouse. Publish other results somewhere else.")
         storage.write_marker(self.spark, posixpath.join(self.path, PUBLISHED))
         logger.info("Published %s.", self.path)
 

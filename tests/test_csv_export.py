@@ -86,11 +86,12 @@ def test_staging_binds_by_position_and_quarantines_broken_lines(spark, tmp_path)
 
 
 def test_compressed_single_byte_exports_in_subfolders_are_read(spark, tmp_path):
-    (tmp_path / "2024").mkdir()
+    folder = tmp_path / "2024" / "file_name=100%"
+    folder.mkdir(parents=True)
     text = csv_line(line(customer_city="México, D.F.")).encode("latin-1")
-    (tmp_path / "2024" / "old.csv.gz").write_bytes(gzip.compress(text))
+    (folder / "old.csv.gz").write_bytes(gzip.compress(text))
     records = read_export(spark, str(tmp_path), ExportFormat("ISO-8859-1")).records
-    assert rows_of(records, "customer_city") == [("México, D.F.",)]
+    assert rows_of(records, "customer_city", "file_name") == [("México, D.F.", "old.csv.gz")]
 
 
 @pytest.mark.parametrize("ending", ["\n", "\r\n"])

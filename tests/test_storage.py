@@ -45,6 +45,13 @@ def test_the_slower_of_two_runs_cannot_publish(spark, tmp_path):
         slow.publish()
 
 
+def test_other_results_cannot_be_published_over_a_warehouse(spark, tmp_path):
+    publish_warehouse(spark, make_warehouse(spark), str(tmp_path))
+    with pytest.raises(ValueError, match="holds a warehouse"):
+        versions.publish_table(spark.range(1), str(tmp_path), "result")
+    assert open_warehouse(spark, str(tmp_path)).order_items.count() == 1
+
+
 def test_a_run_id_cannot_lead_out_of_the_folder(spark, tmp_path):
     with pytest.raises(ValueError, match="run id"):
         versions.draft_version(spark, str(tmp_path), "../elsewhere")
