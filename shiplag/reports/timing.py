@@ -111,7 +111,11 @@ def late_risk_volume_correlation(warehouse: Warehouse) -> DataFrame:
 
 
 def _monthly_orders(warehouse: Warehouse, *groups: str) -> DataFrame:
-    """All and flagged shipped orders per month. Undated orders count as none and drop out."""
+    """All and flagged shipped orders per month.
+
+    Undated orders drop out by counting as none. A filter on the month would be pushed to the scan
+    and parse every date twice.
+    """
     return (
         grains.shipped_orders(warehouse)
         .groupBy("order_month", *groups)

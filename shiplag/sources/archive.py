@@ -1,6 +1,7 @@
 """The archive of past exports: one row per physical line of their CSV files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shiplag.sources.storage import scratch_dir, table_path
 
@@ -15,10 +16,11 @@ def read_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 def restore_exports(lines: DataFrame, export_dir: str | None = None) -> str:
     """Add archived lines to a folder, by default a scratch one, as CSV files; return the folder.
 
-    Each export becomes a folder ``file_name=NAME`` to which every task writes its own part, so
-    there is no shuffle and a huge export does not pass through one task.
+    Each export becomes a folder ``file_name=NAME.parts`` to which every task writes its own part,
+    so there is no shuffle and a huge export does not pass through one task.
     """
     export_dir = export_dir or scratch_dir(lines.sparkSession)
-    ordered = lines.sortWithinPartitions("file_name", "line_no").select("file_name", "line_text")
+    named = lines.withColumn("file_name", F.concat("file_name", F.lit(".parts")))
+    ordered = named.sortWithinPartitions("file_name", "line_no").select("file_name", "line_text")
     ordered.write.mode("append").partitionBy("file_name").text(export_dir)
     return export_dir

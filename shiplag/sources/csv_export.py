@@ -30,6 +30,8 @@ QUARANTINED = "quarantined"
 FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+)'
 MORE_FIELDS = rf"(?:,{FIELD})*+\z"
 
+PART_PATH = r"/file_name=([^/]*)\.parts/[^/]+\z"
+
 
 @dataclass(frozen=True)
 class ExportFormat:
@@ -92,7 +94,7 @@ def is_header_line(line: Column) -> Column:
 def export_lines(files: DataFrame, encoding: str = "UTF-8") -> DataFrame:
     """``file_name``, ``received_at`` and ``line_text`` from a batch or streaming text scan.
 
-    A large export may come as parts in a folder ``file_name=NAME``, and then goes by that name.
+    A large export may come as parts in a folder ``file_name=NAME.parts``, and then goes by NAME.
     """
 
     def unescape(text: Column) -> Column:
@@ -100,13 +102,13 @@ def export_lines(files: DataFrame, encoding: str = "UTF-8") -> DataFrame:
 
     path = F.col("_metadata.file_path")
     # The path is escaped as a URI, and a folder's NAME once more as a partition value.
-    folder_name = unescape(unescape(F.regexp_extract(path, r"/file_name=([^/]+)/[^/]+\z", 1)))
+    folder_name = unescape(unescape(F.regexp_extract(path, PART_PATH, 1)))
     own_name = unescape(F.substring_index(path, "/", -1))
     text = F.col("value")
     if encoding.upper() != "UTF-8":
         text = F.decode(text.cast("binary"), encoding)
     return files.select(
-        F.coalesce(F.nullif(folder_name, F.lit("")), own_name).alias("file_name"),
+        F.coalesce(F.when(path.rlike(PART_PATH), folder_name), own_name).alias("file_name"),
         _received_at(),
         text.alias("line_text"),
     )

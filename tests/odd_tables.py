@@ -30,7 +30,7 @@ BAD_NUMBERS = ["007", " 3", "\t+2 ", "2 pcs", "3.7", "1e1", "-1", "two", ".5", "
 TIMES = [datetime(2024, 3, 10, 2, 30), datetime(2024, 12, 31), datetime(2025, 1, 1)]
 
 ARCHIVE_SCHEMA = StructType().add("file_name", TEXT).add("line_no", INTEGER).add("line_text", TEXT)
-FILE_NAMES = ["a.csv", "b 1+1=2%20.csv", "c/d.csv"]
+FILE_NAMES = ["a.csv", "b 1+1=2%20.csv", "c/{d}*.csv", "_e._COPYING_", ""]
 
 # The highest id of each kind. Stored tables lack some of these, which makes orphans.
 ID_RANGES = {"category": 6, "department": 4, "customer": 40, "product": 14, "order": 160}

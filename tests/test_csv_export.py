@@ -86,7 +86,7 @@ def test_staging_binds_by_position_and_quarantines_broken_lines(spark, tmp_path)
 
 
 def test_compressed_single_byte_exports_in_subfolders_are_read(spark, tmp_path):
-    folder = tmp_path / "2024" / "file_name=100%"
+    folder = tmp_path / "2024" / "file_name=100%.parts"
     folder.mkdir(parents=True)
     text = csv_line(line(customer_city="México, D.F.")).encode("latin-1")
     (folder / "old.csv.gz").write_bytes(gzip.compress(text))
