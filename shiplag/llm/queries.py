@@ -3,17 +3,49 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiplag.llm import bpe, packing
+from shiplag.llm import bpe, packing, sharding, toxicity
 from shiplag.llm.columns import text_or_empty
+from shiplag.llm.exact_dedup import mark_exact_duplicates
+from shiplag.llm.page_labels import looks_like_spam
 from shiplag.llm.pieces import cut_into_pieces
+from shiplag.llm.simhash import near_duplicate_groups
+from shiplag.llm.subwords import SubwordModel
 from shiplag.llm.token_counts import with_token_counts
+from shiplag.llm.url_filter import Rule, fit_templates, judge_urls
 from shiplag.llm.vocabulary import tokenizer_path
-from shiplag.sources.storage import table_path
+from shiplag.sources.storage import materialize, table_path
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 TOKEN_LIMIT = 512
 SEQUENCE_TOKENS = 2048
+SHINGLE_WORDS = 3
+SIMHASH_RADIUS = 2
+SHARDS = 8
+URL_RULES = (
+    Rule("allow", "com", "/"),
+    Rule("block", "example.com", "/en/"),
+    Rule("allow", "www.example.com", "/en/"),
+    Rule("block", "net", "/es/"),
+    Rule("block", "net", "/fr/"),
+)
+
+# What ``exact_duplicates`` returns, for DuckDB.
+EXACT_DUPLICATES_SQL = """
+WITH folded AS (
+    SELECT doc_id, translate(
+        coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'
+    ) AS content
+    FROM documents
+)
+SELECT
+    doc_id,
+    max(doc_id) OVER (PARTITION BY content) AS keep_id,
+    count(*) OVER (PARTITION BY content) AS group_size,
+    row_number() OVER (PARTITION BY content ORDER BY doc_id DESC NULLS LAST) = 1 AS kept,
+    sha256(content) AS text_sha256
+FROM folded
+"""
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -54,3 +86,57 @@ def packing_manifest(docs: DataFrame) -> DataFrame:
     pieces = cut_into_pieces(docs, tokenizer_path(WORD_TOKENIZER), SEQUENCE_TOKENS)
     listed = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return packing.pack(listed, packing.Capacity(tokens=SEQUENCE_TOKENS))
+
+
+def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, which of the documents with its text stays, ignoring the case of A-Z."""
+    return mark_exact_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash in hexadecimal, and the smallest id among its near duplicates."""
+    docs = read_table(spark, data_dir, "documents")
+    groups = near_duplicate_groups(docs, SHINGLE_WORDS, SIMHASH_RADIUS)
+    return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, and whether its label was kept back from the model."""
+    docs = read_table(spark, data_dir, "documents")
+    return toxicity.with_toxicity(docs, toxicity_model(spark, data_dir)).select(
+        "doc_id",
+        toxicity.is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"),
+    )
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> SubwordModel:
+    """The classifier fitted on a folder's labelled documents outside the held-out fold."""
+    labels = read_table(spark, data_dir, "labels").where(~toxicity.is_held_out())
+    return toxicity.fit_toxicity(read_table(spark, data_dir, "documents"), labels)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed, by ``URL_RULES`` or by what its neighbours contain."""
+    pages = read_table(spark, data_dir, "pages")
+    tree = fit_templates(pages, looks_like_spam())
+    return judge_urls(pages.select("page_id", "url"), tree, URL_RULES).drop("url")
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's shard, one of ``SHARDS`` of near equal bytes, and its place in it."""
+    measured = sharding.measure(read_table(spark, data_dir, "documents"))
+    checksum = F.crc32(text_or_empty("text")).alias("text_crc32")
+    records = materialize(measured.select("doc_id", "size", "text_hash", checksum), "sizes")
+    assigned = sharding.assign(records, sharding.balance(records, SHARDS))
+    return sharding.with_places(assigned).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+        "virtual_slot",
+    )
