@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import partial
 from typing import Any, TypeVar
 
@@ -45,11 +46,14 @@ def get_spark(
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once, so that one fills the cores another leaves idle.
 
-    The actions inherit the caller's job group and scheduler pool. If one fails, the others are
-    waited for before its error is raised, so nothing is still writing afterwards.
+    The actions inherit the caller's job group, scheduler pool and context variables. If one fails,
+    the others are waited for before its error is raised, so nothing is still writing afterwards.
     """
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
         return [future.result() for future in futures]
 
 

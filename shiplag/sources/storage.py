@@ -1,14 +1,21 @@
 """Paths and Parquet tables on whichever file system the cluster uses."""
 
 import posixpath
+import re
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+SINGLE_MACHINE = re.compile(r"local(\[.*\])?")
+
+_releases: ContextVar[ExitStack | None] = ContextVar("releases", default=None)
+
 
 def table_path(folder: str, name: str) -> str:
     """Where the table ``name`` lies in a folder of tables."""
@@ -29,6 +36,18 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+def list_files(spark: SparkSession, folder: str) -> Iterator[tuple[str, int]]:
+    """Every file at any depth in a folder, hidden ones too, as its relative path and its size."""
+    file_system, location = _resolve(spark, folder)
+    if not file_system.exists(location):
+        return
+    root = file_system.makeQualified(location).toString()
+    files = file_system.listFiles(location, True)
+    while files.hasNext():
+        status = files.next()
+        yield status.getPath().toString().removeprefix(root).lstrip("/"), status.getLen()
+
+
 def write_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file. It is either there or not, which holds on object stores too."""
     file_system, location = _resolve(spark, path)
@@ -41,23 +60,45 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute a frame once into the shared scratch folder and continue from that copy.
 
-    Unlike a cache, the copy outlives lost executors and tells the planner its true size.
+    Unlike a cache, the copy outlives lost executors and tells the planner its true size. It lasts
+    to the end of the innermost ``releasing_intermediates`` block, or else of the application.
     """
-    return write_table(rows, table_path(scratch_dir(rows.sparkSession), label))
+    folder = scratch_dir(rows.sparkSession)
+    if releases := _releases.get():
+        file_system, location = _resolve(rows.sparkSession, folder)
+        releases.callback(file_system.cancelDeleteOnExit, location)
+        releases.callback(file_system.delete, location, True)
+    return write_table(rows, table_path(folder, label), partition_by)
+
+
+@contextmanager
+def releasing_intermediates() -> Iterator[None]:
+    """Delete what ``materialize`` wrote within a block or a decorated job when that ends.
+
+    Whatever is used afterwards must have been written somewhere else, for example published.
+    """
+    with ExitStack() as releases:
+        releases.callback(_releases.reset, _releases.set(releases))
+        yield
 
 
 def scratch_dir(spark: SparkSession) -> str:
     """Make a new folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
-    path = posixpath.join(_checkpoint_root(spark), f"shiplag-{uuid.uuid4().hex}")
+    path = new_scratch_path(spark)
     file_system, location = _resolve(spark, path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
     return path
 
 
+def new_scratch_path(spark: SparkSession) -> str:
+    """An unused path under ``spark.checkpoint.dir``."""
+    return posixpath.join(_checkpoint_root(spark), f"shiplag-{uuid.uuid4().hex}")
+
+
 def fingerprint(spark: SparkSession, path: str, *settings: object) -> str:
     """A short text that changes with the settings and whenever a file under ``path`` does.
 
@@ -82,23 +123,27 @@ class OwnFolders:
             file_system.mkdirs(location)
             self._created.add(path)
 
-    def discard(self, path: str) -> None:
+    def discard(self, path: str | None) -> None:
         """Delete a folder if this object created it."""
         if path in self._created:
             file_system, location = _resolve(self._spark, path)
             file_system.delete(location, True)
             self._created.remove(path)
 
+    def discard_all(self) -> None:
+        """Delete every folder that this object created."""
+        for path in list(self._created):
+            self.discard(path)
+
 
 def _checkpoint_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if not context.master.startswith("local"):
+    if not SINGLE_MACHINE.fullmatch(context.master):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="shiplag-"))
-    return context.getCheckpointDir()
+    return tempfile.gettempdir()
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:

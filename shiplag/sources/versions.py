@@ -7,6 +7,9 @@ A job writes its tables into a new version folder and then creates one marker fi
 
 Readers take the highest version with the marker, so they see all of a run's tables or none, and
 a job may read the very folder that it publishes to. Earlier versions are never touched.
+
+A version may extend a table of an earlier one instead of copying it. In place of that table it then
+holds ``<table>_added`` with the new rows, and ``<table>_parts``, which lists all folders of rows.
 """
 
 import logging
@@ -17,8 +20,10 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from shiplag.schema import TABLES
+from shiplag.operators.frames import literal_frame
+from shiplag.schema import TABLES, TEXT
 from shiplag.session import run_for_each
 from shiplag.sources import storage
 
@@ -41,12 +46,22 @@ class TableFolder:
 
     def is_warehouse(self) -> bool:
         """Whether all seven warehouse tables are here."""
-        paths = (storage.table_path(self.path, name) for name in TABLES)
-        return all(storage.exists(self.spark, path) for path in paths)
+        return all(self.holds(name) or self.holds(f"{name}_parts") for name in TABLES)
+
+    def holds(self, name: str) -> bool:
+        """Whether a table of that name was written here."""
+        return storage.exists(self.spark, storage.table_path(self.path, name))
+
+    def paths(self, name: str) -> list[str]:
+        """The folders that hold the rows of a table."""
+        if not self.holds(f"{name}_parts"):
+            return [storage.table_path(self.path, name)]
+        root = posixpath.dirname(self.path.rstrip("/"))
+        return [posixpath.join(root, row.part) for row in self.read(f"{name}_parts").collect()]
 
     def read(self, name: str) -> DataFrame:
         """The table of that name."""
-        return self.spark.read.parquet(storage.table_path(self.path, name))
+        return self.spark.read.parquet(*self.paths(name))
 
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a table and return it as read back."""
@@ -71,6 +86,15 @@ class Version(TableFolder):
 
     number: int
 
+    def extend(self, name: str, earlier: TableFolder, build: Callable[[], DataFrame]) -> DataFrame:
+        """Make a table of an earlier version's files and the built rows, which are returned."""
+        added = self.write_once(f"{name}_added", build)
+        root = f"{posixpath.dirname(self.path)}/"
+        paths = [*earlier.paths(name), *self.paths(f"{name}_added")]
+        parts = [(path.removeprefix(root),) for path in paths]
+        self.write(f"{name}_parts", literal_frame(self.spark, parts, StructType().add("part", TEXT)))
+        return added
+
     def publish(self) -> None:
         """Make this the version that readers see. Only a warehouse may replace a warehouse."""
         folder = posixpath.dirname(self.path)
@@ -96,6 +120,11 @@ def published_version(spark: SparkSession, folder: str) -> Version | None:
     return None
 
 
+def current_tables(spark: SparkSession, folder: str) -> TableFolder:
+    """The latest published version in a folder, or else the folder's own tables."""
+    return published_version(spark, folder) or TableFolder(spark, folder)
+
+
 def require_published(spark: SparkSession, folder: str) -> Version:
     """The latest published version in a folder; raises ``FileNotFoundError`` if there is none."""
     version = published_version(spark, folder)

@@ -8,12 +8,14 @@ from tests.odd_tables import write_odd_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = get_spark(
         "shiplag-tests",
         master="local[*]",
         conf={
             "spark.sql.shuffle.partitions": "8",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.driver.memory": "4g",
             # The tests run many small plans, which the JVM's optimising compiler only slows down.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
@@ -60,6 +62,14 @@ def any_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def new_scratch(spark):
+    """Lists what lies in the scratch folders that were made since the test began."""
+    root = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(root.glob("shiplag-*/*"))
+    return lambda: sorted(path.name for path in set(root.glob("shiplag-*/*")) - before)
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for the length of one test."""
