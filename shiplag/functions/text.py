@@ -24,11 +24,15 @@ def is_filled(*columns: str) -> Column:
 
 
 def leading_integer(column: str) -> Column:
-    """The integer that a text starts with, clamped to 64 bits: ``3.7`` is 3 and ``two`` is 0."""
-    digits = F.regexp_extract(column, SIGN + INTEGER_DIGITS, 0)
-    limit = F.when(digits.contains("-"), SMALLEST_INTEGER).otherwise(LARGEST_INTEGER)
-    number = F.coalesce(digits.try_cast("bigint"), limit)
-    return F.when(digits == "", 0).when(digits.isNotNull(), number)
+    """The integer that a text starts with, clamped to 64 bits: ``3.7`` is 3 and ``two`` is 0.
+
+    A text that is exactly how its number is printed needs no regular expression.
+    """
+    text = F.col(column)
+    plain = F.when(text != "", text).try_cast("bigint")
+    reduced = _leading_number(text, INTEGER_DIGITS).try_cast("bigint")
+    limit = F.when(text.rlike(r"^\s*-"), SMALLEST_INTEGER).when(text.isNotNull(), LARGEST_INTEGER)
+    return F.when(plain.cast("string") == text, plain).otherwise(F.coalesce(reduced, limit))
 
 
 def optional_id(column: str) -> Column:
@@ -39,9 +43,13 @@ def optional_id(column: str) -> Column:
 def leading_real(column: str) -> Column:
     """The number that a text starts with: ``5e-2`` is 0.05, ``1,204.50`` is 1 and ``NaN`` is 0.
 
-    A plain decimal is cast as it is. Only other texts pay for being reduced to their sign, a zero
-    and their leading digits.
+    A plain decimal is cast as it is, and only other texts pay for being reduced first.
     """
     text = F.col(column)
-    reduced = F.regexp_replace(text, rf"(?s){SIGN}({REAL_DIGITS})?.*", r"$1\0$2")
+    reduced = _leading_number(text, REAL_DIGITS)
     return F.when(text.rlike(r"^-?\d++\.?\d*+\z"), text).otherwise(reduced).try_cast("double")
+
+
+def _leading_number(text: Column, digits: str) -> Column:
+    """The text reduced to its sign, a zero and its leading digits."""
+    return F.regexp_replace(text, rf"(?s){SIGN}({digits})?.*", r"$1\0$2")

@@ -21,7 +21,7 @@ from shiplag.functions.numbers import (
 from shiplag.operators.joins import lookup
 from shiplag.operators.ranking import top_rows, top_rows_per_group
 from shiplag.reports import grains
-from shiplag.schema import MAIN_MODES
+from shiplag.schema import MAIN_MODES, PUNCTUAL_STATUSES
 from shiplag.sources.warehouse import Warehouse
 
 # An average delay is only reported for groups with at least this many orders.
@@ -97,25 +97,36 @@ def late_rate_by_mode(warehouse: Warehouse, modes: Sequence[str] = MAIN_MODES) -
     )
 
 
-def retention_after_first_delivery(orders: DataFrame) -> DataFrame:
-    """Per segment, how many customers ordered again after a late and after a punctual first order.
+def retention_after_first_delivery(
+    warehouse: Warehouse, punctual_statuses: Sequence[str] = PUNCTUAL_STATUSES
+) -> DataFrame:
+    """Per segment, how many customers ordered again, by how their first order was delivered.
 
-    An order counts as a return if it was placed later than the first. Undated orders are ignored.
+    ``first_delivery`` is ``late``, ``punctual``, or ``other`` for any further status and for an
+    order without a shipment. An order counts as a return if it was placed later than the first,
+    whether or not it was shipped. Undated orders are ignored.
     """
-    order = F.struct("order_time", "order_id", grains.has_late_status().alias("was_late"))
-    customers = (
-        orders.withColumn("order_time", time_of("order_date"))
+    first_orders = (
+        grains.dated_orders(warehouse)
+        .withColumn("order_time", time_of("order_date"))
         .dropna(subset="order_time")
-        .groupBy("customer_id", "segment")
+        .groupBy("customer_id")
         .agg(
-            F.min(order)["was_late"].alias("first_was_late"),
+            F.min(F.struct("order_time", "order_id"))["order_id"].alias("order_id"),
             (F.max("order_time") > F.min("order_time")).alias("returned"),
         )
     )
-    return customers.groupBy("segment", "first_was_late").agg(
-        F.count("*").alias("customers"),
-        F.count_if("returned").alias("returning_customers"),
-        percent_where(F.col("returned")).alias("return_rate"),
+    is_punctual = F.col("delivery_status").isin(list(punctual_statuses))
+    outcome = F.when(grains.has_late_status(), "late").when(is_punctual, "punctual")
+    return (
+        first_orders.join(grains.customer_profiles(warehouse), "customer_id")
+        .join(grains.shipments(warehouse), "order_id", "left")
+        .groupBy("segment", outcome.otherwise("other").alias("first_delivery"))
+        .agg(
+            F.count("*").alias("customers"),
+            F.count_if("returned").alias("returning_customers"),
+            percent_where(F.col("returned")).alias("return_rate"),
+        )
     )
 
 
@@ -124,7 +135,9 @@ def category_delays(
 ) -> DataFrame:
     """The unrounded average delay per category name and destination region."""
     items = grains.priced_items(warehouse, grains.categorised_products(warehouse))
-    delays = _delays(items, orders, "category_name", "order_region", min_orders)
+    # An order has few categories, so a plain join is safe and reuses the orders' partitioning.
+    baskets = _baskets(items, "category_name").join(orders, "order_id")
+    delays = _delays(baskets, ["category_name", "order_region"], min_orders)
     return delays.withColumnRenamed("order_region", "region")
 
 
@@ -148,21 +161,22 @@ def worst_products_per_market(
     warehouse: Warehouse, orders: DataFrame, k: int = 15, min_orders: int = MIN_ORDERS
 ) -> DataFrame:
     """The ``k`` products with the longest average delay in each destination market."""
-    delays = _delays(warehouse.order_items, orders, "product_id", "market", min_orders)
+    baskets = lookup(_baskets(warehouse.order_items, "product_id"), orders, "order_id")
+    delays = _delays(baskets, ["product_id", "market"], min_orders)
     named = lookup(delays.dropna(subset="avg_delay"), grains.catalogue(warehouse), "product_id")
     return top_rows_per_group(named, ["market"], [F.desc("avg_delay"), "product_id"], k).select(
         "market", "place", "product_id", "product_name", "avg_delay", "number_of_orders"
     )
 
 
-def _delays(
-    items: DataFrame, orders: DataFrame, item_group: str, order_group: str, min_orders: int
-) -> DataFrame:
+def _baskets(items: DataFrame, group: str) -> DataFrame:
+    return items.groupBy("order_id", group).agg(F.count("*").alias("line_count"))
+
+
+def _delays(baskets: DataFrame, groups: Sequence[str], min_orders: int) -> DataFrame:
     """The mean delay over a group's lines, for the groups with enough distinct orders."""
-    baskets = items.groupBy("order_id", item_group).agg(F.count("*").alias("line_count"))
     return (
-        lookup(baskets, orders, "order_id")
-        .groupBy(item_group, order_group)
+        baskets.groupBy(*groups)
         .agg(
             weighted_mean(F.col("delay_days"), F.col("line_count")).alias("avg_delay"),
             F.count("*").alias("number_of_orders"),

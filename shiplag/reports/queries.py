@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shiplag.reports import delivery, estimates, mart, revenue, timing
+from shiplag.reports import backlog, delivery, estimates, mart, revenue, timing
 from shiplag.reports.grains import customer_orders, shipped_orders
 from shiplag.sources.feed import read_feed
 from shiplag.sources.versions import publish_table
@@ -62,12 +62,12 @@ def worst_products_per_market(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retention_after_first_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether customers whose first order came late are less likely to order again."""
-    return delivery.retention_after_first_delivery(customer_orders(open_warehouse(spark, data_dir)))
+    return delivery.retention_after_first_delivery(open_warehouse(spark, data_dir))
 
 
 def revenue_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total revenue, and the amount and percentage tied to orders flagged as late."""
-    return revenue.revenue_at_risk(revenue.revenue_by_month(open_warehouse(spark, data_dir)))
+    return revenue.revenue_at_risk(revenue.total_revenue(open_warehouse(spark, data_dir)))
 
 
 def line_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,6 +110,11 @@ def realistic_schedules(spark: SparkSession, data_dir: str) -> DataFrame:
     return timing.realistic_schedules(open_warehouse(spark, data_dir))
 
 
+def daily_shipment_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per mode and day, the orders waiting to ship, those overdue and the revenue they hold up."""
+    return backlog.daily_backlog(open_warehouse(spark, data_dir))
+
+
 def late_risk_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether late risk follows the time of year."""
     return timing.late_risk_seasonality(open_warehouse(spark, data_dir))

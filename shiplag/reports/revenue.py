@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from shiplag.functions.dates import time_of
 from shiplag.functions.numbers import or_zero, round_half_away, round_half_even, sum_if
-from shiplag.operators.joins import lookup
 from shiplag.operators.months import with_month_index
 from shiplag.operators.numbering import accumulate
 from shiplag.reports import grains
@@ -48,9 +47,16 @@ def revenue_by_month(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def revenue_at_risk(by_month: DataFrame) -> DataFrame:
-    """One row from ``revenue_by_month``: all revenue, the flagged part and its percentage."""
-    return by_month.agg(
+def total_revenue(warehouse: Warehouse) -> DataFrame:
+    """One row with all revenue and its flagged part, for which no date has to be read."""
+    return grains.order_totals(warehouse).agg(
+        F.sum("revenue").alias("total_revenue"), flagged_revenue().alias("flagged_revenue")
+    )
+
+
+def revenue_at_risk(totals: DataFrame) -> DataFrame:
+    """All revenue, the flagged part and its percentage, from the total or the monthly revenue."""
+    return totals.agg(
         F.sum("total_revenue").alias("total_revenue"),
         F.sum("flagged_revenue").alias("revenue_at_risk"),
         percent_at_risk().alias("pct_at_risk"),
@@ -109,7 +115,7 @@ def department_scorecard(warehouse: Warehouse) -> DataFrame:
         F.sum("item_profit").alias("profit"),
     )
     scores = (
-        lookup(baskets, grains.shipped_orders(warehouse), "order_id")
+        baskets.join(grains.shipped_orders(warehouse), "order_id")
         .groupBy("department_id")
         .agg(
             F.sum("line_count").alias("line_count"),

@@ -6,5 +6,5 @@ SELECT shipping_mode, order_region,
        count(*) FILTER (days_actual <= days_scheduled) / count(*) AS share_within_schedule,
        ceil(list_sort(list(days_actual))[(9 * count(*) + 9) // 10])::BIGINT AS days_to_promise
 FROM shipped_orders
-WHERE delay_days IS NOT NULL
+WHERE delay_days IS NOT NULL AND delivery_status NOT IN ('Called off', 'In transit')
 GROUP BY ALL

@@ -1,5 +1,7 @@
 """When deliveries run late: lead times, realistic schedules, seasons and busy months."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from shiplag.functions.numbers import ratio_of_sums, sum_if, weighted_mean
 from shiplag.operators.months import all_months
 from shiplag.operators.ranking import percentiles_from_counts
 from shiplag.reports import grains
+from shiplag.schema import UNDELIVERED_STATUSES
 from shiplag.sources.warehouse import Warehouse
 
 
@@ -41,14 +44,20 @@ def shipping_lead_time(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def realistic_schedules(warehouse: Warehouse, percent: int = 90) -> DataFrame:
+def realistic_schedules(
+    warehouse: Warehouse,
+    percent: int = 90,
+    undelivered_statuses: Sequence[str] = UNDELIVERED_STATUSES,
+) -> DataFrame:
     """Per mode and region, the share delivered within schedule and the days that ``percent`` meet.
 
-    ``days_to_promise`` is the fewest whole days that so many past shipments would have kept.
+    ``days_to_promise`` is the fewest whole days that so many past deliveries would have kept.
+    Shipments that were called off or are still under way do not count.
     """
     groups = ["shipping_mode", "order_region"]
     counts = (
         grains.shipped_orders(warehouse)
+        .where(~F.col("delivery_status").isin(list(undelivered_statuses)))
         .dropna(subset="delay_days")
         .groupBy(*groups, F.ceil("days_actual").alias("days"))
         .agg(

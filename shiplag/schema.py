@@ -17,8 +17,11 @@ INTEGER = LongType()
 REAL = DoubleType()
 TEXT = StringType()
 
-# The delivery status of a late shipment and the four main shipping modes, as exports spell them.
+# Delivery statuses and the four main shipping modes, as exports spell them.
 LATE_STATUS = "Late delivery"
+PUNCTUAL_STATUSES = ("Early delivery", "On time")
+CANCELLED_STATUSES = ("Called off",)
+UNDELIVERED_STATUSES = (*CANCELLED_STATUSES, "In transit")
 MAIN_MODES = ("First Class", "Same Day", "Second Class", "Standard Class")
 
 # The 53 fields of an exported order line, in file order.
