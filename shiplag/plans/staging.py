@@ -1,10 +1,12 @@
-"""The first step of every job that loads CSV exports."""
+"""Staging CSV exports, as the first step of a load or as a job of its own."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shiplag.load.rules import LOADED_COLUMNS
-from shiplag.sources.csv_export import ExportFormat, stage_export
-from shiplag.sources.storage import fingerprint
+from shiplag.sources import csv_export
+from shiplag.sources.csv_export import ExportFormat, Staging, stage_export
+from shiplag.sources.storage import fingerprint, releasing_intermediates
+from shiplag.sources.versions import draft_version
 
 
 def stage_for_load(
@@ -23,3 +25,25 @@ def stage_for_load(
     staging_dir = staging_dir or f"{warehouse_dir.rstrip('/')}-staging"
     staging = stage_export(spark, export_dir, staging_dir, export_format, LOADED_COLUMNS, run_id)
     return staging.records, run_id
+
+
+@releasing_intermediates()
+def recover_export(
+    spark: SparkSession, export_dir: str, encoding: str = "UTF-8", output_dir: str | None = None
+) -> DataFrame:
+    """Publish what can be read of a damaged export whose records may span lines, and return it.
+
+    The ``staging`` table has a row for every record, header, empty line and quarantined line, with
+    its file, first line and number of lines. ``unread_files`` lists the files that were skipped.
+
+    Raises:
+        UnaccountedLinesError: The rows do not cover the files' lines. Nothing is published.
+    """
+    export_format = ExportFormat(encoding, multi_line=True)
+    draft = draft_version(spark, output_dir)
+    rows = csv_export.read_export(spark, export_dir, export_format).rows
+    staged = draft.write("staging", rows, partition_by=["status"])
+    draft.write("unread_files", csv_export.unread_files(spark, export_dir))
+    csv_export.require_every_line(Staging(staged), export_dir, export_format)
+    draft.publish()
+    return staged

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shiplag.sources.storage import scratch_dir, table_path
 
 ARCHIVE_SCHEMA = "file_name string, line_no bigint, line_text string"
+BYTE_ORDER_MARK = "\ufeff"
 
 
 def read_archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,11 +17,20 @@ def read_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 def restore_exports(lines: DataFrame, export_dir: str | None = None) -> str:
     """Add archived lines to a folder, by default a scratch one, as CSV files; return the folder.
 
-    Each export becomes a folder ``file_name=NAME.parts`` to which every task writes its own part,
-    so there is no shuffle and a huge export does not pass through one task.
+    Any line may come to open a file, where a reader would drop a byte order mark from it. A line
+    that starts with one is therefore preceded by an empty line, which is no record.
     """
     export_dir = export_dir or scratch_dir(lines.sparkSession)
+    guard = F.when(F.col("line_text").startswith(BYTE_ORDER_MARK), "\n").otherwise("")
+    write_parts(lines.withColumn("line_text", F.concat(guard, "line_text")), export_dir)
+    return export_dir
+
+
+def write_parts(lines: DataFrame, export_dir: str) -> None:
+    """Add lines to a folder, each export as a folder ``file_name=NAME.parts``.
+
+    Every task writes its own part, so there is no shuffle and no task gets a huge export whole.
+    """
     named = lines.withColumn("file_name", F.concat("file_name", F.lit(".parts")))
     ordered = named.sortWithinPartitions("file_name", "line_no").select("file_name", "line_text")
     ordered.write.mode("append").partitionBy("file_name").text(export_dir)
-    return export_dir

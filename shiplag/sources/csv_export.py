@@ -1,12 +1,14 @@
 """Reading CSV exports of order lines by position into the 53 text columns.
 
-An export with one record per line is read as text and split here, because Spark's CSV reader
-repairs broken quoting silently and cannot tell an empty field from a missing one. Text files are
-splittable, so one huge export is still read by many tasks.
+Exports are read as text and split here, because Spark's CSV reader repairs broken quoting silently,
+cannot tell an empty field from a missing one, and needs one task per file once fields hold line
+breaks. Text files are splittable, so one huge export is read by many tasks.
 """
 
+import codecs
 import logging
 import posixpath
+import re
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -16,21 +18,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from shiplag.functions.dates import utc_clock_time
-from shiplag.schema import EXPORT_SCHEMA, FEED_COLUMNS, FEED_SCHEMA, TEXT
+from shiplag.operators.frames import literal_frame
+from shiplag.schema import FEED_COLUMNS, FEED_SCHEMA, INTEGER, TEXT
 from shiplag.sources import storage
-from shiplag.sources.feed import HEADER_TITLES, drop_header_rows
+from shiplag.sources.csv_records import FIELD, MORE_FIELDS, join_quoted_lines
+from shiplag.sources.feed import HEADER_TITLES
 
 logger = logging.getLogger(__name__)
 
 STAGED = "staged"
 QUARANTINED = "quarantined"
-
-# A field is quoted as a whole, with inner quotes doubled, or does not start with a quote.
-# The quantifiers are possessive, so matching takes linear time and no stack on very long fields.
-FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+)'
-MORE_FIELDS = rf"(?:,{FIELD})*+\z"
+HEADER = "header"
+EMPTY = "empty"
 
 PART_PATH = r"/file_name=([^/]*)\.parts/[^/]+\z"
+# The paths that Spark's readers pass over.
+HIDDEN_PATH = re.compile(r"(?:^|/)(?:_[^/=]*|\.[^/]*|[^/]*\._COPYING_)(?:/|$)")
+
+
+class UnaccountedLinesError(RuntimeError):
+    """What was staged of an export does not add up to the lines in its files."""
 
 
 @dataclass(frozen=True)
@@ -38,16 +45,21 @@ class ExportFormat:
     """How an export's files are written.
 
     Attributes:
-        encoding: UTF-8, or a single-byte encoding such as ISO-8859-1.
-        multi_line: Whether quoted fields can hold line breaks. Such files go through Spark's CSV
-            reader, one task per file; it quarantines nothing and reads missing fields as empty.
-        line_ending: What ends a record in such files. It is detected if not given.
+        encoding: UTF-8, or a single-byte encoding such as ISO-8859-1 or windows-1252.
+        multi_line: Whether quoted fields can hold line breaks.
+        line_ending: What ends a record in such files; by default a line feed, with or without a
+            carriage return before it.
     """
 
     encoding: str = "UTF-8"
     multi_line: bool = False
     line_ending: str | None = None
 
+    @property
+    def separator(self) -> str:
+        """The character at which a multi-line file is split into lines."""
+        return (self.line_ending or "\n")[-1]
+
 
 @dataclass(frozen=True)
 class Staging:
@@ -58,11 +70,11 @@ class Staging:
     @property
     def records(self) -> DataFrame:
         """The readable records as feed rows, each with its ``file_name``."""
-        return self.rows.where(F.col("status") == STAGED).drop("status", "line_text")
+        return self.rows.where(F.col("status") == STAGED).drop(*_outcome_schema().names)
 
     @property
     def quarantine(self) -> DataFrame:
-        """The lines with broken quoting, as ``file_name`` and ``line_text``."""
+        """The lines with broken quoting or invalid bytes, as ``file_name`` and ``line_text``."""
         return self.rows.where(F.col("status") == QUARANTINED).select("file_name", "line_text")
 
 
@@ -92,7 +104,7 @@ def is_header_line(line: Column) -> Column:
 
 
 def export_lines(files: DataFrame, encoding: str = "UTF-8") -> DataFrame:
-    """``file_name``, ``received_at`` and ``line_text`` from a batch or streaming text scan.
+    """The lines of a batch or streaming text scan, and whether they are valid in the encoding.
 
     A large export may come as parts in a folder ``file_name=NAME.parts``, and then goes by NAME.
     """
@@ -104,61 +116,85 @@ def export_lines(files: DataFrame, encoding: str = "UTF-8") -> DataFrame:
     # The path is escaped as a URI, and a folder's NAME once more as a partition value.
     folder_name = unescape(unescape(F.regexp_extract(path, PART_PATH, 1)))
     own_name = unescape(F.substring_index(path, "/", -1))
-    text = F.col("value")
-    if encoding.upper() != "UTF-8":
-        text = F.decode(text.cast("binary"), encoding)
+    text, is_valid = _decoded(F.col("value"), encoding)
     return files.select(
+        path.alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
         F.coalesce(F.when(path.rlike(PART_PATH), folder_name), own_name).alias("file_name"),
         _received_at(),
         text.alias("line_text"),
+        is_valid.alias("is_valid"),
     )
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Turn export lines into the rows of a staging table, leaving out empty and header lines.
+def parse_records(records: DataFrame) -> DataFrame:
+    """Turn the texts of records into the rows of a staging table, each with its ``status``.
 
-    An empty field is ``''``, fields missing from a short line are null and extra ones are dropped.
-    A broken line gets the status ``quarantined`` and keeps its text instead of fields.
+    An empty field is ``''``, fields missing from a short record are null and extra ones are dropped.
+    Only staged records have fields, and only quarantined ones keep their text.
     """
-    line = F.col("line_text")
-    is_broken = F.col("fields").isNull()
-    split = lines.where((line != "") & ~is_header_line(line)).withColumn(
-        "fields", split_fields(line)
+    line, status = F.col("line_text"), F.col("status")
+    unparsed = (
+        F.when(line == "", EMPTY)
+        .when(~F.col("is_valid"), QUARANTINED)
+        .when(is_header_line(line), HEADER)
     )
-    return split.select(
-        "file_name",
-        *(F.get("fields", position).alias(name) for position, name in enumerate(FEED_COLUMNS)),
-        "received_at",
-        F.when(is_broken, line).alias("line_text"),
-        F.when(is_broken, QUARANTINED).otherwise(STAGED).alias("status"),
+    parsed = F.when(F.col("fields").isNull(), QUARANTINED).otherwise(STAGED)
+    return (
+        records.withColumn("status", unparsed)
+        .withColumn("fields", F.when(status.isNull(), split_fields(line)))
+        .withColumn("status", F.coalesce(status, parsed))
+        .select(
+            "file_name",
+            *(F.get("fields", position).alias(name) for position, name in enumerate(FEED_COLUMNS)),
+            "received_at",
+            "first_line",
+            "line_count",
+            F.when(status == QUARANTINED, line).alias("line_text"),
+            status,
+        )
     )
 
 
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Parse every line as one record, leaving out empty and header lines and line numbers."""
+    line = F.col("line_text")
+    counts = {"first_line": F.lit(None).cast("bigint"), "line_count": F.lit(1).cast("bigint")}
+    return parse_records(lines.where((line != "") & ~is_header_line(line)).withColumns(counts))
+
+
 def read_export(
     spark: SparkSession, export_dir: str, export_format: ExportFormat = ExportFormat()
 ) -> Staging:
-    """Read all CSV files under a folder, without writing anything."""
-    reader = spark.read.option("recursiveFileLookup", True)
+    """Read all CSV files under a folder, with a warning for each that Spark passes over."""
+    for path, size in _skipped_files(spark, export_dir):
+        if size:
+            logger.warning("%s in %s was not read because of its name.", path, export_dir)
+    lines = _scan(spark, export_dir, export_format)
     if not export_format.multi_line:
-        return Staging(parse_lines(export_lines(reader.text(export_dir), export_format.encoding)))
-    records = reader.csv(
-        export_dir,
-        schema=EXPORT_SCHEMA,
-        encoding=export_format.encoding,
-        lineSep=export_format.line_ending,
-        multiLine=True,
-        escape='"',
-    )
-    rows = drop_header_rows(records).select(
-        "_metadata.file_name",
-        *FEED_COLUMNS,
-        _received_at(),
-        F.lit(None).cast("string").alias("line_text"),
-        F.lit(STAGED).alias("status"),
+        return Staging(parse_lines(lines))
+    optional_return = export_format.line_ending in (None, "\r\n")
+    return Staging(parse_records(join_quoted_lines(lines, export_format.separator, optional_return)))
+
+
+def unread_files(spark: SparkSession, export_dir: str) -> DataFrame:
+    """The ``path`` and ``bytes`` of the files that are not read, such as ``_b.csv``."""
+    schema = StructType().add("path", TEXT).add("bytes", INTEGER)
+    return literal_frame(spark, _skipped_files(spark, export_dir), schema)
+
+
+def require_every_line(staging: Staging, export_dir: str, export_format: ExportFormat) -> None:
+    """Count a multi-line export's lines again, and raise unless its staged rows cover them all."""
+    lines = _scan(staging.rows.sparkSession, export_dir, export_format)
+    balance = staging.rows.select("file_name", "line_count").union(
+        lines.select("file_name", F.lit(-1))
     )
-    return Staging(rows.fillna("", subset=list(FEED_COLUMNS)))
+    surplus = balance.groupBy("file_name").agg(F.sum("line_count").alias("lines"))
+    if wrong := surplus.where(F.col("lines") != 0).first():
+        raise UnaccountedLinesError(f"{wrong.file_name} is off by {wrong.lines} lines.")
 
 
+@storage.releasing_intermediates()
 def stage_export(
     spark: SparkSession,
     export_dir: str,
@@ -175,10 +211,13 @@ def stage_export(
     if not storage.exists(spark, posixpath.join(path, "_SUCCESS")):
         rows = read_export(spark, export_dir, export_format).rows
         storage.write_table(rows.select(*_staging_schema(columns).names), path, ["status"])
+    staging = open_staging(spark, path, columns)
+    if export_format.multi_line:
+        require_every_line(staging, export_dir, export_format)
     quarantine = posixpath.join(path, f"status={QUARANTINED}")
     if storage.exists(spark, quarantine):
-        logger.warning("Lines with broken quoting were left out. They are in %s.", quarantine)
-    return open_staging(spark, path, columns)
+        logger.warning("Unreadable lines were left out. They are in %s.", quarantine)
+    return staging
 
 
 def open_staging(spark: SparkSession, path: str, columns: Sequence[str] = FEED_COLUMNS) -> Staging:
@@ -188,8 +227,38 @@ def open_staging(spark: SparkSession, path: str, columns: Sequence[str] = FEED_C
 
 def _staging_schema(columns: Sequence[str]) -> StructType:
     records = [FEED_SCHEMA[name] for name in (*columns, "received_at")]
-    schema = StructType([StructField("file_name", TEXT), *records])
-    return schema.add("line_text", TEXT).add("status", TEXT)
+    return StructType([StructField("file_name", TEXT), *records, *_outcome_schema()])
+
+
+def _outcome_schema() -> StructType:
+    place = StructType().add("first_line", INTEGER).add("line_count", INTEGER)
+    return place.add("line_text", TEXT).add("status", TEXT)
+
+
+def _scan(spark: SparkSession, export_dir: str, export_format: ExportFormat) -> DataFrame:
+    separator = export_format.separator if export_format.multi_line else None
+    files = spark.read.text(export_dir, lineSep=separator, recursiveFileLookup=True)
+    return export_lines(files, export_format.encoding)
+
+
+def _skipped_files(spark: SparkSession, export_dir: str) -> list[tuple[str, int]]:
+    return [file for file in storage.list_files(spark, export_dir) if HIDDEN_PATH.search(file[0])]
+
+
+def _decoded(raw: Column, encoding: str) -> tuple[Column, Column]:
+    """A line's text, with U+FFFD for invalid bytes, and whether it has none of those."""
+    if codecs.lookup(encoding).name == "utf-8":
+        return F.make_valid_utf8(raw), F.is_valid_utf8(raw)
+    decoder = codecs.getincrementaldecoder(encoding)
+    characters = "".join(decoder("replace").decode(bytes([byte])) for byte in range(256))
+    latin = bytes(range(256)).decode("latin-1")
+    if len(characters) != len(latin) or characters[:128] != latin[:128]:
+        raise ValueError(f"{encoding} is neither UTF-8 nor a single-byte extension of ASCII.")
+    text = F.decode(raw.cast("binary"), "ISO-8859-1")
+    if characters == latin:
+        return text, F.lit(True)
+    text = F.translate(text, latin[128:], characters[128:])
+    return text, ~text.contains("\ufffd")
 
 
 def _received_at() -> Column:

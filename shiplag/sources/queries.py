@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shiplag.sources.archive import read_archive, restore_exports
 from shiplag.sources.csv_export import stage_export
+from shiplag.sources.scripts import run_query, run_script
 from shiplag.sources.storage import scratch_dir
 from shiplag.sources.warehouse import (
     describe_warehouse,
     open_warehouse,
     publish_warehouse,
     reset_warehouse,
-    run_query,
 )
 
 ASSORTMENT_BY_SEGMENT = """
@@ -37,6 +37,29 @@ FROM baskets JOIN deliveries USING (order_id)
 GROUP BY ALL
 """
 
+WORST_RATIO_BY_MODE = """
+-- Same Day has 0 scheduled days; its orders get no ratio.
+CREATE TEMP TABLE ratios AS
+SELECT shipping_mode, days_actual / days_scheduled AS ratio
+FROM orders
+JOIN shipping ON shipping.order_id = orders.id
+JOIN customers ON customers.id = orders.customer_id;
+
+CREATE TEMP TABLE peaks AS
+SELECT shipping_mode, max(ratio) AS max_ratio FROM ratios GROUP BY shipping_mode;
+
+SELECT shipping_mode,
+       count(*) AS order_count,
+       count_if(ratio IS NULL) AS unrated_orders,
+       max(max_ratio) AS max_ratio,
+       count_if(ratio = max_ratio) AS orders_at_max
+FROM ratios JOIN peaks USING (shipping_mode)
+GROUP BY shipping_mode;
+
+DROP TABLE peaks;
+DROP TABLE ratios;
+"""
+
 
 def csv_stage_records(
     spark: SparkSession, data_dir: str, staging_dir: str | None = None
@@ -60,3 +83,10 @@ def warehouse_sql_query(
 ) -> DataFrame:
     """Answer a SQL text; by default orders and revenue per department, category and segment."""
     return run_query(spark, open_warehouse(spark, data_dir), sql)
+
+
+def warehouse_sql_script(
+    spark: SparkSession, data_dir: str, script: str = WORST_RATIO_BY_MODE
+) -> DataFrame:
+    """Run a SQL script; by default each mode's worst ratio of days taken to days scheduled."""
+    return run_script(spark, open_warehouse(spark, data_dir), script)

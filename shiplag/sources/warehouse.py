@@ -1,7 +1,6 @@
-"""The seven warehouse tables: opening, publishing, resetting and querying them."""
+"""The seven warehouse tables: opening, publishing, resetting and naming them."""
 
-import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,10 +8,10 @@ from pyspark.sql import functions as F
 
 from shiplag.operators.frames import literal_frame, stack
 from shiplag.schema import TABLES
-from shiplag.sources.storage import table_path
-from shiplag.sources.versions import publish_tables, published_version
+from shiplag.sources.versions import current_tables, publish_tables
 
-FINAL_SEMICOLON = re.compile(r";(?:\s|--[^\n'\"]*+)*+\Z")
+# The names under which SQL finds the tables.
+VIEW_NAMES = {name: name for name in TABLES} | {"orders": "order_headers"}
 
 
 class Warehouse:
@@ -50,15 +49,18 @@ class Warehouse:
         return self[name]
 
 
+# Frames by table name, for steps that need only some of the tables or columns.
+Tables = Warehouse | Mapping[str, DataFrame]
+
+
 def open_warehouse(spark: SparkSession, warehouse_dir: str) -> Warehouse:
     """Open the published version of a warehouse, or a plain folder of ``<table>.parquet``.
 
     The version is chosen now, so all tables stay consistent even if a refresh publishes later.
     """
-    version = published_version(spark, warehouse_dir)
-    folder = version.path if version else warehouse_dir
+    folder = current_tables(spark, warehouse_dir)
     return Warehouse(
-        lambda name: spark.read.schema(TABLES[name].schema).parquet(table_path(folder, name))
+        lambda name: spark.read.schema(TABLES[name].schema).parquet(*folder.paths(name))
     )
 
 
@@ -88,11 +90,10 @@ def reset_warehouse(spark: SparkSession, warehouse_dir: str) -> Warehouse:
 
 def describe_warehouse(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """One row per column of the published tables, as their files declare it, with the row count."""
-    version = published_version(spark, warehouse_dir)
-    folder = version.path if version else warehouse_dir
+    folder = current_tables(spark, warehouse_dir)
 
     def describe(name: str) -> DataFrame:
-        rows = spark.read.parquet(table_path(folder, name))
+        rows = folder.read(name)
         columns = F.posexplode(F.lit([list(column) for column in rows.dtypes]))
         return rows.agg(F.count("*").alias("row_count")).select("row_count", columns)
 
@@ -106,18 +107,6 @@ def describe_warehouse(spark: SparkSession, warehouse_dir: str) -> DataFrame:
 
 
 def register_views(warehouse: Warehouse) -> None:
-    """Make the seven tables reachable by name in the session's SQL."""
-    for name in TABLES:
-        warehouse[name].createOrReplaceTempView(name)
-
-
-def run_query(spark: SparkSession, warehouse: Warehouse, sql: str) -> DataFrame:
-    """Answer a Spark SQL query over the seven tables; ``orders`` also names ``order_headers``.
-
-    The text runs as a subquery, where Spark's parser refuses every statement that writes. The
-    names hold for this query alone, so one session can query several warehouses at once.
-    """
-    tables = {name: warehouse[name] for name in TABLES} | {"orders": warehouse.order_headers}
-    names = ", ".join(f"{name} AS (TABLE {{{name}}})" for name in tables)
-    query = FINAL_SEMICOLON.sub("", sql).replace("{", "{{").replace("}", "}}")
-    return spark.sql(f"WITH {names} SELECT * FROM (\n{query}\n)", **tables)
+    """Make the seven tables reachable under their ``VIEW_NAMES`` in the session's SQL."""
+    for view, name in VIEW_NAMES.items():
+        warehouse[name].createOrReplaceTempView(view)

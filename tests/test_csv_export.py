@@ -2,6 +2,7 @@ import csv
 import gzip
 import itertools
 import os
+import random
 from datetime import UTC, datetime
 
 import pyarrow as pa
@@ -10,10 +11,17 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from shiplag import open_warehouse
+from shiplag.plans.refresh import refresh_from_csv
+from shiplag.plans.staging import recover_export
 from shiplag.schema import FEED_COLUMNS
+from shiplag.sources import csv_export
+from shiplag.sources.archive import restore_exports
 from shiplag.sources.csv_export import ExportFormat, read_export, split_fields, stage_export
+from shiplag.sources.versions import published_version, read_published
 from tests.builders import csv_line, header_row, line
 from tests.compare import rows_of
+from tests.plain_csv import read_in_order
 
 
 def split(spark, lines):
@@ -124,3 +132,87 @@ def test_one_large_export_is_read_by_many_tasks(spark, tmp_path, configure):
     items, readers = tasks.agg(F.count_distinct("item_id"), F.count_distinct("task")).first()
     assert items == 500
     assert readers > 4
+
+
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_an_unclosed_quote_costs_only_its_own_line(spark, tmp_path, multi_line):
+    lines = [csv_line(line(item_id=number)) for number in range(1000)]
+    # This line is corrupted on purpose.
+    lines.insert(10, 'CARD,"never closed')
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "orders.csv").write_text("\n".join(lines))
+    folder = str(tmp_path / "warehouse")
+    refresh_from_csv(spark, str(tmp_path / "in"), folder, ExportFormat(multi_line=multi_line))
+    assert open_warehouse(spark, folder).order_items.count() == 1000
+    (staged,) = (tmp_path / "warehouse-staging").iterdir()
+    quarantine = csv_export.open_staging(spark, str(staged)).quarantine
+    assert rows_of(quarantine) == [("orders.csv", lines[10])]
+
+
+@pytest.mark.parametrize("split_bytes", ["97", "128m"])
+def test_records_across_splits_are_those_of_reading_in_order(spark, tmp_path, configure, split_bytes):
+    configure({"spark.sql.files.maxPartitionBytes": split_bytes})
+    draw = random.Random(5)
+    # Made-up lines that open, continue, close and break quoted fields in every order.
+    kinds = ["a", "a", "", '"', '"a', 'a"', '",a', '","', 'a,"', '""', '"a"b', '"a",b']
+    texts = {
+        "mixed.csv": "\n".join(draw.choices(kinds, k=700)) + "\n",
+        "flips.csv": '"\n' * 201,
+        "long.csv": 'a,"' + "text\n" * 100 + '"\n"never closed\n' + "text\n" * 100,
+    }
+    for name, text in texts.items():
+        (tmp_path / name).write_text(text)
+    scan = spark.read.text(str(tmp_path), lineSep="\n")
+    lines = csv_export.export_lines(scan).checkpoint()
+    assert lines.select("file", "split").distinct().count() >= (30 if split_bytes == "97" else 3)
+    configure({"spark.sql.files.maxPartitionBytes": "128m"})
+
+    rows = csv_export.parse_records(csv_export.join_quoted_lines(lines, "\n", optional_return=True))
+    expected = [
+        (name, first, count, status, *(fields + [None] * 2)[:2])
+        for name, text in texts.items()
+        for first, count, status, fields in read_in_order(text)
+    ]
+    columns = ("file_name", "first_line", "line_count", "status", *FEED_COLUMNS[:2])
+    assert rows_of(rows, *columns) == sorted(expected)
+
+
+@pytest.mark.parametrize("multi_line", [False, True])
+@pytest.mark.parametrize("encoding, invalid", [("UTF-8", b"M\xe9xico"), ("windows-1252", b"\x81")])
+def test_invalid_bytes_are_quarantined(spark, tmp_path, multi_line, encoding, invalid):
+    (tmp_path / "a.csv").write_bytes("5 €\n".encode(encoding) + invalid)
+    staging = read_export(spark, str(tmp_path), ExportFormat(encoding, multi_line))
+    assert rows_of(staging.records, "payment_type", "days_actual") == [("5 €", None)]
+    assert rows_of(staging.quarantine) == [("a.csv", invalid.decode(encoding, "replace"))]
+
+
+def test_a_recovery_reports_the_files_that_it_could_not_read(spark, tmp_path, caplog, new_scratch):
+    exports, output = tmp_path / "in", str(tmp_path / "out")
+    (exports / ".old").mkdir(parents=True)
+    for name in ("a.csv", "_b.csv", ".old/c.csv"):
+        (exports / name).write_text("CARD")
+    staged = recover_export(spark, str(exports), output_dir=output)
+    assert rows_of(staged, "file_name", "first_line", "status") == [("a.csv", 1, "staged")]
+    unread = read_published(spark, output, "unread_files")
+    assert rows_of(unread) == [(".old/c.csv", 4), ("_b.csv", 4)]
+    assert "_b.csv" in caplog.text and new_scratch() == []
+
+
+def test_a_file_that_grows_while_it_is_staged_is_not_published(spark, tmp_path, monkeypatch):
+    def read_then_grow(*arguments):
+        staging = read_export(*arguments)
+        export.write_text("CARD\nCASH")
+        return staging
+
+    export, output = tmp_path / "a.csv", str(tmp_path / "out")
+    export.write_text("CARD")
+    monkeypatch.setattr(csv_export, "read_export", read_then_grow)
+    with pytest.raises(csv_export.UnaccountedLinesError, match="a.csv"):
+        recover_export(spark, str(export), output_dir=output)
+    assert published_version(spark, output) is None
+
+
+def test_an_archived_line_keeps_its_byte_order_mark(spark):
+    archive = pa.table({"file_name": ["a.csv"], "line_no": [1], "line_text": ["\ufeffCARD"]})
+    records = read_export(spark, restore_exports(spark.createDataFrame(archive))).records
+    assert rows_of(records, "payment_type") == [("\ufeffCARD",)]

@@ -2,13 +2,13 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.errors import ParseException
 
 from shiplag import open_warehouse
 from shiplag.schema import TABLES
+from shiplag.session import run_together
 from shiplag.sources import storage, versions
 from shiplag.sources.feed import require_feed_columns
-from shiplag.sources.warehouse import publish_warehouse, reset_warehouse, run_query
+from shiplag.sources.warehouse import publish_warehouse, reset_warehouse
 from tests.builders import line, make_feed, make_warehouse
 
 
@@ -76,13 +76,20 @@ def test_only_folders_of_this_run_are_discarded(spark, tmp_path):
 
 
 def test_scratch_lies_in_the_sessions_checkpoint_folder(spark):
-    scratch = storage.scratch_dir(spark)
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    assert Path(scratch).parent == Path(root)
+    assert Path(storage.scratch_dir(spark)).parent == Path(spark.conf.get("spark.checkpoint.dir"))
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_a_block_releases_its_own_intermediates_even_after_a_failure(spark, new_scratch):
+    outside = storage.materialize(spark.range(1), "outside")
+    with pytest.raises(ZeroDivisionError), storage.releasing_intermediates():
+        run_together(spark, lambda: storage.materialize(outside, "inside"), lambda: 1 / 0)
+    assert new_scratch() == ["outside.parquet"]
+    assert outside.count() == 1
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_folder_is_refused(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         storage.scratch_dir(SimpleNamespace(conf={}, sparkContext=context))
 
@@ -112,30 +119,4 @@ def test_a_reset_creates_typed_tables_where_there_were_none(spark, tmp_path):
     for name, table in TABLES.items():
         assert spark.table(name).schema == table.schema.toNullable()
         assert spark.table(name).isEmpty()
-
-
-@pytest.mark.parametrize(
-    "sql, columns, rows",
-    [
-        ("SELECT id AS `my id` FROM orders ORDER BY id DESC; -- newest", ["my id"], [(2,), (1,)]),
-        ("WITH t AS (SELECT '{;}' AS x) SELECT x, x FROM t", ["x"] * 2, [("{;}",) * 2]),
-    ],
-)
-def test_sql_is_answered_under_its_own_names_and_order(spark, sql, columns, rows):
-    result = run_query(spark, make_warehouse(spark, order_headers=[{}, {}]), sql)
-    assert result.columns == columns
-    assert list(map(tuple, result.collect())) == rows
-
-
-@pytest.mark.parametrize(
-    "sql",
-    [
-        "DROP VIEW products",
-        "SET spark.sql.ansi.enabled = false",
-        "WITH t AS (TABLE products) INSERT INTO products TABLE t",
-        "SELECT 1); DROP VIEW products; SELECT (1",
-    ],
-)
-def test_sql_that_writes_is_refused(spark, sql):
-    with pytest.raises(ParseException):
-        run_query(spark, make_warehouse(spark), sql)
+    assert spark.table("orders").columns == spark.table("order_headers").columns
