@@ -14,8 +14,9 @@ from shiplag.classifier.lines import (
     with_split,
 )
 from shiplag.classifier.metrics import share_correct
-from shiplag.classifier.model import LateRiskModel, fit_model, with_prediction
+from shiplag.classifier.model import LateRiskModel, fit_model
 from shiplag.functions.numbers import sum_if, weighted_mean
+from shiplag.operators.frames import union_all
 from shiplag.operators.months import all_months, with_month_index
 from shiplag.session import run_for_each
 from shiplag.sources.storage import materialize
@@ -37,7 +38,8 @@ def predict_holdout(
 
 def cross_validate(warehouse: Warehouse, folds: int = 5, seed: int = SEED) -> DataFrame:
     """Predict every line with a model that never saw its order. The fits run side by side."""
-    lines = materialize(with_fold(labelled_lines(warehouse, "order_id"), folds, seed), "lines")
+    lines = with_fold(labelled_lines(warehouse, "order_id"), folds, seed)
+    lines = materialize(lines, "lines", partition_by=["fold"])
     patterns = count_patterns(lines, "fold")
     encoding = learn_encoding(patterns)
     fold = F.col("fold")
@@ -46,12 +48,8 @@ def cross_validate(warehouse: Warehouse, folds: int = 5, seed: int = SEED) -> Da
         lambda left_out: fit_model(patterns.where(fold != left_out), encoding),
         range(folds),
     )
-    probability = F.coalesce(
-        *(F.when(fold == left_out, model.probability()) for left_out, model in models.items())
-    )
-    return with_prediction(lines, probability).select(
-        "item_id", "order_id", "actual", "fold", "probability", "predicted"
-    )
+    scored = union_all(model.predict(lines.where(fold == own)) for own, model in models.items())
+    return scored.select("item_id", "order_id", "actual", "fold", "probability", "predicted")
 
 
 def fold_accuracy(predictions: DataFrame) -> DataFrame:

@@ -3,28 +3,26 @@
 The inputs take few values, so billions of lines fall into comparatively few *patterns*. Levels,
 scaling and the model itself are learned from the patterns weighted by their line counts, which
 gives the same numbers as learning from the lines and reads those only once.
+
+Levels and scales stay tables that are joined to the rows, however many levels there are.
 """
 
-from collections.abc import Mapping
 from dataclasses import dataclass
 
-import numpy as np
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shiplag.functions.constants import constant
+from shiplag.functions.numbers import or_zero, weighted_mean
 from shiplag.operators.frames import literal_frame
+from shiplag.operators.joins import lookup
+from shiplag.operators.numbering import number_rows
 from shiplag.schema import INTEGER, REAL, TEXT
 from shiplag.sources.storage import materialize
 
+DAYS = "days_scheduled"
 TEXT_INPUTS = ("shipping_mode", "region", "category_name")
-INPUTS = ("days_scheduled", *TEXT_INPUTS)
-
-# Every level is a coefficient that all tasks hold. More than this means a misread column.
-MAX_LEVELS = 100_000
+INPUTS = (DAYS, *TEXT_INPUTS)
 
 NAMES_SCHEMA = StructType().add("position", INTEGER).add("feature", TEXT)
 SCALING_SCHEMA = StructType([*NAMES_SCHEMA]).add("mean", REAL).add("scale", REAL)
@@ -32,45 +30,66 @@ SCALING_SCHEMA = StructType([*NAMES_SCHEMA]).add("mean", REAL).add("scale", REAL
 
 @dataclass(frozen=True)
 class Encoding:
-    """One-hot encoding. Each text input's first level is the baseline and has no indicator."""
+    """One-hot encoding into ``width`` features, the first of which is the scheduled days.
 
-    levels: Mapping[str, tuple[str, ...]]
+    ``levels`` holds every ``input`` and ``level`` with its indicator's ``position`` and ``feature``
+    name. Each input's first level is the baseline, for which both are null.
+    """
 
-    @property
-    def indicators(self) -> list[tuple[str, str]]:
-        """The input and level behind each feature after ``days_scheduled``."""
-        return [(name, level) for name in TEXT_INPUTS for level in self.levels[name][1:]]
+    levels: DataFrame
+    width: int
 
-    @property
-    def feature_names(self) -> list[str]:
-        return ["days_scheduled", *(f"{name}_{level}" for name, level in self.indicators)]
+    def describe(self) -> DataFrame:
+        """The name of the feature at each position."""
+        days = literal_frame(self.levels.sparkSession, [(0, DAYS)], NAMES_SCHEMA)
+        return days.union(self.levels.select(*NAMES_SCHEMA.names).dropna())
+
+    def with_features(self, lines: DataFrame) -> DataFrame:
+        """Add all ``features`` as an array. A level that was never seen sets no indicator."""
+        positions = F.col("levels.position")
+        features = F.transform(
+            F.array_repeat(DAYS, self.width),
+            lambda days, at: F.when(at == 0, days).otherwise(
+                or_zero(F.array_contains(positions, at).cast("double"))
+            ),
+        )
+        located = with_levels(lines, self.levels, "position")
+        return located.withColumn("features", features).drop("levels")
 
-    def features(self) -> Column:
-        """A line's features as an array. A level that was never seen sets no indicator."""
 
-        def block(name: str) -> Column:
-            levels = constant(self.levels[name][1:], "array<string>")
-            return F.transform(levels, lambda level: (F.col(name) == level).cast("double"))
+@dataclass(frozen=True)
+class Scaling:
+    """Each feature's mean, and its population standard deviation or 1 if it is constant.
 
-        return F.concat(F.array("days_scheduled"), *map(block, TEXT_INPUTS))
+    ``levels`` is the encoding's table with each indicator's ``mean`` and ``scale``.
+    """
 
-    def describe(self, spark: SparkSession) -> DataFrame:
-        """The name of the feature at each position."""
-        return literal_frame(spark, enumerate(self.feature_names), NAMES_SCHEMA)
+    days_mean: float
+    days_scale: float
+    levels: DataFrame
 
+    def describe(self) -> DataFrame:
+        """Each feature's position, name, mean and scale."""
+        days = [(0, DAYS, self.days_mean, self.days_scale)]
+        indicators = self.levels.select(*SCALING_SCHEMA.names).dropna()
+        return literal_frame(self.levels.sparkSession, days, SCALING_SCHEMA).union(indicators)
 
-@dataclass(frozen=True)
-class Scaling:
-    """Each feature's mean, and its population standard deviation or 1 if it is constant."""
+    def apply(self, lines: DataFrame) -> DataFrame:
+        """Standardise the array ``features``. Tasks share statistics the size of one such array."""
+        statistics = F.sort_array(F.collect_list(F.struct("position", "mean", "scale")))
+        scaled = F.zip_with("features", "_by", lambda value, by: (value - by.mean) / by.scale)
+        lines = lines.withColumn("_by", self.describe().agg(statistics).scalar())
+        return lines.withColumn("features", scaled).drop("_by")
 
-    means: tuple[float, ...]
-    scales: tuple[float, ...]
 
-    def apply(self, features: Column) -> Column:
-        """The features minus their means, divided by their scales."""
-        means = constant(self.means, "array<double>")
-        scales = constant(self.scales, "array<double>")
-        return F.transform(features, lambda value, at: (value - means[at]) / scales[at])
+def with_levels(lines: DataFrame, levels: DataFrame, *columns: str) -> DataFrame:
+    """Add ``levels``: for each text input the ``columns`` of its level, or null for a new one."""
+    found = [f"_{name}" for name in TEXT_INPUTS]
+    for name, alias in zip(TEXT_INPUTS, found):
+        own = levels.where(F.col("input") == name)
+        own = own.select(F.col("level").alias(name), F.struct(*columns).alias(alias))
+        lines = lookup(lines, own, name, "left")
+    return lines.withColumn("levels", F.array(*found)).drop(*found)
 
 
 def line_count(rows: DataFrame) -> Column:
@@ -88,39 +107,39 @@ def count_patterns(lines: DataFrame, *groups: str, totals: tuple[Column, ...] =
 
 
 def learn_encoding(rows: DataFrame) -> Encoding:
-    """The encoding for the levels that occur in lines or patterns."""
-    return encoding_of(rows.unpivot([], list(TEXT_INPUTS), "input", "level").distinct())
-
-
-def encoding_of(levels: DataFrame) -> Encoding:
-    """The encoding for a table of distinct ``input`` and ``level``, ordered by code point."""
-    found = levels.limit(MAX_LEVELS + 1).collect()
-    if len(found) > MAX_LEVELS:
-        raise ValueError(f"{', '.join(TEXT_INPUTS)} have more than {MAX_LEVELS} levels together.")
-    ordered = sorted((row.level, row.input) for row in found)
-    return Encoding(
-        {name: tuple(level for level, source in ordered if source == name) for name in TEXT_INPUTS}
+    """The encoding for the levels that occur in lines or patterns, ordered by code point."""
+    block = F.array_position(F.lit(list(TEXT_INPUTS)), F.col("input"))
+    found = rows.unpivot([], list(TEXT_INPUTS), "input", "level").distinct()
+    numbered = number_rows(found, [block, "level"], "number")
+    blocks = numbered.groupBy("input").agg(F.min("number"), F.count("*")).collect()
+    is_indicator = ~F.col("number").isin([first for _, first, _ in blocks])
+    levels = numbered.select(
+        "input",
+        "level",
+        F.when(is_indicator, F.col("number") - block).alias("position"),
+        F.when(is_indicator, F.concat_ws("_", "input", "level")).alias("feature"),
     )
+    return Encoding(levels, 1 + sum(count - 1 for _, _, count in blocks))
 
 
 def learn_scaling(patterns: DataFrame, encoding: Encoding) -> Scaling | None:
     """The scaling of the lines behind the patterns, or ``None`` if there are none."""
-    count = F.col("line_count").cast("double")
-    total, squares = patterns.agg(F.sum(count), F.sum(count * count)).first()
+    days, count = F.col(DAYS), F.col("line_count")
+    total, mean, low, high = patterns.agg(
+        F.sum(count), weighted_mean(days, count), F.min(days), F.max(days)
+    ).first()
     if total is None:
         return None
-    metrics = Summarizer.metrics("mean", "variance", "min", "max")
-    found = patterns.select(metrics.summary(array_to_vector(encoding.features()), count)).first()[0]
-    # The summarizer's variance is corrected for sample size. This factor takes that back.
-    to_population = 1 - squares / total**2
-    mean, variance, low, high = (vector.toArray() for vector in found)
-    means = np.where(low < high, mean, low)
-    scales = np.where(low < high, np.sqrt(variance * to_population), 1.0)
-    return Scaling(tuple(means.tolist()), tuple(scales.tolist()))
-
-
-def describe_scaling(spark: SparkSession, encoding: Encoding, scaling: Scaling | None) -> DataFrame:
-    """Each feature's position, name, mean and scale; no rows without a scaling."""
-    features = zip(encoding.feature_names, scaling.means, scaling.scales) if scaling else []
-    rows = [(position, *feature) for position, feature in enumerate(features)]
-    return literal_frame(spark, rows, SCALING_SCHEMA)
+    spread = patterns.agg(F.sqrt(weighted_mean((days - mean) ** 2, count)))
+    mean, scale = (mean, spread.first()[0]) if low < high else (low, 1.0)
+
+    shares = (
+        patterns.unpivot("line_count", list(TEXT_INPUTS), "input", "level")
+        .groupBy("input", "level")
+        .agg((F.sum(count) / total).alias("mean"))
+    )
+    share = or_zero("mean")
+    deviation = F.when((share > 0) & (share < 1), F.sqrt(share * (1 - share))).otherwise(1.0)
+    levels = encoding.levels.join(shares, ["input", "level"], "left")
+    levels = levels.withColumns({"mean": share, "scale": deviation})
+    return Scaling(mean, scale, materialize(levels, "scaled_levels"))

@@ -6,93 +6,64 @@ both classes count equally, plus half the sum of the squared coefficients.
 
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shiplag.classifier import features
-from shiplag.classifier.features import TEXT_INPUTS, Encoding, Scaling
-from shiplag.functions.conditions import all_of
-from shiplag.functions.constants import constant
+from shiplag.classifier.features import DAYS, Encoding, Scaling, with_levels
 from shiplag.functions.numbers import or_zero, sum_if
 from shiplag.operators.frames import literal_frame
-from shiplag.schema import REAL, TEXT
+from shiplag.schema import REAL
+from shiplag.sources.storage import materialize
 from shiplag.sources.versions import publish_tables, require_published
 
 MAX_ITERATIONS = 1000
 TOLERANCE = 1e-8
 THRESHOLD = 0.5
 
-LEVELS_SCHEMA = StructType().add("input", TEXT).add("level", TEXT)
+INTERCEPT = "intercept"
 COEFFICIENTS_SCHEMA = StructType([*features.SCALING_SCHEMA]).add("coefficient", REAL)
 
 
 @dataclass(frozen=True)
 class LateRiskModel:
-    """The levels, scaling and coefficients needed to score a line.
+    """A line's log odds are ``base``, plus ``per_day`` for each day, plus its levels' effects.
 
     Training lines that lack a class give a model without coefficients, which predicts null.
+
+    Attributes:
+        levels: Every ``input`` and ``level`` with its ``effect``, into which scaling is folded.
+        coefficients: Each feature's position, name, scaling and coefficient, the intercept last.
     """
 
-    encoding: Encoding
-    scaling: Scaling | None = None
-    coefficients: tuple[float, ...] = ()
-    intercept: float = 0.0
+    levels: DataFrame
+    coefficients: DataFrame
+    base: float | None = None
+    per_day: float | None = None
+
+    @property
+    def tables(self) -> dict[str, DataFrame]:
+        """The model as the two tables that ``load_model`` reads."""
+        return {"model_levels": self.levels, "model_coefficients": self.coefficients}
 
-    def probability(self) -> Column:
-        """The chance that a line is flagged as late.
+    def predict(self, lines: DataFrame) -> DataFrame:
+        """Add ``has_new_level``, the ``probability`` of the flag, and ``predicted``: 1 above 0.5.
 
-        The scaling is folded into the coefficients, so a line costs three map lookups instead of
-        a feature vector, and the expression works in streams as well.
+        A mode, region or category that no training line had counts as the baseline.
         """
-        if not self.coefficients:
-            return F.lit(None).cast("double")
-        weights = [value / scale for value, scale in zip(self.coefficients, self.scaling.scales)]
-        offset = sum(weight * mean for weight, mean in zip(weights, self.scaling.means))
-        effects: dict[str, dict[str, float]] = {name: {} for name in TEXT_INPUTS}
-        for (name, level), weight in zip(self.encoding.indicators, weights[1:]):
-            effects[name][level] = weight
-
-        log_odds = F.col("days_scheduled") * weights[0] + (self.intercept - offset)
-        for name, by_level in effects.items():
-            effect = F.try_element_at(constant(by_level, "map<string, double>"), name)
-            log_odds += or_zero(effect)
-        return 1 / (1 + F.exp(-log_odds))
-
-    def has_new_level(self) -> Column:
-        """True for a line with a mode, region or category that no training line had."""
-        return ~all_of(
-            F.array_contains(constant(levels, "array<string>"), F.col(name))
-            for name, levels in self.encoding.levels.items()
+        start = F.col(DAYS) * self.per_day + self.base
+        log_odds = F.aggregate("levels", start, lambda total, level: total + or_zero(level.effect))
+        scored = with_levels(lines, self.levels, "effect").select(
+            *lines.columns,
+            F.exists("levels", F.isnull).alias("has_new_level"),
+            (1 / (1 + F.exp(-log_odds))).alias("probability"),
         )
-
-    def predict(self, lines: DataFrame) -> DataFrame:
-        """Add ``probability`` and ``predicted`` to lines or patterns."""
-        return with_prediction(lines, self.probability())
-
-    def tables(self, spark: SparkSession) -> dict[str, DataFrame]:
-        """The model as the two tables that ``load_model`` reads. The intercept comes last."""
-        terms = []
-        if self.coefficients:
-            means, scales = self.scaling.means, self.scaling.scales
-            terms = list(zip(self.encoding.feature_names, means, scales, self.coefficients))
-            terms.append(("intercept", 0.0, 1.0, self.intercept))
-        numbered = [(position, *term) for position, term in enumerate(terms)]
-        levels = [(name, level) for name in TEXT_INPUTS for level in self.encoding.levels[name]]
-        return {
-            "model_levels": literal_frame(spark, levels, LEVELS_SCHEMA),
-            "model_coefficients": literal_frame(spark, numbered, COEFFICIENTS_SCHEMA),
-        }
-
-
-def with_prediction(lines: DataFrame, probability: Column) -> DataFrame:
-    """Add the ``probability``, and ``predicted``: 1 above one half, else 0."""
-    is_late = F.col("probability") > THRESHOLD
-    return lines.withColumn("probability", probability).withColumn(
-        "predicted", is_late.cast("bigint")
-    )
+        return scored.withColumn("predicted", (F.col("probability") > THRESHOLD).cast("bigint"))
 
 
 def fit_model(patterns: DataFrame, encoding: Encoding) -> LateRiskModel:
@@ -100,15 +71,16 @@ def fit_model(patterns: DataFrame, encoding: Encoding) -> LateRiskModel:
     count, is_late = F.col("line_count"), F.col("actual") == 1
     late, on_time = patterns.agg(sum_if(is_late, count), sum_if(~is_late, count)).first()
     if not late or not on_time:
-        return LateRiskModel(encoding)
+        levels = encoding.levels.select("input", "level", F.lit(0.0).alias("effect"))
+        return LateRiskModel(levels, literal_frame(patterns.sparkSession, [], COEFFICIENTS_SCHEMA))
 
     lines = late + on_time
     scaling = features.learn_scaling(patterns, encoding)
     class_weight = F.when(is_late, lines / (2 * late)).otherwise(lines / (2 * on_time))
-    examples = patterns.select(
+    examples = with_levels(patterns, scaling.levels, "position", "mean", "scale").select(
         F.col("actual").alias("label"),
         (count * class_weight).alias("weight"),
-        array_to_vector(scaling.apply(encoding.features())).alias("features"),
+        _sparse_features(scaling, encoding.width).alias("features"),
     )
     # MLlib averages the loss over the weights, which sum to the number of lines, so the penalty
     # is divided by the same number.
@@ -119,23 +91,60 @@ def fit_model(patterns: DataFrame, encoding: Encoding) -> LateRiskModel:
         maxIter=MAX_ITERATIONS,
         tol=TOLERANCE,
     ).fit(examples)
-    coefficients = tuple(map(float, fitted.coefficients.toArray()))
-    return LateRiskModel(encoding, scaling, coefficients, fitted.intercept)
+    return _from_solution(fitted, scaling)
 
 
 def save_model(spark: SparkSession, model: LateRiskModel, model_dir: str | None) -> DataFrame:
     """Publish the model with its levels and scaling, and return its coefficients as read back."""
-    return publish_tables(spark, model_dir, model.tables(spark))["model_coefficients"]
+    return publish_tables(spark, model_dir, model.tables)["model_coefficients"]
 
 
 def load_model(spark: SparkSession, model_dir: str) -> LateRiskModel:
     """The model that was last published in a folder."""
     version = require_published(spark, model_dir)
-    encoding = features.encoding_of(version.read("model_levels"))
-    terms = sorted(version.read("model_coefficients").collect(), key=lambda row: row.position)
-    if not terms:
-        return LateRiskModel(encoding)
-    *terms, intercept = terms
-    scaling = Scaling(tuple(term.mean for term in terms), tuple(term.scale for term in terms))
-    coefficients = tuple(term.coefficient for term in terms)
-    return LateRiskModel(encoding, scaling, coefficients, intercept.coefficient)
+    terms = version.read("model_coefficients")
+    at_zero = F.when(F.col("feature") == INTERCEPT, 1).otherwise(-F.col("mean"))
+    base, per_day = terms.agg(
+        F.sum(_effect() * at_zero), sum_if(F.col("feature") == DAYS, _effect())
+    ).first()
+    return LateRiskModel(version.read("model_levels"), terms, base, per_day)
+
+
+def _sparse_features(scaling: Scaling, width: int) -> Column:
+    """A pattern's features as a vector of at most four entries.
+
+    Indicators are scaled but not centred, which only moves the unpenalised intercept. JSON is the
+    one way to build a sparse vector from columns without a Python function.
+    """
+    days = (F.col(DAYS) - scaling.days_mean) / scaling.days_scale
+    varying = F.filter("levels", lambda level: level.position.isNotNull() & (level.mean < 1))
+    vector = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(width).alias("size"),
+        F.array_prepend(varying["position"], F.lit(0).cast("bigint")).alias("indices"),
+        F.array_prepend(F.transform(varying, lambda level: 1 / level.scale), days).alias("values"),
+    )
+    wrapper = StructType().add("vector", VectorUDT())
+    return F.from_json(F.to_json(F.struct(vector.alias("vector"))), wrapper)["vector"]
+
+
+def _from_solution(fitted: LogisticRegressionModel, scaling: Scaling) -> LateRiskModel:
+    spark, values = scaling.levels.sparkSession, fitted.coefficients.toArray()
+    solution = pa.table({"position": np.arange(len(values)), "coefficient": values})
+    levels = scaling.levels.join(spark.createDataFrame(solution), "position", "left")
+    levels = materialize(levels.withColumn("effect", or_zero(_effect())), "effects")
+
+    mean_effect = levels.agg(F.sum(F.col("effect") * F.col("mean"))).first()[0]
+    other_terms = [
+        (0, DAYS, scaling.days_mean, scaling.days_scale, values[0]),
+        (len(values), INTERCEPT, 0.0, 1.0, fitted.intercept + mean_effect),
+    ]
+    indicators = levels.select(*COEFFICIENTS_SCHEMA.names).dropna()
+    terms = literal_frame(spark, other_terms, COEFFICIENTS_SCHEMA).union(indicators)
+    per_day = float(values[0]) / scaling.days_scale
+    base = fitted.intercept - per_day * scaling.days_mean
+    return LateRiskModel(levels.select("input", "level", "effect"), terms, base, per_day)
+
+
+def _effect() -> Column:
+    return F.col("coefficient") / F.col("scale")

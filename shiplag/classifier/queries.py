@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from shiplag.classifier import evaluation, features, lines, metrics, scoring
 from shiplag.classifier.model import load_model, save_model
+from shiplag.operators.frames import literal_frame
 from shiplag.sources.feed import read_feed
-from shiplag.sources.storage import materialize, scratch_dir
+from shiplag.sources.storage import materialize, releasing_intermediates, scratch_dir
 from shiplag.sources.versions import draft_version, publish_table
 from shiplag.sources.warehouse import open_warehouse
 
@@ -25,8 +26,8 @@ def late_risk_one_hot(
     """Every line's indicator features. The features' names are published in their order."""
     labelled = _stored_lines(spark, data_dir)
     encoding = features.learn_encoding(labelled)
-    publish_table(encoding.describe(spark), output_dir, "feature_names")
-    return labelled.select("item_id", "actual", encoding.features().alias("features"))
+    publish_table(encoding.describe(), output_dir, "feature_names")
+    return encoding.with_features(labelled).select("item_id", "actual", "features")
 
 
 def late_risk_split_and_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,11 +45,16 @@ def late_risk_scaled_features(
     patterns = features.count_patterns(split, "split")
     encoding = features.learn_encoding(patterns)
     scaling = features.learn_scaling(patterns.where(F.col("split") == lines.TRAIN), encoding)
-    publish_table(features.describe_scaling(spark, encoding, scaling), output_dir, "scaling")
-    scaled = scaling.apply(encoding.features()) if scaling else F.lit(None).cast("array<double>")
-    return split.select("item_id", "actual", "split", scaled.alias("features"))
+    if scaling:
+        statistics, scaled = scaling.describe(), scaling.apply(encoding.with_features(split))
+    else:
+        statistics = literal_frame(spark, [], features.SCALING_SCHEMA)
+        scaled = split.withColumn("features", F.lit(None).cast("array<double>"))
+    publish_table(statistics, output_dir, "scaling")
+    return scaled.select("item_id", "actual", "split", "features")
 
 
+@releasing_intermediates()
 def late_risk_model_coefficients(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -77,6 +83,7 @@ def late_risk_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.threshold_curve(evaluation.predict_holdout(open_warehouse(spark, data_dir)))
 
 
+@releasing_intermediates()
 def late_risk_score_feed(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -87,6 +94,7 @@ def late_risk_score_feed(
     return publish_table(scored, output_dir, "scored_lines")
 
 
+@releasing_intermediates()
 def late_risk_order_cross_validation(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -16,5 +16,4 @@ def fit_final_model(warehouse: Warehouse) -> LateRiskModel:
 
 def score_feed(feed: DataFrame, warehouse: Warehouse, model: LateRiskModel) -> DataFrame:
     """Score each distinct version of the feed's lines, marking those with a level never seen."""
-    lines = feed_lines(feed, warehouse).distinct()
-    return model.predict(lines.withColumn("has_new_level", model.has_new_level()))
+    return model.predict(feed_lines(feed, warehouse).distinct())

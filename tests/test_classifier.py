@@ -7,7 +7,7 @@ import pytest
 
 from shiplag.classifier import evaluation, features, metrics, queries, scoring
 from shiplag.classifier.lines import labelled_lines, with_class_weights, with_split
-from shiplag.classifier.model import load_model, save_model
+from shiplag.classifier.model import fit_model, load_model, save_model
 from shiplag.plans.analysis import run_classifier
 from shiplag.sources.versions import read_published
 from shiplag.streaming.queries import stream_late_risk_alerts
@@ -210,8 +210,24 @@ def test_predicted_revenue_follows_the_final_model(spark, any_dir, lines, final_
 def test_a_model_survives_saving_exactly(spark, job_dir, tmp_path):
     model = load_model(spark, job_dir)
     save_model(spark, model, str(tmp_path))
-    assert model.coefficients
-    assert load_model(spark, str(tmp_path)) == model
+    copy = load_model(spark, str(tmp_path))
+    assert (copy.base, copy.per_day) == pytest.approx((model.base, model.per_day), rel=1e-12)
+    for name, table in model.tables.items():
+        assert rows_of(copy.tables[name]) == rows_of(table) != []
+
+
+def test_over_a_hundred_thousand_levels_are_fitted_and_scored(spark):
+    lines = spark.range(0, 100_500, numPartitions=2).selectExpr(
+        "double(id % 3) AS days_scheduled",
+        "'Second Class' AS shipping_mode",
+        "'Isles' AS region",
+        "string(id) AS category_name",
+        "id % 2 AS actual",
+    )
+    encoding = features.learn_encoding(lines)
+    scored = fit_model(features.count_patterns(lines), encoding).predict(lines)
+    assert encoding.width == 100_500
+    assert scored.where("predicted = actual AND NOT has_new_level").count() == 100_500
 
 
 def test_one_class_gives_a_model_that_knows_its_levels_and_predicts_nothing(spark, tmp_path):
@@ -237,7 +253,7 @@ def test_constant_features_are_left_unscaled_and_explain_nothing(spark):
     ]
     warehouse = make_warehouse(spark, **rows)
     model = scoring.fit_final_model(warehouse)
-    assert model.scaling == features.Scaling(means=(pytest.approx(0.1),), scales=(1.0,))
+    assert rows_of(model.coefficients)[0] == (0, "days_scheduled", pytest.approx(0.1), 1.0, 0.0)
     chances = rows_of(model.predict(labelled_lines(warehouse)), "probability")
     assert chances == [(pytest.approx(0.5),)] * 4
 
