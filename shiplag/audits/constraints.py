@@ -8,7 +8,7 @@ from shiplag.operators.collapse import repeated_ids
 from shiplag.operators.frames import stack, union_all, with_every_key
 from shiplag.operators.joins import mark_parent, without_parent
 from shiplag.schema import TABLES, Table
-from shiplag.sources.warehouse import Warehouse
+from shiplag.sources.warehouse import Tables, Warehouse
 
 BLOCKING_RULES = ("unique", "not_null", "range")
 
@@ -17,7 +17,7 @@ class ConstraintError(RuntimeError):
     """Tables break a key, a required column or a range, and were not published."""
 
 
-def count_violations(warehouse: Warehouse, foreign_keys: bool = True) -> DataFrame:
+def count_violations(warehouse: Tables, foreign_keys: bool = True) -> DataFrame:
     """How many rows of each table break each ``rule``, for all tables in one query."""
     rules = [*BLOCKING_RULES, "foreign_key"] if foreign_keys else list(BLOCKING_RULES)
     flagged = {name: _flag_rows(warehouse, table, foreign_keys) for name, table in TABLES.items()}
@@ -47,7 +47,7 @@ def raise_if_blocked(violations: DataFrame) -> None:
         raise ConstraintError("; ".join(sorted(findings)))
 
 
-def enforce_constraints(warehouse: Warehouse) -> None:
+def enforce_constraints(warehouse: Tables) -> None:
     """Raise ``ConstraintError`` if any table breaks a key, a required column or a range."""
     raise_if_blocked(count_violations(warehouse, foreign_keys=False))
 
@@ -66,7 +66,7 @@ def foreign_key_orphans(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _flag_rows(warehouse: Warehouse, table: Table, foreign_keys: bool) -> DataFrame:
+def _flag_rows(warehouse: Tables, table: Table, foreign_keys: bool) -> DataFrame:
     """Each row's id and one flag per rule. ``unique`` does not yet cover repeats of the id."""
     rows = warehouse[table.name]
     for column in table.unique:

@@ -12,7 +12,7 @@ from shiplag.functions.text import INTEGER_DIGITS, REAL_DIGITS, SIGN, is_filled,
 from shiplag.load.rules import RULES
 from shiplag.operators.collapse import repeated_ids
 from shiplag.operators.frames import with_every_key
-from shiplag.operators.joins import prefilter, with_parent
+from shiplag.operators.joins import mark_parent, with_parent
 from shiplag.operators.ranking import percentiles_from_counts
 from shiplag.schema import FEED_COLUMNS, INTEGER, TEXT
 from shiplag.sources.feed import drop_header_rows
@@ -145,12 +145,11 @@ def repeated_items(feed: DataFrame) -> DataFrame:
 
     Rows are compared by a SHA-256 digest of all 53 fields, so long texts are never shuffled.
     """
-    rows = drop_header_rows(feed).where(is_filled("item_id"))
-    rows = rows.withColumn("item", leading_integer("item_id"))
     digest = F.unhex(F.sha2(F.to_json(F.array(*FEED_COLUMNS)), 256))
     return (
-        prefilter(rows, "item", repeated_ids(rows, "item"))
-        .select(F.col("item").alias("item_id"), digest.alias("digest"), "received_at")
+        drop_header_rows(feed)
+        .where(is_filled("item_id"))
+        .select(leading_integer("item_id").alias("item_id"), digest.alias("digest"), "received_at")
         .groupBy("item_id")
         .agg(
             F.count("*").alias("row_count"),
@@ -162,20 +161,35 @@ def repeated_items(feed: DataFrame) -> DataFrame:
     )
 
 
-def arrival_lag(feed: DataFrame) -> DataFrame:
-    """Per order month, the days from order to arrival that half, 99% and all of its rows took.
+def arrival_lag(feed: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Per order month, the days from order to first arrival that half, 99% and all new items took.
 
-    It tells how long to wait before a month's figures can be taken as final.
+    It tells how long to wait before a month's figures can be taken as final. An item's further
+    rows, and all rows of an item that is already stored, are only counted as ``resent_rows``.
     """
-    days = F.datediff("received_at", time_of("order_date")).cast("bigint")
-    counts = feed.groupBy(month_of("order_date").alias("order_month"), days.alias("days")).count()
+    days = F.datediff("received_at", time_of("order_date")).cast("bigint").alias("days")
+    items = (
+        feed.where(is_filled("item_id"))
+        .withColumn("order_month", month_of("order_date"))
+        .dropna(subset="order_month")
+        .groupBy(leading_integer("item_id").alias("item"))
+        .agg(F.min(F.struct("received_at", days, "order_month")).alias("first"), F.count("*"))
+        .toDF("item", "first", "rows")
+    )
+    new_days = F.when(~F.col("is_stored"), F.col("first.days")).alias("days")
+    counts = (
+        mark_parent(items, "item", warehouse.order_items, "is_stored")
+        .groupBy(F.col("first.order_month").alias("order_month"), new_days)
+        .agg(F.count_if(~F.col("is_stored")).alias("items"), F.sum("rows").alias("rows"))
+    )
+    new_items = F.sum("items")
     return percentiles_from_counts(
-        counts.dropna(),
+        counts,
         ["order_month"],
         value="days",
-        weight="count",
+        weight="items",
         percents={"median_days": 50, "p99_days": 99, "max_days": 100},
-        also=[F.sum("count").alias("row_count")],
+        also=[new_items.alias("new_items"), (F.sum("rows") - new_items).alias("resent_rows")],
     )
 
 

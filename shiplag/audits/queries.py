@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shiplag.audits import consistency, constraints, exports, feed, rejects
 from shiplag.sources.archive import read_archive
 from shiplag.sources.feed import read_feed
+from shiplag.sources.storage import releasing_intermediates
 from shiplag.sources.versions import publish_table
 from shiplag.sources.warehouse import open_warehouse
 
@@ -19,6 +20,7 @@ def approx_feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.profile_columns(read_feed(spark, data_dir))
 
 
+@releasing_intermediates()
 def feed_reject_audit(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -44,8 +46,8 @@ def feed_repeated_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many days after their order the feed's rows arrive, by order month."""
-    return feed.arrival_lag(read_feed(spark, data_dir))
+    """How many days after their order new items first arrive, by order month."""
+    return feed.arrival_lag(read_feed(spark, data_dir), open_warehouse(spark, data_dir))
 
 
 def feed_warehouse_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,20 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shiplag.audits.constraints import ConstraintError, raise_if_blocked
 from shiplag.catalog import named_queries
+from shiplag.classifier.drift import DRIFT_LIMIT
 from shiplag.classifier.lines import SEED, TEST_SHARE
 from shiplag.classifier.model import load_model
 from shiplag.classifier.scoring import score_feed
 from shiplag.forecast.trend import HORIZON
 from shiplag.load.purge import INCOMPLETE_BELOW
-from shiplag.plans import analysis, refresh
+from shiplag.plans import analysis, incremental, refresh
 from shiplag.plans.end_to_end import run_all
-from shiplag.plans.incremental import load_increment, load_increment_from_csv
+from shiplag.plans.staging import recover_export
 from shiplag.session import get_spark
-from shiplag.sources.csv_export import ExportFormat
+from shiplag.sources.csv_export import ExportFormat, UnaccountedLinesError
 from shiplag.sources.feed import open_feed
+from shiplag.sources.scripts import run_script
 from shiplag.sources.storage import fingerprint
 from shiplag.sources.versions import publish_table, read_published
-from shiplag.sources.warehouse import describe_warehouse, open_warehouse, reset_warehouse, run_query
+from shiplag.sources.warehouse import describe_warehouse, open_warehouse, reset_warehouse
 from shiplag.streaming import monitors, upserts
 from shiplag.streaming.alerts import LateRiskAlerts
 from shiplag.streaming.health import FeedHealth
@@ -62,7 +64,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = get_spark(f"shiplag {args.command}", conf=dict(args.conf))
     try:
         result = args.run(spark, args)
-    except ConstraintError as error:
+    except (ConstraintError, UnaccountedLinesError) as error:
         logger.error("Nothing was published. %s", error)
         return 1
     result.show(args.rows, truncate=False)
@@ -87,13 +89,26 @@ def _load_feed(spark: SparkSession, args: Namespace) -> DataFrame:
 def _merge_csv(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge CSV exports into the warehouse."""
     layout = ExportFormat(args.encoding, args.multi_line)
-    return load_increment_from_csv(spark, args.exports, args.warehouse, layout, args.staging)
+    merge = incremental.load_increment_from_csv
+    return merge(spark, args.exports, args.warehouse, layout, args.staging)
 
 
 def _merge_feed(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge a Parquet feed into the warehouse."""
     run_id = fingerprint(spark, args.feed)
-    return load_increment(open_feed(spark, args.feed), args.warehouse, run_id=run_id)
+    return incremental.load_increment(open_feed(spark, args.feed), args.warehouse, run_id=run_id)
+
+
+def _recover_csv(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Stage damaged CSV exports, accounting for every file and line."""
+    staged = recover_export(spark, args.exports, args.encoding, args.output)
+    return staged.groupBy("file_name", "status").sum("line_count")
+
+
+def _history(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Publish the versions that a feed takes the warehouse's customers through."""
+    feed, warehouse = open_feed(spark, args.feed), open_warehouse(spark, args.warehouse)
+    return incremental.publish_customer_history(feed, warehouse.customers, args.output)
 
 
 def _purge(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -108,8 +123,9 @@ def _reset(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Answer a read-only SQL query over the warehouse."""
-    return _saved(run_query(spark, open_warehouse(spark, args.warehouse), args.text), args)
+    """Answer a read-only SQL query or script over the warehouse."""
+    warehouse = open_warehouse(spark, args.warehouse)
+    return _saved(run_script(spark, warehouse, args.text, args.zero_divisor_is_null), args)
 
 
 def _report(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -135,6 +151,12 @@ def _score(spark: SparkSession, args: Namespace) -> DataFrame:
     return publish_table(scored, args.output, "scored_lines")
 
 
+def _drift(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Publish how far the classifier's inputs in a feed have moved from the warehouse's."""
+    feed = open_feed(spark, args.feed)
+    return analysis.run_drift_check(feed, args.warehouse, args.output, args.limit)
+
+
 def _run(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load a feed, then run reports, forecast and classifier. Resumes after a stop."""
     return run_all(spark, args.feed, args.output)
@@ -147,7 +169,8 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
     job_type, locations = STREAMS[args.job]
-    job = job_type(spark, args.output, *(getattr(args, name) for name in locations))
+    options = {"encoding": args.encoding} if job_type is CsvIngest else {}
+    job = job_type(spark, args.output, *(getattr(args, name) for name in locations), **options)
     job.start(args.landing, Pace(args.interval, args.files_per_batch)).awaitTermination()
     return job.result()
 
@@ -182,6 +205,10 @@ def _parser() -> ArgumentParser:
     options.add_argument("--strict", action="store_true", help="refuse a feed that repeats an id")
 
     command("merge-feed", _merge_feed, "feed", "warehouse")
+    command("history", _history, "feed", "warehouse", "output")
+
+    options = command("recover-csv", _recover_csv, "exports", "output")
+    options.add_argument("--encoding", default="UTF-8")
 
     options = command("purge", _purge, "warehouse")
     options.add_argument(
@@ -201,8 +228,12 @@ def _parser() -> ArgumentParser:
     command("score", _score, "feed", "warehouse", "model", "output")
     command("run", _run, "feed", "output")
 
+    options = command("drift", _drift, "feed", "warehouse", "output")
+    options.add_argument("--limit", type=float, default=DRIFT_LIMIT, help="highest stable index")
+
     options = command("sql", _sql, "warehouse")
-    options.add_argument("text", help="a Spark SQL query")
+    options.add_argument("text", help="a Spark SQL query, or a script of several statements")
+    options.add_argument("--zero-divisor-is-null", action="store_true", help="instead of an error")
     options.add_argument("--output", help=LOCATIONS["output"])
 
     options = command("query", _query, "data")
@@ -217,6 +248,8 @@ def _parser() -> ArgumentParser:
         _with_locations(options, _stream, ("landing", "output", *locations))
         options.add_argument("--interval", help="keep running, look this often, e.g. '5 minutes'")
         options.add_argument("--files-per-batch", type=int, default=Pace.files_per_batch)
+        if job_type is CsvIngest:
+            options.add_argument("--encoding", default="UTF-8")
     return parser
 
 

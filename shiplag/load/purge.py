@@ -6,14 +6,14 @@ collapses for no business reason. Such a month is recognised by its items per or
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiplag.functions.dates import month_of
 from shiplag.operators.joins import without_parent
 from shiplag.operators.months import with_middle
 from shiplag.sources.storage import materialize
-from shiplag.sources.warehouse import Warehouse
+from shiplag.sources.warehouse import Tables, Warehouse
 
 # A month is incomplete if its items per order are below this share of the middle month's.
 INCOMPLETE_BELOW = 0.6
@@ -21,11 +21,12 @@ INCOMPLETE_BELOW = 0.6
 PURGED_TABLES = ("order_headers", "order_items", "shipping")
 
 
-def monthly_items_per_order(warehouse: Warehouse) -> DataFrame:
+def monthly_items_per_order(tables: Tables) -> DataFrame:
     """Per month with items: its orders, its items, and the items per order that has any."""
-    sizes = warehouse.order_items.groupBy(F.col("order_id").alias("id")).count()
+    sizes = tables["order_items"].groupBy(F.col("order_id").alias("id")).count()
     return (
-        warehouse.order_headers.select("id", month_of("order_date").alias("year_month"))
+        tables["order_headers"]
+        .select("id", month_of("order_date").alias("year_month"))
         .join(sizes, "id", "left")
         .groupBy("year_month")
         .agg(
@@ -45,9 +46,9 @@ def flag_incomplete(months: DataFrame, below: float = INCOMPLETE_BELOW) -> DataF
     )
 
 
-def preview_purge(warehouse: Warehouse, below: float = INCOMPLETE_BELOW) -> DataFrame:
+def preview_purge(tables: Tables, below: float = INCOMPLETE_BELOW) -> DataFrame:
     """Every month's items per order, whether it falls short and how many orders would go."""
-    return flag_incomplete(monthly_items_per_order(warehouse), below).select(
+    return flag_incomplete(monthly_items_per_order(tables), below).select(
         "year_month",
         "item_count",
         "orders_with_items",
@@ -58,15 +59,20 @@ def preview_purge(warehouse: Warehouse, below: float = INCOMPLETE_BELOW) -> Data
     )
 
 
-def find_incomplete_months(warehouse: Warehouse, below: float = INCOMPLETE_BELOW) -> list[str]:
+def find_incomplete_months(tables: Tables, below: float = INCOMPLETE_BELOW) -> list[str]:
     """The incomplete months as ``yyyy-MM``, a list whose length the calendar bounds."""
-    flagged = preview_purge(warehouse, below).where("is_incomplete")
+    flagged = preview_purge(tables, below).where("is_incomplete")
     return flagged.agg(F.sort_array(F.collect_list("year_month"))).first()[0]
 
 
-def orders_in_months(warehouse: Warehouse, months: Sequence[str]) -> DataFrame:
+def orders_in_months(tables: Tables, months: Sequence[str]) -> DataFrame:
     """The orders placed in the given months."""
-    return warehouse.order_headers.where(month_of("order_date").isin(list(months)))
+    return tables["order_headers"].where(is_placed_in(months))
+
+
+def is_placed_in(months: Sequence[str]) -> Column:
+    """True for an order of one of the months, else false."""
+    return F.coalesce(month_of("order_date").isin(list(months)), F.lit(False))
 
 
 def purge_months(warehouse: Warehouse, months: Sequence[str]) -> Warehouse:
@@ -77,9 +83,8 @@ def purge_months(warehouse: Warehouse, months: Sequence[str]) -> Warehouse:
     if not months:
         return warehouse
     purged = orders_in_months(warehouse, months)
-    is_purged = F.coalesce(month_of("order_date").isin(list(months)), F.lit(False))
     return warehouse.replace(
-        order_headers=warehouse.order_headers.where(~is_purged),
+        order_headers=warehouse.order_headers.where(~is_placed_in(months)),
         order_items=without_parent(warehouse.order_items, "order_id", purged),
         shipping=without_parent(warehouse.shipping, "order_id", purged),
     )

@@ -11,8 +11,8 @@ from shiplag.functions.dates import month_of
 from shiplag.load import merge, purge, tables
 from shiplag.operators.frames import stack
 from shiplag.sources.feed import read_feed
-from shiplag.sources.storage import materialize
-from shiplag.sources.versions import publish_table, publish_tables
+from shiplag.sources.storage import materialize, releasing_intermediates
+from shiplag.sources.versions import draft_version, publish_table, publish_tables
 from shiplag.sources.warehouse import Warehouse, open_warehouse, publish_warehouse
 
 
@@ -53,44 +53,50 @@ def load_orders(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     return publish_table(_loaded_orders(read_feed(spark, data_dir)), output_dir, "order_headers")
 
 
+@releasing_intermediates()
 def load_order_items(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Turn the feed into one typed line per item id, and quarantine an id's other versions."""
     feed = read_feed(spark, data_dir)
     orders = materialize(_loaded_orders(feed).select("id"), "order_ids")
-    items = materialize(tables.build_order_items(feed, orders), "order_items")
-    outputs = {
-        "order_items": items.drop("contested"),
-        "order_items_quarantine": tables.losing_item_versions(feed, orders, items),
-    }
-    return publish_tables(spark, output_dir, outputs)["order_items"]
+    draft = draft_version(spark, output_dir)
+    items = draft.write("order_items", tables.build_order_items(feed, orders))
+    losers = tables.losing_item_versions(feed, orders, items.where("contested"))
+    draft.write("order_items_quarantine", losers)
+    draft.publish()
+    return items.drop("contested")
 
 
+@releasing_intermediates()
 def load_shipping(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Collapse the feed into one shipment per loaded order, numbered without gaps."""
     feed = read_feed(spark, data_dir)
     return publish_table(tables.build_shipping(feed, _loaded_orders(feed)), output_dir, "shipping")
 
 
+@releasing_intermediates()
 def merge_customers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert the feed's customers into the stored ones."""
     feed, stored = read_feed(spark, data_dir), open_warehouse(spark, data_dir)
     return publish_table(merge.merge_customers(feed, stored.customers), output_dir, "customers")
 
 
+@releasing_intermediates()
 def merge_products(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert the feed's catalogue entries into the stored products, showing the old prices."""
     feed, stored = read_feed(spark, data_dir), open_warehouse(spark, data_dir)
     return publish_table(merge.merge_products(feed, stored.products), output_dir, "products")
 
 
+@releasing_intermediates()
 def merge_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert the feed's orders into the stored ones, so that later corrections win."""
     feed, stored = read_feed(spark, data_dir), open_warehouse(spark, data_dir)
     return publish_table(_merged_orders(feed, stored), output_dir, "order_headers")
 
 
+@releasing_intermediates()
 def append_new_order_items(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -100,6 +106,7 @@ def append_new_order_items(
     return publish_table(items, output_dir, "order_items")
 
 
+@releasing_intermediates()
 def merge_shipping(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert the feed's shipments by order, continuing the stored numbering for new ones."""
     feed, stored = read_feed(spark, data_dir), open_warehouse(spark, data_dir)

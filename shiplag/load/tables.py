@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from shiplag.load.rules import RULES, usable_rows
 from shiplag.operators.collapse import smallest_row, smallest_values
-from shiplag.operators.joins import lookup, prefilter, with_parent
+from shiplag.operators.joins import lookup, with_parent
 from shiplag.operators.numbering import number_rows
 from shiplag.schema import SHIPPING, TABLES
 from shiplag.session import run_for_each
+from shiplag.sources.storage import materialize
 
 
 def build_categories(feed: DataFrame) -> DataFrame:
@@ -55,11 +56,29 @@ def build_order_items(feed: DataFrame, orders: DataFrame) -> DataFrame:
     return smallest_row(usable_rows(feed, "order_items", parents=orders), ["id"])
 
 
-def build_shipping(feed: DataFrame, orders: DataFrame) -> DataFrame:
-    """One shipment per known order, numbered from 1 by ascending order id."""
-    shipments = smallest_values(usable_rows(feed, "shipping"), ["order_id"])
+def index_order_items(feed: DataFrame, orders: DataFrame) -> DataFrame:
+    """The ``id`` and ``order_id`` of ``build_order_items``, and how many ``copies`` each id has."""
+    return (
+        usable_rows(feed, "order_items", parents=orders)
+        .groupBy("id")
+        .agg(F.min("order_id").alias("order_id"), F.count("*").alias("copies"))
+    )
+
+
+def collapse_shipments(feed: DataFrame) -> DataFrame:
+    """One shipment per order id, still without an id of its own."""
+    return smallest_values(usable_rows(feed, "shipping"), ["order_id"])
+
+
+def number_shipments(shipments: DataFrame, orders: DataFrame) -> DataFrame:
+    """The shipments of known orders with an ``id``, counted from 1 by ascending order id."""
     known = shipments.join(orders.select(F.col("id").alias("order_id")), "order_id", "left_semi")
-    return number_rows(known, ["order_id"], "id").select(*SHIPPING.columns)
+    return number_rows(known, ["order_id"], "id")
+
+
+def build_shipping(feed: DataFrame, orders: DataFrame) -> DataFrame:
+    """One numbered shipment per known order."""
+    return number_shipments(collapse_shipments(feed), orders).select(*SHIPPING.columns)
 
 
 BUILDERS: dict[str, Callable[..., DataFrame]] = {
@@ -82,16 +101,18 @@ STRICT_BUILDERS: dict[str, Callable[..., DataFrame]] = {
 
 def losing_category_names(feed: DataFrame, categories: DataFrame) -> DataFrame:
     """The names that ``build_categories`` saw for an id and did not keep."""
-    contested = categories.where(F.col("name_count") > 1)
-    return _other_versions(usable_rows(feed, "categories"), contested)
+    return _other_versions(usable_rows(feed, "categories").distinct(), categories)
+
 
+def losing_item_versions(feed: DataFrame, orders: DataFrame, suspects: DataFrame) -> DataFrame:
+    """The distinct lines that ``build_order_items`` does not keep, for the ids in ``suspects``.
 
-def losing_item_versions(feed: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
-    """The distinct lines that ``build_order_items`` saw for an id and did not keep."""
-    contested = items.where("contested")
-    suspects = prefilter(feed.withColumn("id", RULES["order_items"].value("id")), "id", contested)
-    others = _other_versions(usable_rows(suspects, "order_items"), contested)
-    return with_parent(others, "order_id", orders)
+    Few ids repeat, so Spark can usually broadcast them and then shuffles only their lines.
+    """
+    ids = materialize(suspects.select("id"), "suspect_ids")
+    versions = with_parent(usable_rows(feed, "order_items"), "id", ids).distinct()
+    versions = materialize(with_parent(versions, "order_id", orders), "versions")
+    return _other_versions(versions, smallest_row(versions, ["id"]))
 
 
 def parents_first(

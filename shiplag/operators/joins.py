@@ -2,24 +2,23 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-from shiplag.sources.storage import materialize
-
-# A broadcast hash table of this many integer ids takes about 100 MB.
-MAX_BROADCAST_IDS = 2_000_000
+from pyspark.sql.types import StringType
 
 
 def lookup(many: DataFrame, one: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join each row of ``many`` to the row of ``one`` with the same integer ``key``.
+    """Join each row of ``many`` to the row of ``one`` with the same integer or text ``key``.
 
     One customer, product or order can hold a large share of ``many``. Adaptive execution splits
     such a partition over several tasks, but only if both inputs come straight from a shuffle and
-    no later step relies on the join's partitioning. Matching on the keys' bitwise complement
-    pairs the same rows and ensures both, since no other step is partitioned that way.
+    no later step relies on the join's partitioning. Matching on the keys' bitwise complement, or
+    a text's bytes, pairs the same rows and ensures both, as no other step is partitioned that way.
 
     Neither side is hinted: Spark broadcasts one only if it measures below the threshold.
     """
-    matches = F.bitwise_not(key) == F.bitwise_not("_lookup_key")
+    if one.schema[key].dataType == StringType():
+        matches = F.col(key).cast("binary") == F.col("_lookup_key").cast("binary")
+    else:
+        matches = F.bitwise_not(key) == F.bitwise_not("_lookup_key")
     return many.join(one.withColumnRenamed(key, "_lookup_key"), matches, how).drop("_lookup_key")
 
 
@@ -37,15 +36,3 @@ def mark_parent(children: DataFrame, key: str, parents: DataFrame, flag: str) ->
     """Add ``flag``, which tells whether ``key`` is among the distinct ids of ``parents``."""
     known = parents.select(F.col("id").alias(key), F.lit(True).alias(flag))
     return lookup(children, known, key, "left").withColumn(flag, F.col(flag).isNotNull())
-
-
-def prefilter(rows: DataFrame, key: str, ids: DataFrame) -> DataFrame:
-    """Spare a later step the rows whose ``key`` is not an ``id`` of ``ids``, if that is cheap.
-
-    The ids are counted first. Too many to broadcast would cost a shuffle of the rows, so then all
-    rows are returned, and the later step must give the same result either way.
-    """
-    wanted = materialize(ids.select(F.col("id").alias(key)), "ids")
-    if wanted.count() > MAX_BROADCAST_IDS:
-        return rows
-    return rows.join(F.broadcast(wanted), key, "left_semi")

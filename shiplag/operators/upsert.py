@@ -1,7 +1,8 @@
 """Merging new versions of rows into a stored table.
 
 Parquet has no ``MERGE``, so these return the merged table, with an ``action`` column that says
-what happened to each row.
+what happened to each row. The incoming rows are written down first, so that Spark knows their
+size when it plans: a small feed is then broadcast, and the stored table is never shuffled.
 """
 
 from collections.abc import Sequence
@@ -10,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiplag.functions.conditions import all_of
+from shiplag.sources.storage import materialize
 
 INSERTED = "inserted"
 UPDATED = "updated"
@@ -20,31 +22,31 @@ ACTIONS = (INSERTED, UPDATED, UNCHANGED)
 def upsert(stored: DataFrame, incoming: DataFrame, key: str, keep: Sequence[str] = ()) -> DataFrame:
     """Replace stored rows by the incoming row with their key, and insert the other incoming rows.
 
-    Both sides have the same columns and one row per key, so the single join cannot be skewed.
+    Both sides have the same columns and one row per key, so no join can be skewed.
     A stored row holds on to its values in the ``keep`` columns, which are not compared either.
     """
-
-    def old(name: str) -> Column:
-        return F.col(f"old.{name}")
-
-    def new(name: str) -> Column:
-        return F.col(f"new.{name}")
-
-    is_stored, is_incoming = old(key).isNotNull(), new(key).isNotNull()
+    incoming = materialize(incoming, "incoming")
+    same = all_of(
+        F.col(name).eqNullSafe(F.col("_new")[name]) for name in stored.columns if name not in keep
+    )
+    is_updated = F.col("_new").isNotNull() & ~same
 
     def merged(name: str) -> Column:
-        takes_new = ~is_stored if name in keep else is_incoming
-        return F.when(takes_new, new(name)).otherwise(old(name)).alias(name)
+        updated = F.when(is_updated, F.col("_new")[name]).otherwise(F.col(name))
+        return F.col(name) if name in keep else updated.alias(name)
 
-    same = all_of(old(name).eqNullSafe(new(name)) for name in stored.columns if name not in keep)
-    action = F.when(~is_stored, INSERTED).when(is_incoming & ~same, UPDATED).otherwise(UNCHANGED)
-    pairs = stored.alias("old").join(incoming.alias("new"), old(key) == new(key), "full")
-    return pairs.select(*map(merged, stored.columns), action.alias("action"))
+    pairs = stored.join(incoming.select(key, F.struct("*").alias("_new")), key, "left")
+    action = F.when(is_updated, UPDATED).otherwise(UNCHANGED).alias("action")
+    revised = pairs.select(*map(merged, stored.columns), action)
+    return revised.unionByName(_inserted(stored, incoming, key))
 
 
 def insert_new(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
-    """Add the incoming rows whose key is not stored. Of the stored rows only keys are shuffled."""
-    added = incoming.join(stored.select(key), key, "left_anti")
-    return stored.withColumn("action", F.lit(UNCHANGED)).unionByName(
-        added.withColumn("action", F.lit(INSERTED))
-    )
+    """Add the incoming rows whose key is not stored."""
+    added = _inserted(stored, materialize(incoming, "incoming"), key)
+    return stored.withColumn("action", F.lit(UNCHANGED)).unionByName(added)
+
+
+def _inserted(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
+    known = stored.select(key).join(incoming.select(key), key, "left_semi")
+    return incoming.join(known, key, "left_anti").withColumn("action", F.lit(INSERTED))

@@ -1,4 +1,4 @@
-"""The three analysis jobs: delivery reports, revenue forecast and late-risk classifier.
+"""The analysis jobs: delivery reports, revenue forecast, late-risk classifier and its drift.
 
 Each reads a warehouse as it is, without purging, and publishes all its outputs together as the
 next version of ``output_dir``.
@@ -7,7 +7,7 @@ next version of ``output_dir``.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiplag.classifier import metrics
+from shiplag.classifier import drift, metrics
 from shiplag.classifier.evaluation import fit_on_training_split
 from shiplag.classifier.features import count_patterns, line_count
 from shiplag.classifier.lines import SEED, TEST, TEST_SHARE, TRAIN, labelled_lines, with_split
@@ -16,7 +16,7 @@ from shiplag.operators.frames import stack, with_every_key
 from shiplag.operators.joins import mark_parent
 from shiplag.reports import delivery, grains, revenue
 from shiplag.session import run_together
-from shiplag.sources.storage import materialize
+from shiplag.sources.storage import materialize, releasing_intermediates
 from shiplag.sources.versions import draft_version, publish_tables
 from shiplag.sources.warehouse import open_warehouse
 
@@ -33,6 +33,7 @@ HEADLINES = {
 }
 
 
+@releasing_intermediates()
 def run_delivery_reports(
     spark: SparkSession, warehouse_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -74,6 +75,7 @@ def run_delivery_reports(
     return stack({name: _headlines(name, rows) for name, rows in written.items()}, "report")
 
 
+@releasing_intermediates()
 def run_revenue_forecast(
     spark: SparkSession,
     warehouse_dir: str,
@@ -93,6 +95,7 @@ def run_revenue_forecast(
     return publish_tables(spark, output_dir, outputs)["revenue_trend"]
 
 
+@releasing_intermediates()
 def run_classifier(
     spark: SparkSession,
     warehouse_dir: str,
@@ -120,7 +123,7 @@ def run_classifier(
         spark,
         lambda: draft.write("predictions", predictions, partition_by=["split"]),
         lambda: draft.write("confusion_matrix", matrix),
-        lambda: draft.write_all({"split_sizes": sizes, **model.tables(spark)}),
+        lambda: draft.write_all({"split_sizes": sizes, **model.tables}),
     )
     draft.write_all(
         {
@@ -132,6 +135,22 @@ def run_classifier(
     return written_predictions
 
 
+@releasing_intermediates()
+def run_drift_check(
+    feed: DataFrame,
+    warehouse_dir: str,
+    output_dir: str | None = None,
+    limit: float = drift.DRIFT_LIMIT,
+) -> DataFrame:
+    """Publish each input level's share in training and in a feed, and return the inputs' drift."""
+    draft = draft_version(feed.sparkSession, output_dir)
+    warehouse = open_warehouse(feed.sparkSession, warehouse_dir)
+    shares = draft.write("level_shares", drift.level_shares(feed, warehouse))
+    verdicts = draft.write("drift", drift.drift_verdicts(shares, limit))
+    draft.publish()
+    return verdicts
+
+
 def _headlines(report: str, rows: DataFrame) -> DataFrame:
     label, value = map(F.expr, HEADLINES[report])
     region = F.col("region") if "region" in rows.columns else F.lit(None).cast("string")

@@ -1,18 +1,22 @@
 """Merging a new export into the warehouse instead of rebuilding it."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiplag.audits.constraints import enforce_constraints
+from shiplag.load.history import customer_history
 from shiplag.load.merge import MERGERS
 from shiplag.load.tables import parents_first
 from shiplag.operators.frames import stack, with_every_key
-from shiplag.operators.upsert import ACTIONS
+from shiplag.operators.upsert import ACTIONS, INSERTED, UNCHANGED
 from shiplag.plans.staging import stage_for_load
 from shiplag.session import run_together
 from shiplag.sources.csv_export import ExportFormat
-from shiplag.sources.versions import draft_version
-from shiplag.sources.warehouse import Warehouse, open_warehouse
+from shiplag.sources.storage import releasing_intermediates
+from shiplag.sources.versions import current_tables, draft_version, publish_table
+from shiplag.sources.warehouse import open_warehouse
 
 
 def load_increment_from_csv(
@@ -27,6 +31,7 @@ def load_increment_from_csv(
     return load_increment(feed, warehouse_dir, run_id=run_id)
 
 
+@releasing_intermediates()
 def load_increment(
     feed: DataFrame, warehouse_dir: str, target_dir: str | None = None, run_id: str | None = None
 ) -> DataFrame:
@@ -36,8 +41,10 @@ def load_increment(
     repeated, and a feed that was already applied changes nothing. The published files keep each
     row's ``action`` beside its declared columns, as a record of what this load did.
 
+    Stored items never change, so the new version refers to their files and writes only new items.
+
     Args:
-        target_dir: Where to publish, if not over the warehouse itself.
+        target_dir: Where to publish a whole copy, if not over the warehouse itself.
         run_id: Names the feed's content, so that a repeated run keeps its finished tables.
 
     Raises:
@@ -47,21 +54,36 @@ def load_increment(
     # The prefix keeps a stopped refresh from the same feed from being taken for this run's draft.
     # The draft is begun first, so that it goes stale if another run publishes in between.
     draft = draft_version(spark, target_dir or warehouse_dir, run_id and f"merge-{run_id}")
-    stored = open_warehouse(spark, warehouse_dir)
+    earlier = current_tables(spark, warehouse_dir)
+    stored = open_warehouse(spark, earlier.path)
 
     def make(name: str, *parent: DataFrame) -> DataFrame:
-        return draft.write_once(name, lambda: MERGERS[name](feed, stored[name], *parent))
+        merge = partial(MERGERS[name], feed, stored[name], *parent)
+        if target_dir or name != "order_items":
+            return draft.write_once(name, merge)
+        added = draft.extend(name, earlier, lambda: merge().where(F.col("action") == INSERTED))
+        return stored[name].withColumn("action", F.lit(UNCHANGED)).unionByName(added)
 
     merged = parents_first(spark, make)
     changes, _ = run_together(
         spark,
         lambda: draft.write("merge_summary", _count_actions(merged)),
-        lambda: enforce_constraints(Warehouse.of(**merged)),
+        lambda: enforce_constraints(merged),
     )
     draft.publish()
     return changes
 
 
+def publish_customer_history(
+    feed: DataFrame, customers: DataFrame, output_dir: str | None = None
+) -> DataFrame:
+    """Publish the versions that a feed takes the stored customers through, as ``customer_history``.
+
+    The table depends on the two inputs alone, so the same feed again changes nothing.
+    """
+    return publish_table(customer_history(feed, customers), output_dir, "customer_history")
+
+
 def _count_actions(merged: dict[str, DataFrame]) -> DataFrame:
     actions = stack({name: rows.select("action") for name, rows in merged.items()}, "table_name")
     counts = [F.count_if(F.col("action") == action).alias(f"{action}_rows") for action in ACTIONS]

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shiplag.plans import analysis
 from shiplag.plans.end_to_end import run_all
-from shiplag.plans.incremental import load_increment
+from shiplag.plans.incremental import load_increment, publish_customer_history
 from shiplag.plans.recovery import rehearse_restart
 from shiplag.plans.refresh import refresh_from_csv, strict_refresh
 from shiplag.plans.restatement import restate_monthly_revenue
@@ -51,6 +51,14 @@ def warehouse_incremental_load(
     return load_increment(read_feed(spark, data_dir), data_dir, output_dir or scratch_dir(spark))
 
 
+def customer_history_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish every version of each customer with the period in which it held."""
+    customers = open_warehouse(spark, data_dir).customers
+    return publish_customer_history(read_feed(spark, data_dir), customers, output_dir)
+
+
 def monthly_revenue_restatement(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -80,6 +88,13 @@ def late_risk_classifier_job(
     return analysis.run_classifier(spark, data_dir, output_dir)
 
 
+def late_risk_drift_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish how far each of the classifier's inputs has moved in the feed."""
+    return analysis.run_drift_check(read_feed(spark, data_dir), data_dir, output_dir)
+
+
 def feed_to_results_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

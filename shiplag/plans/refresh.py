@@ -5,29 +5,23 @@ the draft version, so a refresh that is started again under the same run id skip
 """
 
 import posixpath
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiplag.audits.constraints import blocking_violations, count_violations, enforce_constraints
-from shiplag.load import tables
-from shiplag.load.purge import (
-    INCOMPLETE_BELOW,
-    PURGED_TABLES,
-    find_incomplete_months,
-    purge,
-    purge_months,
-)
+from shiplag.load import purge, tables
 from shiplag.operators.frames import stack, with_every_key
+from shiplag.operators.joins import without_parent
 from shiplag.plans.staging import stage_for_load
 from shiplag.schema import TABLES
 from shiplag.session import run_for_each, run_together
 from shiplag.sources.csv_export import ExportFormat
 from shiplag.sources.feed import open_feed
-from shiplag.sources.storage import OwnFolders, fingerprint
-from shiplag.sources.versions import TableFolder, draft_version, publish_table
-from shiplag.sources.warehouse import Warehouse, open_warehouse
+from shiplag.sources.storage import fingerprint, materialize, releasing_intermediates
+from shiplag.sources.versions import draft_version, publish_table
+from shiplag.sources.warehouse import Tables, open_warehouse
 
 Progress = Callable[[str], None]
 
@@ -56,6 +50,7 @@ def refresh_from_feed(
     return refresh_warehouse(open_feed(spark, feed_path), warehouse_dir, run_id, on_written)
 
 
+@releasing_intermediates()
 def refresh_warehouse(
     feed: DataFrame,
     warehouse_dir: str,
@@ -65,32 +60,40 @@ def refresh_warehouse(
     """Replace the warehouse by the load of a feed, and return the load summary.
 
     Of the rows that share an item or category id one is kept, and the others are published in
-    ``order_items_quarantine`` and ``categories_quarantine``.
+    ``order_items_quarantine`` and ``categories_quarantine``. The incomplete months are found on
+    ids and dates alone, so each table is written once, already purged.
 
     Args:
         run_id: Names the feed's content. Without it, a stopped refresh starts from the beginning.
-        on_written: Called with the name of each final table once it is written.
+        on_written: Called with the name of each table once it is written.
 
     Raises:
         ConstraintError: The tables break a constraint. The published warehouse is unchanged.
     """
-    refresh = _Refresh(feed, warehouse_dir, run_id)
-    built = refresh.build(tables.BUILDERS)
-    unpurged = Warehouse.of(**built)
-    incomplete, *_ = run_together(
-        refresh.spark,
-        lambda: find_incomplete_months(unpurged),
-        lambda: enforce_constraints(unpurged),
-        lambda: refresh.draft.write_once(
-            "categories_quarantine",
-            lambda: tables.losing_category_names(feed, built["categories"]),
-        ),
-        lambda: refresh.draft.write_once(
-            "order_items_quarantine",
-            lambda: tables.losing_item_versions(feed, unpurged.order_headers, built["order_items"]),
-        ),
+    spark = feed.sparkSession
+    draft = draft_version(spark, warehouse_dir, run_id)
+
+    def write(name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        written = draft.write_once(name, build)
+        if on_written:
+            on_written(name)
+        return written
+
+    def load(name: str, *parent: DataFrame) -> DataFrame:
+        if name in purge.PURGED_TABLES:
+            return _index(feed, name, *parent)
+        return write(name, lambda: tables.BUILDERS[name](feed).select(*TABLES[name].columns))
+
+    loaded = tables.parents_first(spark, load)
+    remaining = _remaining_tables(feed, loaded)
+    kept = loaded | run_for_each(spark, lambda name: write(name, remaining[name]), remaining)
+    summary, _ = run_together(
+        spark,
+        lambda: draft.write("load_summary", _summarise(loaded, kept)),
+        lambda: enforce_constraints(kept),
     )
-    return refresh.publish(unpurged, incomplete, on_written)
+    draft.publish()
+    return summary
 
 
 def strict_refresh(feed: DataFrame, warehouse_dir: str) -> DataFrame:
@@ -99,30 +102,33 @@ def strict_refresh(feed: DataFrame, warehouse_dir: str) -> DataFrame:
     Returns the violations per table and rule, and whether the tables were ``published``. The same
     report is kept under ``constraint_reports`` in the warehouse folder.
     """
-    refresh = _Refresh(feed, warehouse_dir, run_id=None)
-    unpurged = Warehouse.of(**refresh.build(tables.STRICT_BUILDERS))
+
+    def checked_columns(name: str, *parent: DataFrame) -> DataFrame:
+        rows = tables.STRICT_BUILDERS[name](feed, *parent)
+        return materialize(rows.select(*TABLES[name].required), name)
+
     report_dir = posixpath.join(warehouse_dir, "constraint_reports")
-    violations = publish_table(count_violations(unpurged), report_dir, "violations")
+    with releasing_intermediates():
+        unresolved = tables.parents_first(feed.sparkSession, checked_columns)
+        violations = publish_table(count_violations(unresolved), report_dir, "violations")
     is_clean = blocking_violations(violations).isEmpty()
     if is_clean:
-        refresh.publish(unpurged, find_incomplete_months(unpurged))
-    else:
-        refresh.discard_unpurged()
+        refresh_warehouse(feed, warehouse_dir)
     return violations.withColumn("published", F.lit(is_clean))
 
 
 def purge_warehouse(
-    spark: SparkSession, warehouse_dir: str, below: float = INCOMPLETE_BELOW
+    spark: SparkSession, warehouse_dir: str, below: float = purge.INCOMPLETE_BELOW
 ) -> DataFrame:
     """Publish the warehouse again without its incomplete months, and return its new totals."""
     draft = draft_version(spark, warehouse_dir)
-    purged = purge(open_warehouse(spark, warehouse_dir), below)
+    purged = purge.purge(open_warehouse(spark, warehouse_dir), below)
     kept = draft.write_all({name: purged[name] for name in TABLES})
     draft.publish()
-    return table_totals(Warehouse.of(**kept))
+    return table_totals(kept)
 
 
-def table_totals(warehouse: Warehouse) -> DataFrame:
+def table_totals(warehouse: Tables) -> DataFrame:
     """Each table's ``row_count`` and ``id_total``, a checksum for comparing two loads."""
     ids = stack({name: warehouse[name].select("id") for name in TABLES}, "table_name")
     totals = ids.groupBy("table_name").agg(
@@ -131,44 +137,39 @@ def table_totals(warehouse: Warehouse) -> DataFrame:
     return with_every_key(totals, table_name=TABLES)
 
 
-class _Refresh:
-    """The draft version of one refresh, and the unpurged tables that it keeps inside."""
-
-    def __init__(self, feed: DataFrame, warehouse_dir: str, run_id: str | None) -> None:
-        self.spark = feed.sparkSession
-        self.draft = draft_version(self.spark, warehouse_dir, run_id)
-        self._feed = feed
-        self._unpurged = TableFolder(self.spark, posixpath.join(self.draft.path, "unpurged"))
-        self._own_folders = OwnFolders(self.spark)
-
-    def build(self, builders: Mapping[str, Callable[..., DataFrame]]) -> dict[str, DataFrame]:
-        def make(name: str, *parent: DataFrame) -> DataFrame:
-            return self._unpurged.write_once(name, lambda: builders[name](self._feed, *parent))
+def _index(feed: DataFrame, name: str, parents: DataFrame) -> DataFrame:
+    """The few columns of an unpurged table that the purge and the summary need."""
+    if name == "order_headers":
+        return materialize(tables.build_orders(feed, parents).select("id", "order_date"), name)
+    if name == "order_items":
+        return materialize(tables.index_order_items(feed, parents), name)
+    return tables.number_shipments(tables.collapse_shipments(feed).select("order_id"), parents)
 
-        self._own_folders.create(self._unpurged.path)
-        return tables.parents_first(self.spark, make)
 
-    def publish(
-        self, unpurged: Warehouse, incomplete: list[str], on_written: Progress | None = None
-    ) -> DataFrame:
-        purged = purge_months(unpurged, incomplete)
-
-        def write(name: str) -> DataFrame:
-            written = self.draft.write_once(name, lambda: purged[name])
-            if on_written:
-                on_written(name)
-            return written
-
-        parents = [name for name in TABLES if name not in PURGED_TABLES]
-        kept = run_for_each(self.spark, write, parents)
-        kept |= run_for_each(self.spark, write, PURGED_TABLES)
+def _remaining_tables(feed: DataFrame, loaded: Tables) -> dict[str, Callable[[], DataFrame]]:
+    """How to build the three purged tables and the quarantines, given the indexes."""
+    months = purge.find_incomplete_months(loaded)
+    orders = loaded["order_headers"]
+    purged = materialize(purge.orders_in_months(loaded, months).select("id"), "purged_ids")
+    return {
+        "order_headers": lambda: tables.build_orders(feed, loaded["customers"]).where(
+            ~purge.is_placed_in(months)
+        ),
+        "order_items": lambda: without_parent(
+            tables.build_order_items(feed, orders).drop("contested"), "order_id", purged
+        ),
+        "shipping": lambda: (
+            without_parent(loaded["shipping"], "order_id", purged)
+            .join(tables.collapse_shipments(feed), "order_id")
+            .select(*TABLES["shipping"].columns)
+        ),
+        "categories_quarantine": lambda: tables.losing_category_names(feed, loaded["categories"]),
+        "order_items_quarantine": lambda: tables.losing_item_versions(
+            feed, orders, loaded["order_items"].where(F.col("copies") > 1)
+        ),
+    }
 
-        loaded = table_totals(unpurged).selectExpr("table_name", "row_count AS rows_loaded")
-        totals = table_totals(Warehouse.of(**kept)).withColumnRenamed("row_count", "rows_kept")
-        summary = self.draft.write("load_summary", loaded.join(totals, "table_name"))
-        self.draft.publish()
-        self.discard_unpurged()
-        return summary
 
-    def discard_unpurged(self) -> None:
-        self._own_folders.discard(self._unpurged.path)
+def _summarise(loaded: Tables, kept: Tables) -> DataFrame:
+    before = table_totals(loaded).select("table_name", F.col("row_count").alias("rows_loaded"))
+    return before.join(table_totals(kept).withColumnRenamed("row_count", "rows_kept"), "table_name")

@@ -10,36 +10,43 @@ from pyspark.sql import functions as F
 from shiplag.functions.conditions import all_of
 from shiplag.functions.numbers import or_zero, same_sum
 from shiplag.load import merge
-from shiplag.reports.revenue import revenue_by_month
+from shiplag.reports.revenue import monthly_revenue, revenue_by_month
 from shiplag.session import run_together
-from shiplag.sources.storage import materialize
-from shiplag.sources.versions import draft_version, publish_table, published_version
+from shiplag.sources.storage import materialize, releasing_intermediates
+from shiplag.sources.versions import publish_table, publish_tables, published_version
 from shiplag.sources.warehouse import Warehouse
 
-MEASURES = ("lines", "revenue", "at_risk")
+MONTHLY_TABLE = "monthly_revenue"
+AMOUNTS = ("total_revenue", "revenue_at_risk")
+MEASURES = {"lines": "line_count", "revenue": "total_revenue", "at_risk": "revenue_at_risk"}
 
 
+@releasing_intermediates()
 def restate_monthly_revenue(feed: DataFrame, stored: Warehouse, output_dir: str) -> DataFrame:
-    """Apply a feed to the ``monthly_revenue`` table in a folder, and show how each month moved.
+    """Show how a feed moves each month of the stored tables, and apply that to a folder's table.
 
-    A folder without that table first gets the stored warehouse's. Changed and new months are
-    upserted and months left without lines are removed, so the same feed again changes nothing.
+    The table is the ``monthly_revenue`` that the forecast job publishes; a folder without it first
+    gets the stored warehouse's. Changed and new months are upserted and months left without lines
+    are removed, so the same feed again changes nothing and shows the same movements.
     """
     spark = feed.sparkSession
     before, after = run_together(
         spark,
-        lambda: _published_months(stored, output_dir),
+        lambda: _months(stored),
         lambda: _months(_with_feed(feed, stored)),
     )
-    sides = _suffixed(before, "before").join(_suffixed(after, "after"), "order_month", "full")
-    names = [f"{measure}_{side}" for measure in MEASURES for side in ("before", "after")]
-    figures = [or_zero(name).alias(name) for name in names]
-
-    draft = draft_version(spark, output_dir)
-    movements = draft.write("movements", sides.select("order_month", *figures))
-    draft.write("monthly_revenue", _restated(movements))
-    draft.publish()
-    return movements
+    published = _published_months(before, output_dir)
+    sides = before.alias("before").join(after.alias("after"), "order_month", "full")
+    figures = [
+        or_zero(f"{side}.{column}").alias(f"{measure}_{side}")
+        for measure, column in MEASURES.items()
+        for side in ("before", "after")
+    ]
+    outputs = {
+        "movements": sides.select("order_month", *figures),
+        MONTHLY_TABLE: _restated(published, after),
+    }
+    return publish_tables(spark, output_dir, outputs)["movements"]
 
 
 def _with_feed(feed: DataFrame, stored: Warehouse) -> Warehouse:
@@ -57,33 +64,22 @@ def _with_feed(feed: DataFrame, stored: Warehouse) -> Warehouse:
 
 def _months(warehouse: Warehouse) -> DataFrame:
     months = materialize(revenue_by_month(warehouse), "revenue_by_month")
-    return months.dropna(subset="order_month").select(
-        "order_month",
-        F.col("line_count").alias("lines"),
-        F.col("total_revenue").alias("revenue"),
-        F.col("revenue_at_risk").alias("at_risk"),
-    )
-
-
-def _published_months(stored: Warehouse, output_dir: str) -> DataFrame:
-    version = published_version(stored.order_headers.sparkSession, output_dir)
-    if version:
-        return version.read("monthly_revenue")
-    return publish_table(_months(stored), output_dir, "monthly_revenue")
-
+    return months.dropna(subset="order_month")
 
-def _suffixed(months: DataFrame, side: str) -> DataFrame:
-    return months.withColumnsRenamed({measure: f"{measure}_{side}" for measure in MEASURES})
 
+def _published_months(before: DataFrame, output_dir: str) -> DataFrame:
+    version = published_version(before.sparkSession, output_dir)
+    if version and version.holds(MONTHLY_TABLE):
+        return version.read(MONTHLY_TABLE)
+    return publish_table(monthly_revenue(before), output_dir, MONTHLY_TABLE)
 
-def _restated(movements: DataFrame) -> DataFrame:
-    def sides(measure: str) -> tuple[Column, Column]:
-        return F.col(f"{measure}_before"), F.col(f"{measure}_after")
 
-    is_unmoved = all_of(same_sum(*sides(measure)) for measure in MEASURES)
+def _restated(published: DataFrame, after: DataFrame) -> DataFrame:
+    """The months of ``after``, where those that have not moved keep their published figures."""
+    is_unmoved = all_of(same_sum(F.col(f"old.{name}"), F.col(f"new.{name}")) for name in AMOUNTS)
 
-    def current(measure: str) -> Column:
-        before, after = sides(measure)
-        return F.when(is_unmoved, before).otherwise(after).alias(measure)
+    def current(name: str) -> Column:
+        return F.when(is_unmoved, F.col(f"old.{name}")).otherwise(F.col(f"new.{name}")).alias(name)
 
-    return movements.where(F.col("lines_after") > 0).select("order_month", *map(current, MEASURES))
+    months = after.alias("new").join(published.alias("old"), "order_month", "left")
+    return monthly_revenue(months.select("order_month", *map(current, AMOUNTS)))

@@ -90,7 +90,7 @@ def test_only_differing_versions_of_known_orders_are_quarantined(spark):
     orders = tables.build_orders(feed, tables.build_customers(feed))
     items = tables.build_order_items(feed, orders)
     assert rows_of(items, "id", "quantity", "sales") == [(1, 1, 9.0), (2, 1, 0.0)]
-    losers = tables.losing_item_versions(feed, orders, items)
+    losers = tables.losing_item_versions(feed, orders, items.where("contested"))
     assert rows_of(losers, "id", "quantity", "sales") == [(1, 2, 1.0)]
     other_names = tables.losing_category_names(feed, tables.build_categories(feed))
     assert rows_of(other_names) == [(1, "Shoes")]

@@ -17,6 +17,7 @@ from shiplag.plans.refresh import (
 )
 from shiplag.plans.restatement import restate_monthly_revenue
 from shiplag.reports import queries as reports
+from shiplag.schema import TABLES
 from shiplag.sources.versions import published_version, read_published
 from shiplag.sources.warehouse import publish_warehouse
 from tests.builders import csv_line, line, make_feed, make_warehouse, worked_example, write_feed
@@ -50,12 +51,13 @@ def test_a_refresh_replaces_the_warehouse_and_keeps_personal_details_out(spark,
     assert rows_of(losers, "id", "quantity") == [(1, 2)]
     for path in (tmp_path / "warehouse").rglob("part-*.parquet"):
         assert "private" not in str(pq.read_table(path).to_pylist())
-        assert "unpurged" not in path.parts
     (quarantine,) = tmp_path.glob("warehouse-staging/*/status=quarantined")
     assert pq.read_table(quarantine)["line_text"].to_pylist() == lines[2:]
 
 
-def test_a_restarted_refresh_keeps_finished_tables_and_redoes_half_written_ones(spark, tmp_path):
+def test_a_restarted_refresh_keeps_finished_tables_and_redoes_half_written_ones(
+    spark, tmp_path, new_scratch
+):
     feed_path = write_feed(tmp_path / "feed.parquet", worked_example())
     warehouse_dir = str(tmp_path / "warehouse")
     with pytest.raises(Stop):
@@ -73,6 +75,9 @@ def test_a_restarted_refresh_keeps_finished_tables_and_redoes_half_written_ones(
     assert published_version(spark, warehouse_dir).path == str(draft)
     assert set((draft / "products.parquet").iterdir()) == finished
     assert open_warehouse(spark, warehouse_dir).order_items.count() == 11
+    extras = {"categories_quarantine", "order_items_quarantine", "load_summary"}
+    assert {path.stem for path in draft.iterdir() if path.is_dir()} == {*TABLES, *extras}
+    assert new_scratch() == []
 
 
 def test_a_stopped_refresh_is_not_resumed_for_a_changed_feed(spark, tmp_path):
@@ -114,6 +119,19 @@ def test_an_increment_is_applied_once_however_often_it_runs(spark, tmp_path):
     assert rows_of(open_warehouse(spark, folder).shipping, "id", "order_id") == [(1, 1), (2, 2)]
 
 
+def test_merges_write_only_new_items_and_survive_moving_the_warehouse(spark, tmp_path, new_scratch):
+    folder = tmp_path / "warehouse"
+    publish_warehouse(spark, make_warehouse(spark), str(folder))
+    for item in (2, 3):
+        load_increment(make_feed(spark, [line(item_id=1), line(item_id=item)]), str(folder))
+
+    files = [path for path in folder.glob("v*/order_items*/*.parquet") if "parts" not in str(path)]
+    assert sorted(key for path in files for key in pq.read_table(path)["id"].to_pylist()) == [1, 2, 3]
+    assert new_scratch() == []
+    moved = str(folder.rename(tmp_path / "moved"))
+    assert rows_of(open_warehouse(spark, moved).order_items, "id") == [(1,), (2,), (3,)]
+
+
 def test_the_newer_export_wins_a_merge(spark, tmp_path):
     warehouse_dir, exports = str(tmp_path / "warehouse"), tmp_path / "in"
     publish_warehouse(spark, make_warehouse(spark), warehouse_dir)
@@ -142,18 +160,21 @@ def test_an_increment_that_breaks_a_constraint_is_not_published(spark, tmp_path)
     assert published_version(spark, folder).number == 1
 
 
-def test_a_corrected_date_moves_revenue_and_removes_the_emptied_month(spark, tmp_path):
-    folder, stored = str(tmp_path), make_warehouse(spark)
+@pytest.mark.parametrize("has_forecast", [False, True])
+def test_a_corrected_date_moves_revenue_and_removes_the_emptied_month(spark, tmp_path, has_forecast):
+    folder, stored = str(tmp_path / "out"), make_warehouse(spark)
     feed = make_feed(spark, [line(order_date="2/1/2024 0:00", product_id=1, product_price=12)])
-
-    assert rows_of(restate_monthly_revenue(feed, stored, folder)) == [
-        ("2024-01", 1, 0, 10.0, 0.0, 10.0, 0.0),
-        ("2024-02", 0, 1, 0.0, 12.0, 0.0, 12.0),
-    ]
-    assert rows_of(restate_monthly_revenue(feed, stored, folder)) == [
-        ("2024-02", 1, 1, 12.0, 12.0, 12.0, 12.0)
-    ]
-    assert rows_of(read_published(spark, folder, "monthly_revenue")) == [("2024-02", 1, 12.0, 12.0)]
+    if has_forecast:
+        publish_warehouse(spark, stored, str(tmp_path / "warehouse"))
+        analysis.run_revenue_forecast(spark, str(tmp_path / "warehouse"), folder)
+
+    for _ in range(2):
+        assert rows_of(restate_monthly_revenue(feed, stored, folder)) == [
+            ("2024-01", 1, 0, 10.0, 0.0, 10.0, 0.0),
+            ("2024-02", 0, 1, 0.0, 12.0, 0.0, 12.0),
+        ]
+        published = read_published(spark, folder, "monthly_revenue")
+        assert rows_of(published) == [("2024-02", 12.0, 12.0, 0)]
 
 
 def test_a_second_report_run_replaces_every_report_even_by_an_empty_one(
