@@ -10,7 +10,7 @@ from shiplag.classifier.model import THRESHOLD, load_model
 from shiplag.functions.text import is_filled, leading_integer
 from shiplag.sources.warehouse import open_warehouse
 from shiplag.streaming.job import FeedJob
-from shiplag.streaming.tables import Layout, UpsertTable
+from shiplag.streaming.tables import IndexedTable, Layout, UpsertTable
 
 
 def _first_and_riskiest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -64,17 +64,18 @@ class LateRiskAlerts(FeedJob):
     ) -> None:
         super().__init__(spark, output_dir)
         self._warehouse = open_warehouse(spark, warehouse_dir)
-        self._probability = load_model(spark, model_dir).probability()
-        self._items = UpsertTable(spark, self._path("scored_items"), SCORED_ITEMS)
+        self._model = load_model(spark, model_dir)
+        self._items = IndexedTable(spark, self._path("scored_items"), SCORED_ITEMS)
         self._alerts = UpsertTable(spark, self._path("alerts"), ALERTS)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         rows = batch.where(is_filled("order_id"))
-        scored = feed_lines(rows, self._warehouse, "order_id", "received_at").select(
+        lines = feed_lines(rows, self._warehouse, "order_id", "received_at")
+        scored = self._model.predict(lines).select(
             "item_id",
             leading_integer("order_id").alias("order_id"),
             F.col("received_at").alias("first_received"),
-            self._probability.alias("max_probability"),
+            F.col("probability").alias("max_probability"),
         )
         # The signs of an item that was scored before cancel out, so it is not counted again.
         changes = self._items.upsert_with_changes(scored, batch_id).withColumns(

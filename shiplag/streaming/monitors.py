@@ -25,9 +25,11 @@ from shiplag.operators.joins import lookup
 from shiplag.reports.grains import catalogue, has_late_status
 from shiplag.schema import MAIN_MODES
 from shiplag.sources.feed import drop_header_rows
+from shiplag.sources.storage import fingerprint, table_path
+from shiplag.sources.versions import current_tables
 from shiplag.sources.warehouse import open_warehouse
 from shiplag.streaming.job import FeedJob
-from shiplag.streaming.tables import Layout, ReportTable, UpsertTable
+from shiplag.streaming.tables import IndexedTable, Layout, ReportTable, UpsertTable
 
 
 class Monitor(FeedJob):
@@ -39,18 +41,22 @@ class Monitor(FeedJob):
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         super().__init__(spark, output_dir)
-        self._facts = UpsertTable(spark, self._path("facts"), self.fact_layout)
+        self._facts = IndexedTable(spark, self._path("facts"), self.fact_layout)
         self._totals = UpsertTable(spark, self._path("totals"), self.total_layout)
         self._report = ReportTable(spark, self._path("report"), self.report_schema)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         changes = self._facts.upsert_with_changes(self.facts(batch), batch_id)
-        self._totals.upsert(self.contributions(changes), batch_id)
-        self._report.replace(self.report(self._totals.read()), batch_id)
+        moved = self._totals.upsert(self.contributions(changes), batch_id)
+        self._report.replace(self._next_report(moved, batch_id), batch_id)
 
     def result(self) -> DataFrame:
         return self._report.read()
 
+    def _next_report(self, moved: DataFrame, batch_id: int) -> DataFrame:
+        """The whole report after a batch that added ``moved`` to the totals."""
+        return self.report(self._totals.read())
+
     @abstractmethod
     def facts(self, feed: DataFrame) -> DataFrame:
         """The facts that feed rows state."""
@@ -102,7 +108,8 @@ class MonthlyRevenueAtRisk(Monitor):
     """Revenue and revenue at risk per month, by the latest version of each item.
 
     The totals are whole units per month and product, which corrections cannot make drift. They
-    are priced from the warehouse's catalogue as it is published at the time of each report.
+    are priced from the warehouse's catalogue as it is published at the time of each report. A
+    batch prices only the months that it touches and those last priced from other catalogue files.
     """
 
     columns = (
@@ -120,18 +127,35 @@ class MonthlyRevenueAtRisk(Monitor):
         collapse=latest_row,
     )
     total_layout = Layout(
-        keys="product_id bigint, order_month string, flag bigint",
+        keys="order_month string, product_id bigint, flag bigint",
         values="line_count bigint, units decimal(38,0)",
         collapse=summed_values,
     )
     report_schema = (
         "order_month string, line_count bigint, unpriced_lines bigint, total_revenue double,"
-        " revenue_at_risk double"
+        " revenue_at_risk double, catalogue_id string"
     )
 
     def __init__(self, spark: SparkSession, output_dir: str, warehouse_dir: str) -> None:
         super().__init__(spark, output_dir)
+        self._totals = IndexedTable(spark, self._path("totals"), self.total_layout)
         self._warehouse_dir = warehouse_dir
+        self._tables = current_tables(spark, warehouse_dir)
+
+    def result(self) -> DataFrame:
+        return super().result().drop("catalogue_id")
+
+    def _next_report(self, moved: DataFrame, batch_id: int) -> DataFrame:
+        self._tables = current_tables(self.spark, self._warehouse_dir)
+        catalogue_id = fingerprint(self.spark, table_path(self._tables.path, "products"))
+        previous = self._report.read(before=batch_id)
+        outdated = previous.where(F.col("catalogue_id") != catalogue_id)
+        due = moved.select("order_month").union(outdated.select("order_month")).distinct()
+        # The calendar bounds the number of months.
+        repriced = self.report(self._totals.current_rows(F.broadcast(due), batch_id))
+        return previous.join(due, "order_month", "left_anti").unionByName(
+            repriced.withColumn("catalogue_id", F.lit(catalogue_id))
+        )
 
     def facts(self, feed: DataFrame) -> DataFrame:
         return (
@@ -152,7 +176,7 @@ class MonthlyRevenueAtRisk(Monitor):
         return changes.withColumns({"line_count": F.col("sign"), "units": units})
 
     def report(self, totals: DataFrame) -> DataFrame:
-        products = catalogue(open_warehouse(self.spark, self._warehouse_dir))
+        products = catalogue(open_warehouse(self.spark, self._tables.path))
         price, lines = F.col("product_price"), F.col("line_count")
         revenue = or_zero(price * F.col("units"))
         return (

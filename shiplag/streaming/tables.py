@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shiplag.functions.conditions import any_of
 from shiplag.operators.frames import literal_frame
+from shiplag.schema import INTEGER
 from shiplag.sources import storage
 
 COMMITTED = "_COMMITTED"
@@ -26,10 +26,11 @@ FOLDER_NAME = re.compile(r"batches-(\d+)-(\d+)")
 # number of folders and the times a row is rewritten then grow with the logarithm of the batches.
 COMPACTION_FAN_IN = 8
 
-# Looking up a batch's earlier rows skips the files outside its id ranges. Ids are grouped into
-# ranges of 2^26, and with more ranges than fit in a filter the whole table is searched.
-ID_RANGE_BITS = 26
-MAX_ID_RANGES = 64
+# An index tells which files hold which blocks of 2^10 consecutive ids.
+INDEX = "_index/blocks.parquet"
+BLOCK_BITS = 10
+
+Filter = Callable[[DataFrame], DataFrame]
 
 
 class Layout(NamedTuple):
@@ -77,18 +78,24 @@ class BatchTable:
         return current
 
     def _scan(self, folders: Sequence[_Folder]) -> DataFrame:
-        if not folders:
+        return self._read([folder.path for folder in folders])
+
+    def _read(self, paths: Sequence[str]) -> DataFrame:
+        if not paths:
             return literal_frame(self._spark, [], self._schema)
-        return self._spark.read.schema(self._schema).parquet(*(folder.path for folder in folders))
+        return self._spark.read.schema(self._schema).parquet(*paths)
 
     def _write(self, rows: DataFrame, first: int, last: int) -> DataFrame:
         folder = _Folder(first, last, posixpath.join(self._path, f"batches-{first}-{last}"))
         if not self._is_committed(folder):
             self._own_folders.create(folder.path)
-            rows.select(*self._schema.names).write.mode("overwrite").parquet(folder.path)
+            self._store(rows.select(*self._schema.names), folder)
             storage.write_marker(self._spark, posixpath.join(folder.path, COMMITTED))
         return self._scan([folder])
 
+    def _store(self, rows: DataFrame, folder: _Folder) -> None:
+        rows.write.mode("overwrite").parquet(folder.path)
+
     def _supersede(self, folders: list[_Folder]) -> None:
         """Delete what was superseded last time, which leaves readers a batch to finish in."""
         for folder in self._superseded:
@@ -102,9 +109,9 @@ class BatchTable:
 class ReportTable(BatchTable):
     """A small table that every micro-batch replaces as a whole."""
 
-    def read(self) -> DataFrame:
-        """The rows as of the last batch."""
-        return self._scan(self._current_folders())
+    def read(self, before: int | None = None) -> DataFrame:
+        """The rows as of the last batch, or the last before the given one."""
+        return self._scan(self._current_folders(before))
 
     def replace(self, rows: DataFrame, batch_id: int) -> None:
         """Make ``rows`` the whole table."""
@@ -124,36 +131,18 @@ class UpsertTable(BatchTable):
         """The current row of every key."""
         return self._collapse(self._scan(self._current_folders()), self._keys)
 
-    def history(self, before: int) -> DataFrame:
-        """What the batches before the given one wrote, with one row per key and folder."""
-        return self._scan(self._current_folders(before))
-
-    def upsert(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Merge a batch's rows in, and return them as written, one per key."""
-        self._compact(before=batch_id)
-        return self._write(self._collapsed_in_order(rows), batch_id, batch_id)
+    def upsert(self, rows: DataFrame, batch_id: int, retain: Filter | None = None) -> DataFrame:
+        """Merge a batch's rows in, and return them as written, one per key.
 
-    def upsert_with_changes(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Upsert, and return each touched key's old row with ``sign`` -1 and its new one with +1.
-
-        Adding the signed rows to a total keeps it exact when a correction moves a key from one
-        group to another. The first key column must be an integer id.
+        If earlier batches are compacted on the way, ``retain`` chooses the rows still needed.
         """
-        arrived = self.upsert(rows, batch_id)
-        new = arrived.withColumn("sign", F.lit(1))
-        if not self._current_folders(before=batch_id):
-            return new
-        nearby = self.history(batch_id).where(_within_id_ranges(arrived, self._keys[0]))
-        old = nearby.join(arrived, self._keys, "left_semi").select(*arrived.columns)
-        on_both_sides = old.withColumn("sign", F.explode(F.lit([-1, 1])))
-        changes = self._collapse(new.unionByName(on_both_sides), [*self._keys, "sign"])
-        return changes.select(*new.columns)
+        self._compact(batch_id, retain)
+        return self._write(self._collapsed(rows), batch_id, batch_id)
 
-    def _collapsed_in_order(self, rows: DataFrame) -> DataFrame:
-        collapsed = self._collapse(rows.select(*self._schema.names), self._keys)
-        return collapsed.sortWithinPartitions(*self._keys)
+    def _collapsed(self, rows: DataFrame) -> DataFrame:
+        return self._collapse(rows.select(*self._schema.names), self._keys)
 
-    def _compact(self, before: int) -> None:
+    def _compact(self, before: int, retain: Filter | None) -> None:
         span = 1
         while before and before % (span * COMPACTION_FAN_IN) == 0:
             span *= COMPACTION_FAN_IN
@@ -162,18 +151,57 @@ class UpsertTable(BatchTable):
         first = before - span
         folders = [folder for folder in self._current_folders(before) if folder.first >= first]
         if len(folders) > 1:
-            self._write(self._collapsed_in_order(self._scan(folders)), first, before - 1)
+            rows = self._scan(folders)
+            self._write(self._collapsed(retain(rows) if retain else rows), first, before - 1)
             self._supersede(folders)
 
 
-def _within_id_ranges(rows: DataFrame, column: str) -> Column:
-    """A filter that Parquet statistics can answer and that every id of ``rows`` passes."""
-    ranges = (
-        rows.groupBy(F.shiftright(column, ID_RANGE_BITS))
-        .agg(F.min(column).alias("low"), F.max(column).alias("high"))
-        .limit(MAX_ID_RANGES + 1)
-        .collect()
-    )
-    if len(ranges) > MAX_ID_RANGES:
-        return F.lit(True)
-    return any_of(F.col(column).between(found.low, found.high) for found in ranges)
+class IndexedTable(UpsertTable):
+    """An ``UpsertTable`` in which a batch finds earlier rows without reading all of history.
+
+    Files hold disjoint ranges of the keys, and each folder has an index from the blocks of the
+    first key column to its files. A lookup joins the wanted blocks to the indexes and opens only
+    the files that it finds. If that column is not an integer, each value is a block.
+    """
+
+    def earlier_rows(self, wanted: DataFrame, before: int) -> DataFrame:
+        """What batches before the given one wrote for the ``wanted`` keys, once per folder.
+
+        ``wanted`` has the first key column, and may have further ones.
+        """
+        indexes = [posixpath.join(folder.path, INDEX) for folder in self._current_folders(before)]
+        if not indexes:
+            return self._read([])
+        index = self._spark.read.schema("block bigint, file string").parquet(*indexes)
+        hits = index.join(wanted.select(self._block()).distinct(), "block", "left_semi")
+        files = hits.select("file").distinct().collect()
+        rows = self._read([posixpath.join(self._path, found.file) for found in files])
+        return rows.join(wanted, wanted.columns, "left_semi").select(*rows.columns)
+
+    def current_rows(self, wanted: DataFrame, batch_id: int) -> DataFrame:
+        """The row of each of the ``wanted`` keys once the given batch is written."""
+        return self._collapsed(self.earlier_rows(wanted, before=batch_id + 1))
+
+    def upsert_with_changes(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Upsert, and return each touched key's old row with ``sign`` -1 and its new one with +1.
+
+        Adding the signed rows to a total keeps it exact when a correction moves a key from one
+        group to another.
+        """
+        arrived = self.upsert(rows, batch_id)
+        new = arrived.withColumn("sign", F.lit(1))
+        old = self.earlier_rows(arrived.select(*self._keys), batch_id)
+        on_both_sides = old.withColumn("sign", F.explode(F.lit([-1, 1])))
+        changes = self._collapse(new.unionByName(on_both_sides), [*self._keys, "sign"])
+        return changes.select(*new.columns)
+
+    def _store(self, rows: DataFrame, folder: _Folder) -> None:
+        super()._store(rows.orderBy(*self._keys), folder)
+        file = F.concat_ws("/", F.lit(posixpath.basename(folder.path)), "_metadata.file_name")
+        index = self._scan([folder]).select(self._block(), file.alias("file")).distinct()
+        index.write.parquet(posixpath.join(folder.path, INDEX))
+
+    def _block(self) -> Column:
+        key = self._keys[0]
+        is_id = self._schema[key].dataType == INTEGER
+        return (F.shiftright(key, BLOCK_BITS) if is_id else F.xxhash64(key)).alias("block")

@@ -1,12 +1,15 @@
 """Keeping the items and orders tables current."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shiplag.load.rules import feed_columns, usable_rows
 from shiplag.operators.collapse import latest_row, smallest_values
-from shiplag.operators.joins import mark_parent, with_parent, without_parent
+from shiplag.operators.joins import with_parent, without_parent
+from shiplag.session import run_together
+from shiplag.sources.storage import materialize, releasing_intermediates
 from shiplag.streaming.job import FeedJob
-from shiplag.streaming.tables import Layout, UpsertTable
+from shiplag.streaming.tables import IndexedTable, Layout, UpsertTable
 
 ITEMS = Layout(
     keys="id bigint",
@@ -20,7 +23,7 @@ ORDER_DETAILS = (
     " market string, profit_per_order double"
 )
 ORDERS = Layout("id bigint", f"customer_id bigint, {ORDER_DETAILS}", smallest_values)
-HELD_ORDERS = Layout("id bigint, customer_id bigint", ORDER_DETAILS, smallest_values)
+HELD_ORDERS = Layout("customer_id bigint, id bigint", ORDER_DETAILS, smallest_values)
 CUSTOMER_IDS = Layout("id bigint", "", smallest_values)
 
 
@@ -44,32 +47,39 @@ class CurrentOrders(FeedJob):
     """The orders table, equal at all times to a full load of everything received.
 
     A line counts once its customer has been seen with complete details. Until then it waits, and
-    the batch that first brings the customer releases it.
+    the batch that first brings the customer releases it. Released rows leave the waiting table at
+    its next compaction. A batch reads only the files that can hold its own customers.
     """
 
     columns = feed_columns("customers", "order_headers")
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         super().__init__(spark, output_dir)
-        self._customers = UpsertTable(spark, self._path("customer_ids"), CUSTOMER_IDS)
-        self._held = UpsertTable(spark, self._path("held_orders"), HELD_ORDERS)
+        self._customers = IndexedTable(spark, self._path("customer_ids"), CUSTOMER_IDS)
+        self._held = IndexedTable(spark, self._path("held_orders"), HELD_ORDERS)
         self._orders = UpsertTable(spark, self._path("order_headers"), ORDERS)
 
+    @releasing_intermediates()
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        earlier = self._customers.history(before=batch_id)
-        seen = usable_rows(batch, "customers").select("id").distinct()
+        orders = smallest_values(usable_rows(batch, "order_headers"), ["id", "customer_id"])
+        orders, seen = run_together(
+            self.spark,
+            lambda: materialize(orders, "orders"),
+            lambda: materialize(usable_rows(batch, "customers").select("id").distinct(), "seen"),
+        )
+        earlier = self._customers.earlier_rows(seen.union(_buyers(orders)), before=batch_id)
+        earlier = materialize(earlier, "earlier")
         first_seen = self._customers.upsert(seen.join(earlier, "id", "left_anti"), batch_id)
-        known = earlier.unionByName(first_seen)
-        released = with_parent(self._held.history(before=batch_id), "customer_id", first_seen)
+        known = earlier.union(first_seen)
+        released = self._held.earlier_rows(first_seen.toDF("customer_id"), before=batch_id)
 
-        orders = smallest_values(usable_rows(batch, "order_headers"), ["id", "customer_id"])
-        orders = mark_parent(orders, "customer_id", known, "is_known").persist()
-        try:
-            accepted = orders.where("is_known").drop("is_known").unionByName(released)
-            self._orders.upsert(accepted, batch_id)
-            self._held.upsert(orders.where("NOT is_known"), batch_id)
-        finally:
-            orders.unpersist()
+        def unreleased(held: DataFrame) -> DataFrame:
+            arrived = self._customers.earlier_rows(_buyers(held), before=batch_id)
+            return without_parent(held, "customer_id", arrived)
+
+        accepted = with_parent(orders, "customer_id", known).unionByName(released)
+        self._orders.upsert(accepted, batch_id)
+        self._held.upsert(without_parent(orders, "customer_id", known), batch_id, unreleased)
 
     def result(self) -> DataFrame:
         return self._orders.read()
@@ -77,3 +87,7 @@ class CurrentOrders(FeedJob):
     def waiting(self) -> DataFrame:
         """The orders whose customer has still not been seen."""
         return without_parent(self._held.read(), "customer_id", self._customers.read())
+
+
+def _buyers(orders: DataFrame) -> DataFrame:
+    return orders.select(F.col("customer_id").alias("id"))

@@ -12,7 +12,7 @@ from shiplag.streaming import monitors, tables
 from shiplag.streaming.health import FeedHealth
 from shiplag.streaming.ingest import CsvIngest
 from shiplag.streaming.job import Pace
-from shiplag.streaming.tables import Layout, ReportTable, UpsertTable
+from shiplag.streaming.tables import IndexedTable, Layout, ReportTable, UpsertTable
 from shiplag.streaming.upserts import CurrentItems, CurrentOrders
 from tests.builders import csv_line, header_row, line, make_feed, make_warehouse, write_feed
 from tests.compare import assert_matches_sql, rows_of
@@ -167,10 +167,52 @@ def test_compaction_keeps_few_folders_and_every_batch_once(spark, tmp_path, monk
     assert {path.name for path in tmp_path.iterdir()} == read | {"batches-4-4", "batches-5-5"}
 
 
-@pytest.mark.parametrize("max_ranges", [64, 1], ids=["by id range", "whole table"])
-def test_changes_take_back_a_touched_keys_old_row(spark, tmp_path, monkeypatch, max_ranges):
-    monkeypatch.setattr(tables, "MAX_ID_RANGES", max_ranges)
-    table = UpsertTable(spark, str(tmp_path), Layout("id bigint", "n bigint", largest_values))
+def test_one_old_resend_among_scattered_ids_opens_few_files(spark, tmp_path, configure, monkeypatch):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    monkeypatch.setattr(tables, "COMPACTION_FAN_IN", 4)
+    table = IndexedTable(spark, str(tmp_path), Layout("id bigint", "n bigint", largest_values))
+    apart = 2**30
+    for batch_id in range(6):
+        ids = spark.range(batch_id * 1000 * apart, (batch_id + 1) * 1000 * apart, apart)
+        table.upsert(ids.selectExpr("id", "1L AS n"), batch_id)
+
+    wanted = spark.range(apart // 2, 7000 * apart, 7 * apart).union(spark.range(apart, apart + 1))
+    earlier = table.earlier_rows(wanted, before=6)
+    assert rows_of(earlier) == [(apart, 1)]
+    assert (len(earlier.inputFiles()), len(table.read().inputFiles())) == (1, 24)
+
+
+def test_released_orders_leave_the_waiting_table_at_compaction(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "COMPACTION_FAN_IN", 2)
+    job = CurrentOrders(spark, str(tmp_path))
+    strangers = [line(order_id=key, customer=key, customer_city="") for key in (5, 6)]
+    for batch_id, rows in enumerate([strangers, [line(customer=5)], [line(customer=7)]]):
+        job.apply(make_feed(spark, rows), batch_id)
+    assert pq.read_table(tmp_path / "held_orders" / "batches-0-1")["id"].to_pylist() == [6]
+    job.apply(make_feed(spark, [line(customer=6)]), batch_id=3)
+    assert rows_of(job.result(), "id") == [(1,), (5,), (6,)]
+
+
+def test_untouched_months_are_priced_again_only_for_a_new_catalogue(spark, tmp_path):
+    class Watched(monitors.MonthlyRevenueAtRisk):
+        def report(self, totals):
+            priced.append([month for (month,) in rows_of(totals, "order_month")])
+            return super().report(totals)
+
+    priced, warehouse_dir = [], str(tmp_path / "warehouse")
+    job = Watched(spark, str(tmp_path / "out"), warehouse_dir)
+    for month, price in [(1, 10.0), (2, None), (3, 20.0)]:
+        if price:
+            warehouse = make_warehouse(spark, products=[{"product_price": price}])
+            publish_warehouse(spark, warehouse, warehouse_dir, ["products"])
+        sale = line(item_id=month, item_product_id=1, order_date=f"{month}/1/2024 0:00")
+        job.apply(make_feed(spark, [sale]), batch_id=month - 1)
+    assert priced == [["2024-01"], ["2024-02"], ["2024-01", "2024-02", "2024-03"]]
+    assert rows_of(job.result(), "total_revenue") == [(20.0,)] * 3
+
+
+def test_changes_take_back_a_touched_keys_old_row(spark, tmp_path):
+    table = IndexedTable(spark, str(tmp_path), Layout("id bigint", "n bigint", largest_values))
     far = 2**40
     table.upsert(pairs(spark, (-1, 1), (2, 1), (far, 5)), batch_id=0)
     table.upsert(pairs(spark, (-1, 2)), batch_id=1)
