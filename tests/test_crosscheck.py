@@ -27,6 +27,8 @@ SPECIAL_WHEN_EMPTY = [
     "avg_late_risk_rate",
     "customer_risk_ranking",
     "delivery_report_job",
+    "late_risk_drift_job",
+    "late_risk_one_hot",
     "feed_number_audit",
     "feed_reject_audit",
     "forecast_purge_effect",
@@ -46,6 +48,8 @@ CASES = [
     *((name, tables) for name in STATEMENTS for tables in ("data_dir", "odd_dir")),
     *((name, "empty_dir") for name in SPECIAL_WHEN_EMPTY),
 ]
+# The odd dates lie 8,000 years apart, which makes millions of days. Its odd cases are done by hand.
+CASES.remove(("daily_shipment_backlog", "odd_dir"))
 
 
 @pytest.fixture(scope="module")

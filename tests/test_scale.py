@@ -3,16 +3,19 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from shiplag import open_warehouse
 from shiplag.catalog import named_queries
-from shiplag.classifier.lines import training_lines
+from shiplag.classifier.lines import labelled_lines, training_lines
+from shiplag.load import merge
 from shiplag.load.purge import purge_months
 from shiplag.load.tables import build_departments
 from shiplag.reports import grains, mart, revenue
 from shiplag.sources.feed import read_feed
 from shiplag.sources.storage import materialize
+from tests.builders import line, make_feed
 
 QUERIES = named_queries()
 READ_ONLY = [
@@ -60,9 +63,21 @@ def skewed(spark, data_root):
 
 
 @pytest.mark.parametrize("name", READ_ONLY)
-def test_no_plan_pairs_all_rows_or_leaves_the_jvm(spark, small_data_dir, plan_of, name):
-    plan = plan_of(QUERIES[name](spark, small_data_dir))
-    assert not re.search("CartesianProduct|NestedLoopJoin|Python|InPandas|InArrow", plan)
+def test_no_plan_pairs_all_rows_or_leaves_the_jvm(spark, small_data_dir, plan_of, monkeypatch, name):
+    plans, write = [], DataFrameWriter.parquet
+
+    def explain_and_write(writer, path):
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    plans.append(plan_of(QUERIES[name](spark, small_data_dir)))
+    assert not re.search("CartesianProduct|NestedLoopJoin|Python|InPandas|InArrow", str(plans))
+
+
+def category_lines(warehouse):
+    lines = grains.order_lines(warehouse, grains.categorised_products(warehouse))
+    return lines.select("order_id", "category_name", "order_region", "delay_days")
 
 
 @pytest.mark.parametrize(
@@ -72,8 +87,10 @@ def test_no_plan_pairs_all_rows_or_leaves_the_jvm(spark, small_data_dir, plan_of
         (training_lines, {"product_id", "order_id", "customer_id"}),
         (mart.order_line_mart, {"product_id", "order_id", "customer_id"}),
         (lambda warehouse: purge_months(warehouse, ["2022-01"]).order_items, {"order_id"}),
+        (category_lines, {"product_id", "order_id"}),
+        (lambda warehouse: labelled_lines(warehouse).drop("item_id"), {"product_id", "order_id"}),
     ],
-    ids=["line revenue", "training lines", "mart", "purge"],
+    ids=["line revenue", "training lines", "mart", "purge", "category lines", "patterns"],
 )
 def test_every_join_on_a_hot_key_is_split(skewed, configure, plan_of, build, hot_keys):
     configure(MINIATURE_CLUSTER)
@@ -92,6 +109,27 @@ def test_lines_are_summed_before_they_are_shuffled_by_order(skewed, configure, p
     assert plan.count("Exchange") == 5
 
 
+@pytest.mark.parametrize(
+    "name, exchanges", [("category_region_delay", 10), ("department_scorecard", 8)]
+)
+def test_baskets_reuse_the_orders_partitioning(spark, data_dir, configure, plan_of, name, exchanges):
+    configure(MINIATURE_CLUSTER)
+    assert plan_of(QUERIES[name](spark, data_dir)).count("Exchange") == exchanges
+
+
+def test_total_revenue_reads_no_dates(spark, small_data_dir, plan_of):
+    assert "order_date" not in plan_of(QUERIES["revenue_at_risk"](spark, small_data_dir))
+
+
+def test_a_small_feed_is_merged_without_shuffling_stored_rows(spark, skewed, configure, plan_of):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "20k"})
+    feed = make_feed(spark, [line()])
+    orders = merge.merge_orders(feed, skewed.order_headers, skewed.customers)
+    items = merge.append_order_items(feed, skewed.order_items, skewed.order_headers)
+    for merged in (orders, items):
+        assert "hashpartitioning" not in plan_of(merged.where("action IN ('updated', 'unchanged')"))
+
+
 def test_a_load_reads_only_its_columns_and_filters_in_the_scan(spark, small_data_dir, plan_of):
     plan = plan_of(build_departments(read_feed(spark, small_data_dir)), "formatted")
     (columns,) = re.findall(r"ReadSchema: struct<(.*)>", plan)
