@@ -77,15 +77,15 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document lies in the training sequences."""
-    return packing_manifest(read_table(spark, data_dir, "documents"))
+    """Each piece's place in sequences of ``SEQUENCE_TOKENS`` tokens, with a checksum of its ids."""
+    pieces = checksummed_pieces(read_table(spark, data_dir, "documents"))
+    return packing.pack(pieces.drop("ids"), packing.Capacity(SEQUENCE_TOKENS))
 
 
-def packing_manifest(docs: DataFrame) -> DataFrame:
-    """Each piece's place in sequences of ``SEQUENCE_TOKENS`` tokens, with a checksum of its ids."""
+def checksummed_pieces(docs: DataFrame) -> DataFrame:
+    """Documents as pieces of at most ``SEQUENCE_TOKENS`` token ids, each with their CRC-32."""
     pieces = cut_into_pieces(docs, tokenizer_path(WORD_TOKENIZER), SEQUENCE_TOKENS)
-    listed = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return packing.pack(listed, packing.Capacity(tokens=SEQUENCE_TOKENS))
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -103,7 +103,7 @@ def test_groups_pack_tightly_whatever_the_partitioning(spark):
 
 
 def test_no_documents_give_no_pieces(spark):
-    assert queries.packing_manifest(documents(spark, [])).collect() == []
+    assert pack(queries.checksummed_pieces(documents(spark, []))).collect() == []
 
 
 def test_the_query_lists_every_piece_in_nearly_full_sequences(spark, small_data_dir, word_library):
