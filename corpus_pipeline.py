@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shiplag.llm import queries
 from shiplag.llm.exact_dedup import drop_exact_duplicates
+from shiplag.llm.packing import Capacity, pack
 from shiplag.llm.simhash import drop_near_duplicates
 from shiplag.llm.toxicity import drop_toxic
-from shiplag.sources.storage import materialize
+from shiplag.sources.storage import releasing_intermediates, scratch_dir, table_path, write_table
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,8 +34,8 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and give each of their pieces a place in a training sequence."""
-    return queries.packing_manifest(docs)
+    """Tokenise the documents and return each piece's ids with its place in a training sequence."""
+    return pack(queries.checksummed_pieces(docs), Capacity(queries.SEQUENCE_TOKENS))
 
 
 STAGES = [
@@ -46,8 +47,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a folder's documents, writing each result to the shared scratch folder."""
-    docs = queries.read_table(spark, sf_dir, "documents")
+    """Apply the stages to a folder's documents, writing each result to the shared scratch folder.
+
+    What a stage wrote for its own use is deleted as soon as its result is stored.
+    """
+    docs, folder = queries.read_table(spark, sf_dir, "documents"), scratch_dir(spark)
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        with releasing_intermediates():
+            docs = write_table(stage(spark, docs, sf_dir), table_path(folder, name))
     return docs
