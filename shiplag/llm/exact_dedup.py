@@ -80,7 +80,7 @@ def drop_exact_duplicates(
 
 
 def find_leaders(contents: Sequence[bytes], hashes: Sequence[int]) -> np.ndarray:
-    """For each content the index of the first equal one, by linear probing in a half-empty table."""
+    """For each content the index of the first equal one, found by linear probing."""
     slots = [-1] * (1 << (2 * len(contents)).bit_length())
     mask = len(slots) - 1
     leaders = np.empty(len(contents), np.int64)

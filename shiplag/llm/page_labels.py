@@ -21,6 +21,8 @@ def looks_like_spam(
     visible = F.lower(F.regexp_replace(html, MARKUP, " "))
     words = F.regexp_extract_all(visible, F.lit(r"\p{L}+"), 0)
     spam = F.lit(list(spam_words)).cast("array<string>")
+    # Wrapping the words in an array has them extracted once for both tests.
     return F.exists(
-        F.array(words), lambda shown: (F.array_size(shown) < min_words) | F.arrays_overlap(shown, spam)
+        F.array(words),
+        lambda shown: (F.array_size(shown) < min_words) | F.arrays_overlap(shown, spam),
     )

@@ -26,7 +26,7 @@ MAP_TABLE = "slot_map"
 
 @dataclass(frozen=True)
 class SlotMap:
-    """The shard and the measured bytes of each slot, and the hashes of the texts that are spread."""
+    """Each slot's shard and measured bytes, and the hashes of the texts that are spread."""
 
     version: int
     shard_of: list[int]

@@ -26,7 +26,7 @@ class SubwordHasher:
         self._in_word = np.array([*(category in "LMN" for category in categories), True])
 
     def buckets(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Buckets by n-gram size and place, ``NO_NGRAM`` where none starts, and each text's start."""
+        """The bucket or ``NO_NGRAM`` for each n-gram size and place, and each text's start."""
         lowered = [" " + text.lower() for text in texts]
         starts = np.cumsum([0, *map(len, lowered)])
         padded = "".join(lowered) + " " * NGRAM_SIZES.stop

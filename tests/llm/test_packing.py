@@ -95,7 +95,8 @@ def test_groups_pack_tightly_whatever_the_partitioning(spark):
     rows = [(doc_id, 0, rng.randint(1, 60), "clash") for doc_id in range(800)]
     rows += [(None, 0, 7, "clash")] * 400 + [(5, None, None, "clash")]
     schema = "doc_id long, piece int, length long, offset string"
-    one, many = (pack(frame(spark, rows, schema, n), Capacity(100), group_pieces=300) for n in (1, 3))
+    layouts = (frame(spark, rows, schema, parts) for parts in (1, 3))
+    one, many = (pack(pieces, Capacity(100), group_pieces=300) for pieces in layouts)
     assert rows_of(one) == rows_of(many)
     sizes = sequence_sizes(one.collect())
     assert sum(sizes) == sum(row[2] or 0 for row in rows) and max(sizes) <= 100

@@ -52,7 +52,8 @@ def test_invalid_utf8_is_read_as_replacement_characters(spark, byte_tokenizer, b
 
 def test_decoding_skips_unknown_ids_and_mends_cut_characters(spark, byte_tokenizer, byte_library):
     half = ids_of(byte_library, "🙂")[:1]
-    lists = frame(spark, enumerate([None, [], [64, None, -1, 99_999], half]), "n int, ids array<int>")
+    odd = [None, [], [64, None, -1, 99_999], half]
+    lists = frame(spark, enumerate(odd), "n int, ids array<int>")
     decoded = [text for _, text in rows_of(bpe.decode(lists, byte_tokenizer), "n", "text")]
     assert decoded == ["", "", "a", byte_library.decode(half)]
 

@@ -43,7 +43,8 @@ def test_every_shared_run_of_eight_words_is_found_where_it_lies(spark):
     for pair in range(50):
         passage = random_words(rng, 8)
         for doc_id, lead in ((pair, pair), (100 + pair, 7)):
-            rows.append((doc_id, " ".join(random_words(rng, lead) + passage + random_words(rng, 9))))
+            words = random_words(rng, lead) + passage + random_words(rng, 9)
+            rows.append((doc_id, " ".join(words)))
     found = shared_picks(with_fingerprints(documents(spark, rows))).collect()
     assert {(row.source_id, row.doc_id) for row in found} == {(i, 100 + i) for i in range(50)}
     assert all(row.position - 7 == row.source_position - row.source_id for row in found)
