@@ -130,8 +130,8 @@ def export_lines(files: DataFrame, encoding: str = "UTF-8") -> DataFrame:
 def parse_records(records: DataFrame) -> DataFrame:
     """Turn the texts of records into the rows of a staging table, each with its ``status``.
 
-    An empty field is ``''``, fields missing from a short record are null and extra ones are dropped.
-    Only staged records have fields, and only quarantined ones keep their text.
+    An empty field is ``''``, fields missing from a short record are null and extra ones are
+    dropped. Only staged records have fields, and only quarantined ones keep their text.
     """
     line, status = F.col("line_text"), F.col("status")
     unparsed = (
@@ -174,7 +174,8 @@ def read_export(
     if not export_format.multi_line:
         return Staging(parse_lines(lines))
     optional_return = export_format.line_ending in (None, "\r\n")
-    return Staging(parse_records(join_quoted_lines(lines, export_format.separator, optional_return)))
+    records = join_quoted_lines(lines, export_format.separator, optional_return)
+    return Staging(parse_records(records))
 
 
 def unread_files(spark: SparkSession, export_dir: str) -> DataFrame:

@@ -108,7 +108,8 @@ def _last_lines(lines: DataFrame) -> DataFrame:
     entries = splits.select(*SPLIT, _state(F.lit(0)).alias("entry"))
 
     is_inside = _state(F.col("entry")) == 1
-    last_line = F.when(is_inside & ~F.col("passes"), F.col("line")).otherwise(F.col("next_stop.line"))
+    is_last = is_inside & ~F.col("passes")
+    last_line = F.when(is_last, F.col("line")).otherwise(F.col("next_stop.line"))
     spanning = stepped.join(entries, list(SPLIT)).where(is_inside | starts)
     return spanning.select("position", last_line.alias("last_line"))
 

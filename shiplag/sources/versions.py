@@ -31,6 +31,7 @@ logger = logging.getLogger(__name__)
 
 PUBLISHED = "_PUBLISHED"
 VERSION_NAME = re.compile(r"v(\d+)-[\w.-]+")
+PARTS_SCHEMA = StructType().add("part", TEXT)
 
 
 class StaleDraftError(RuntimeError):
@@ -92,7 +93,7 @@ class Version(TableFolder):
         root = f"{posixpath.dirname(self.path)}/"
         paths = [*earlier.paths(name), *self.paths(f"{name}_added")]
         parts = [(path.removeprefix(root),) for path in paths]
-        self.write(f"{name}_parts", literal_frame(self.spark, parts, StructType().add("part", TEXT)))
+        self.write(f"{name}_parts", literal_frame(self.spark, parts, PARTS_SCHEMA))
         return added
 
     def publish(self) -> None:

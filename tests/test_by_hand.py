@@ -255,7 +255,8 @@ def test_resends_are_not_late_arrivals(spark):
 def test_conflicts_ignore_blanks_and_how_an_id_is_written(spark):
     cities = [("1", "Northby"), ("01", "northby"), ("1", ""), ("2", "Southby")]
     rows = make_feed(spark, [line(customer_id=key, customer_city=city) for key, city in cities])
-    check(feed.attribute_conflicts(rows), ("customer_id", 1, "customer_city", 2, "Northby", "northby"))
+    conflicts = feed.attribute_conflicts(rows)
+    check(conflicts, ("customer_id", 1, "customer_city", 2, "Northby", "northby"))
 
 
 def test_a_resent_order_is_compared_with_its_stored_items(spark, shop):
@@ -274,7 +275,8 @@ def test_each_line_of_a_file_is_of_one_kind(spark):
 
 def test_moving_back_starts_a_new_version_of_a_customer(spark):
     moves = [(1, "Northby"), (2, "Westby"), (2, "Southby"), (3, "Southby"), (4, "Northby")]
-    rows = [line(day, customer_city=city, market=day) for day, city in moves] + [line(5, customer=2)]
+    rows = [line(day, customer_city=city, market=day) for day, city in moves]
+    rows.append(line(5, customer=2))
     history = customer_history(make_feed(spark, rows * 2), make_warehouse(spark).customers)
     check(
         history.drop("segment", "state", "country"),

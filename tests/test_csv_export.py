@@ -150,7 +150,7 @@ def test_an_unclosed_quote_costs_only_its_own_line(spark, tmp_path, multi_line):
 
 
 @pytest.mark.parametrize("split_bytes", ["97", "128m"])
-def test_records_across_splits_are_those_of_reading_in_order(spark, tmp_path, configure, split_bytes):
+def test_splits_give_the_records_of_reading_in_order(spark, tmp_path, configure, split_bytes):
     configure({"spark.sql.files.maxPartitionBytes": split_bytes})
     draw = random.Random(5)
     # Made-up lines that open, continue, close and break quoted fields in every order.

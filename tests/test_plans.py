@@ -126,7 +126,8 @@ def test_merges_write_only_new_items_and_survive_moving_the_warehouse(spark, tmp
         load_increment(make_feed(spark, [line(item_id=1), line(item_id=item)]), str(folder))
 
     files = [path for path in folder.glob("v*/order_items*/*.parquet") if "parts" not in str(path)]
-    assert sorted(key for path in files for key in pq.read_table(path)["id"].to_pylist()) == [1, 2, 3]
+    written = [key for path in files for key in pq.read_table(path)["id"].to_pylist()]
+    assert sorted(written) == [1, 2, 3]
     assert new_scratch() == []
     moved = str(folder.rename(tmp_path / "moved"))
     assert rows_of(open_warehouse(spark, moved).order_items, "id") == [(1,), (2,), (3,)]
@@ -161,7 +162,7 @@ def test_an_increment_that_breaks_a_constraint_is_not_published(spark, tmp_path)
 
 
 @pytest.mark.parametrize("has_forecast", [False, True])
-def test_a_corrected_date_moves_revenue_and_removes_the_emptied_month(spark, tmp_path, has_forecast):
+def test_a_corrected_date_moves_revenue_out_of_its_month(spark, tmp_path, has_forecast):
     folder, stored = str(tmp_path / "out"), make_warehouse(spark)
     feed = make_feed(spark, [line(order_date="2/1/2024 0:00", product_id=1, product_price=12)])
     if has_forecast:

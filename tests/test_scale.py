@@ -63,7 +63,7 @@ def skewed(spark, data_root):
 
 
 @pytest.mark.parametrize("name", READ_ONLY)
-def test_no_plan_pairs_all_rows_or_leaves_the_jvm(spark, small_data_dir, plan_of, monkeypatch, name):
+def test_no_plan_pairs_all_rows_or_runs_python(spark, small_data_dir, plan_of, monkeypatch, name):
     plans, write = [], DataFrameWriter.parquet
 
     def explain_and_write(writer, path):
@@ -112,7 +112,7 @@ def test_lines_are_summed_before_they_are_shuffled_by_order(skewed, configure, p
 @pytest.mark.parametrize(
     "name, exchanges", [("category_region_delay", 10), ("department_scorecard", 8)]
 )
-def test_baskets_reuse_the_orders_partitioning(spark, data_dir, configure, plan_of, name, exchanges):
+def test_baskets_reuse_the_orders_shuffle(spark, data_dir, configure, plan_of, name, exchanges):
     configure(MINIATURE_CLUSTER)
     assert plan_of(QUERIES[name](spark, data_dir)).count("Exchange") == exchanges
 

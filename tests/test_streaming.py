@@ -167,7 +167,7 @@ def test_compaction_keeps_few_folders_and_every_batch_once(spark, tmp_path, monk
     assert {path.name for path in tmp_path.iterdir()} == read | {"batches-4-4", "batches-5-5"}
 
 
-def test_one_old_resend_among_scattered_ids_opens_few_files(spark, tmp_path, configure, monkeypatch):
+def test_an_old_resend_among_scattered_ids_opens_one_file(spark, tmp_path, configure, monkeypatch):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     monkeypatch.setattr(tables, "COMPACTION_FAN_IN", 4)
     table = IndexedTable(spark, str(tmp_path), Layout("id bigint", "n bigint", largest_values))
