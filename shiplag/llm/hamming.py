@@ -43,9 +43,11 @@ def near_links(fingerprints: DataFrame, radius: int, tile_size: int = TILE_SIZE)
     for side in ("left", "right"):
         members = tiles.select(F.col("tile").alias(f"{side}_tile"), F.col("members").alias(side))
         pairs = attach(pairs, members, [f"{side}_tile"])
-    return pairs.select("left", "right").mapInArrow(
+    links = pairs.select("left", "right").mapInArrow(
         lambda batches: _compare_all(batches, radius), "one long, other long"
     )
+    # A retried task may choose another forest, and a shuffle could mix the two and lose a link.
+    return materialize(links, "forest")
 
 
 def compare_tiles(left: np.ndarray, right: np.ndarray, radius: int) -> np.ndarray:

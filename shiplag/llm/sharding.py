@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shiplag.functions.constants import constant
 from shiplag.llm.columns import text_or_empty
 from shiplag.operators.numbering import number_rows
 from shiplag.sources.storage import materialize
@@ -87,7 +88,7 @@ def assign(records: DataFrame, slot_map: SlotMap, key: str = "doc_id") -> DataFr
     A record's shard depends only on its text, its id and the map, so repeated rows stay together.
     """
     slot = _slot(len(slot_map.shard_of), slot_map.spread, key)
-    shard = F.lit(np.array(slot_map.shard_of, np.int32))[slot]
+    shard = constant(slot_map.shard_of, "array<int>")[slot]
     return records.withColumns({"virtual_slot": slot, "shard": shard})
 
 
