@@ -6,7 +6,7 @@ A tree is one training sample. Its nodes are turns, and its tokens are laid out
   from the start of the token's own conversation, and the mask covers the assistant's texts.
 - ``nodes`` gives each turn's tokens as ``start`` and ``end``, its ``parent`` (-1 for the root)
   and its ``ancestors``: the intervals that it attends to besides, causally, itself.
-- ``conversations`` gives each conversation's id and last node, and ``tree_id`` is the first id.
+- ``conversations`` gives each conversation's ``conv_id``, ``part`` and last node, its ``leaf``.
 """
 
 from collections.abc import Iterable, Iterator
@@ -23,28 +23,30 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from shiplag.llm import chat_template
 from shiplag.llm.bpe import Codec
 from shiplag.llm.columns import text_or_empty
+from shiplag.llm.joins import attach
 from shiplag.llm.vocabulary import read_byte_bpe
+from shiplag.operators.numbering import number_rows
+from shiplag.sources.storage import materialize
 
 Turn = tuple[str, str]
 Tokens = tuple[np.ndarray, np.ndarray]
 
 ROWS_PER_BATCH = 128
+NAME = {"conv_id": pa.int64(), "part": pa.int64()}
 SPAN = [("start", pa.int32()), ("end", pa.int32())]
 NODE = pa.struct([*SPAN, ("parent", pa.int32()), ("ancestors", pa.list_(pa.struct(SPAN)))])
 TREES = pa.schema(
     {
-        "tree_id": pa.int64(),
         "token_ids": pa.list_(pa.int32()),
         "position_ids": pa.list_(pa.int32()),
         "loss_mask": pa.list_(pa.bool_()),
         "nodes": pa.list_(NODE),
-        "conversations": pa.list_(pa.struct({"conv_id": pa.int64(), "leaf": pa.int32()})),
+        "conversations": pa.list_(pa.struct([*NAME.items(), ("leaf", pa.int32())])),
     }
 )
 CONVERSATIONS = pa.schema(
     {
-        "conv_id": pa.int64(),
-        "tree_id": pa.int64(),
+        **NAME,
         "formatted": pa.string(),
         "turns": pa.list_(pa.struct({"role": pa.string(), "text": pa.string()})),
         "loss_text": pa.string(),
@@ -53,7 +55,11 @@ CONVERSATIONS = pa.schema(
 
 
 def format_conversations(
-    turns: DataFrame, tokenizer: str, max_tokens: int = 16_384, trained_role: str = "assistant"
+    turns: DataFrame,
+    tokenizer: str,
+    max_tokens: int = 16_384,
+    max_turns: int = 1_024,
+    trained_role: str = "assistant",
 ) -> DataFrame:
     """The prefix trees of a table of ``conv_id``, ``turn``, ``role`` and ``text``.
 
@@ -61,34 +67,34 @@ def format_conversations(
     with each task, each different first turn, and where a tree would pass ``max_tokens`` tokens or
     as many conversations, so a very common opening is spread over many trees and tasks.
 
-    Like a document, one conversation must fit a task; one over ``max_tokens`` stays whole. Null
-    roles and texts are empty, and the rows with a null id are one conversation. Every row is a
-    turn: null turn numbers come last, and equal ones are ordered by role and text.
+    A conversation of more than ``max_turns`` turns is cut into parts of so many, numbered from 0,
+    that are formatted like conversations. A part of more than ``max_tokens`` stays whole.
+
+    Null roles and texts are empty, and the rows with a null id are one conversation. Every row is
+    a turn: null turn numbers come last, and equal ones are ordered by role and text.
     """
+    if max_turns < 1:
+        raise ValueError("max_turns must be at least 1.")
     definition = turns.sparkSession.sparkContext.broadcast(read_byte_bpe(tokenizer))
-    said = F.struct(text_or_empty("role").alias("role"), text_or_empty("text").alias("text"))
-    placed = F.struct(F.col("turn").isNull(), "turn", said.alias("said"))
-    conversations = turns.groupBy(F.col("conv_id").cast("long").alias("conv_id")).agg(
-        F.sort_array(F.collect_list(placed))["said"].alias("turns")
-    )
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (
-            (conv_id.as_py(), [(turn["role"], turn["text"]) for turn in said.as_py()])
+            (name, [(turn["role"], turn["text"]) for turn in said.as_py()])
             for batch in batches
-            for conv_id, said in zip(batch["conv_id"], batch["turns"])
+            for name, said in zip(batch.select(list(NAME)).to_pylist(), batch["turns"])
         )
         trees = _grow_trees(rows, Codec(definition.value), max_tokens, trained_role)
         return _batches((tree.as_row() for tree in trees), TREES)
 
     path = F.transform("turns", lambda turn: F.xxhash64(turn))
-    return conversations.orderBy(path, "conv_id").mapInArrow(build, from_arrow_schema(TREES))
+    in_order = _gather(turns, max_turns).orderBy(path, *NAME)
+    return in_order.mapInArrow(build, from_arrow_schema(TREES))
 
 
 def read_conversations(trees: DataFrame, tokenizer: str) -> DataFrame:
     """Each conversation of the trees, decoded from the tokens that its last turn attends to.
 
-    The columns are ``conv_id``, ``tree_id``, the ``formatted`` text, its parsed ``turns``, and
+    The columns are ``conv_id``, ``part``, the ``formatted`` text, its parsed ``turns``, and
     ``loss_text``, which is the unescaped text under the loss mask.
     """
     definition = trees.sparkSession.sparkContext.broadcast(read_byte_bpe(tokenizer))
@@ -98,10 +104,29 @@ def read_conversations(trees: DataFrame, tokenizer: str) -> DataFrame:
         stored = (tree for batch in batches for tree in batch.to_struct_array())
         return _batches((row for tree in stored for row in _unfold(tree, codec)), CONVERSATIONS)
 
-    needed = trees.select("tree_id", "token_ids", "loss_mask", "nodes", "conversations")
+    needed = trees.select("token_ids", "loss_mask", "nodes", "conversations")
     return needed.mapInArrow(read, from_arrow_schema(CONVERSATIONS))
 
 
+def _gather(turns: DataFrame, max_turns: int) -> DataFrame:
+    """Each part's turns in order. Overlong conversations are numbered by many tasks to cut them."""
+    said = F.struct(text_or_empty("role").alias("role"), text_or_empty("text").alias("text"))
+    rows = turns.select(
+        F.col("conv_id").cast("long"),
+        F.struct(F.col("turn").isNull(), "turn", said.alias("said")).alias("placed"),
+    )
+    sizes = rows.groupBy("conv_id").count()
+    overlong = materialize(sizes.where(F.col("count") > max_turns).drop("count"), "overlong")
+    whole = attach(rows, overlong, ["conv_id"], "left_anti").withColumn("part", F.lit(0))
+
+    numbered = number_rows(attach(rows, overlong, ["conv_id"]), rows.columns, "number")
+    starts = numbered.groupBy("conv_id").agg(F.min("number").alias("start"))
+    part = F.floor((F.col("number") - F.col("start")) / max_turns)
+    cut = attach(numbered, starts, ["conv_id"]).select(*rows.columns, part)
+    in_order = F.sort_array(F.collect_list("placed"))["said"]
+    return whole.union(cut).groupBy(*NAME).agg(in_order.alias("turns"))
+
+
 @dataclass
 class _Tree:
     """A tree that receives its conversations in depth-first order."""
@@ -117,7 +142,7 @@ class _Tree:
         differing = (i for i, (turn, step) in enumerate(zip(turns, self._path)) if turn != step[0])
         return next(differing, min(len(turns), len(self._path)))
 
-    def add(self, conv_id: int | None, shared: int, rest: list[tuple[Turn, Tokens]]) -> None:
+    def add(self, name: dict, shared: int, rest: list[tuple[Turn, Tokens]]) -> None:
         """Branch off the last conversation after ``shared`` turns."""
         del self._path[shared:]
         for turn, (ids, mask) in rest:
@@ -128,12 +153,11 @@ class _Tree:
             self._path.append((turn, len(self.nodes)))
             self._arrays.append((ids, position + np.arange(len(ids), dtype=np.int32), mask))
             self.nodes.append(dict(start=start, end=self.size, parent=parent, ancestors=ancestors))
-        self.conversations.append({"conv_id": conv_id, "leaf": self._path[-1][1]})
+        self.conversations.append({**name, "leaf": self._path[-1][1]})
 
     def as_row(self) -> dict:
         arrays = map(np.concatenate, zip(*self._arrays))
-        tree_id = self.conversations[0]["conv_id"]
-        return dict(zip(TREES.names, [tree_id, *arrays, self.nodes, self.conversations]))
+        return dict(zip(TREES.names, [*arrays, self.nodes, self.conversations]))
 
 
 def _visible_from(node: dict) -> list[dict]:
@@ -145,7 +169,7 @@ def _visible_from(node: dict) -> list[dict]:
 
 
 def _grow_trees(
-    rows: Iterable[tuple[int | None, list[Turn]]], codec: Codec, max_tokens: int, trained_role: str
+    rows: Iterable[tuple[dict, list[Turn]]], codec: Codec, max_tokens: int, trained_role: str
 ) -> Iterator[_Tree]:
     @lru_cache(maxsize=1024)
     def tokens(turn: Turn) -> Tokens:
@@ -154,14 +178,14 @@ def _grow_trees(
         return np.concatenate(parts), np.repeat(trained, [len(part) for part in parts])
 
     tree = _Tree()
-    for conv_id, turns in rows:
+    for name, turns in rows:
         shared = tree.shared_turns(turns)
         added = sum(len(tokens(turn)[0]) for turn in turns[shared:])
         full = (added and tree.size + added > max_tokens) or len(tree.conversations) >= max_tokens
         if tree.nodes and (full or not shared):
             yield tree
             tree, shared = _Tree(), 0
-        tree.add(conv_id, shared, [(turn, tokens(turn)) for turn in turns[shared:]])
+        tree.add(name, shared, [(turn, tokens(turn)) for turn in turns[shared:]])
     if tree.nodes:
         yield tree
 
@@ -175,7 +199,7 @@ def _unfold(tree: pa.StructScalar, codec: Codec) -> Iterator[dict]:
         formatted, trained = codec.decode_all(pa.array([ids[seen], ids[seen[mask[seen]]]])).tolist()
         yield {
             "conv_id": conversation["conv_id"],
-            "tree_id": tree["tree_id"].as_py(),
+            "part": conversation["part"],
             "formatted": formatted,
             "turns": chat_template.parse_turns(formatted),
             "loss_text": chat_template.unescape(trained),

@@ -49,7 +49,7 @@ def test_each_conversation_sees_exactly_its_own_tokens(spark, byte_tokenizer, by
     for tree in trees:
         assert [node.start for node in tree.nodes[1:]] == [node.end for node in tree.nodes[:-1]]
         assert all(node.parent < number for number, node in enumerate(tree.nodes))
-        for conv_id, leaf in tree.conversations:
+        for conv_id, _, leaf in tree.conversations:
             spans = [*tree.nodes[leaf].ancestors, tree.nodes[leaf]]
             seen = [place for span in spans for place in range(span.start, span.end)]
             parts = [part for turn in CHATS[conv_id] for part in chat_template.format_turn(*turn)]
@@ -66,6 +66,18 @@ def test_a_common_opening_is_spread_over_trees_of_bounded_size(spark, byte_token
     assert read_back(trees, byte_tokenizer) == chats
 
 
+def test_an_overlong_conversation_is_cut_into_parts_without_losing_a_turn(spark, byte_tokenizer):
+    chats = {None: [("user", f"Question {number}") for number in range(25)], **CHATS}
+    turns = frame(spark, turn_rows(chats), TURNS, parts=3)
+    trees = format_conversations(turns, byte_tokenizer, max_turns=10)
+    rows = read_conversations(trees, byte_tokenizer).collect()
+    assert {(row.conv_id, row.part): list(map(tuple, row.turns)) for row in rows} == {
+        (conv_id, start // 10): chat[start : start + 10]
+        for conv_id, chat in chats.items()
+        for start in range(0, len(chat), 10)
+    }
+
+
 def test_odd_turns_are_read_back(spark, byte_tokenizer):
     rows = [(1, number, "assistant", text) for number, text in enumerate(ODD_TEXTS)]
     rows += [(None, None, None, "last"), (None, 0, "user", "b"), *[(None, 0, "user", "a")] * 2]
