@@ -11,7 +11,6 @@ A tree is one training sample. Its nodes are turns, and its tokens are laid out
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
-from functools import lru_cache
 from itertools import islice
 
 import numpy as np
@@ -171,7 +170,6 @@ def _visible_from(node: dict) -> list[dict]:
 def _grow_trees(
     rows: Iterable[tuple[dict, list[Turn]]], codec: Codec, max_tokens: int, trained_role: str
 ) -> Iterator[_Tree]:
-    @lru_cache(maxsize=1024)
     def tokens(turn: Turn) -> Tokens:
         parts = [codec.encode(part) for part in chat_template.format_turn(*turn)]
         trained = [False, turn[0] == trained_role, False]
@@ -180,12 +178,14 @@ def _grow_trees(
     tree = _Tree()
     for name, turns in rows:
         shared = tree.shared_turns(turns)
-        added = sum(len(tokens(turn)[0]) for turn in turns[shared:])
+        rest = [(turn, tokens(turn)) for turn in turns[shared:]]
+        added = sum(len(ids) for _, (ids, _) in rest)
         full = (added and tree.size + added > max_tokens) or len(tree.conversations) >= max_tokens
         if tree.nodes and (full or not shared):
             yield tree
+            rest = [(turn, tokens(turn)) for turn in turns[:shared]] + rest
             tree, shared = _Tree(), 0
-        tree.add(name, shared, [(turn, tokens(turn)) for turn in turns[shared:]])
+        tree.add(name, shared, rest)
     if tree.nodes:
         yield tree
 

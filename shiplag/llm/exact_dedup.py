@@ -151,7 +151,8 @@ class ContentTable:
 
     def _weights(self, rows: pa.Table | pa.RecordBatch) -> np.ndarray:
         lengths = pc.binary_length(rows["text"]).fill_null(0).to_numpy().astype(np.int64)
-        return np.minimum(lengths + RECORD_OVERHEAD, self.bucket_bytes // FEWEST_RECORDS)
+        overhead = RECORD_OVERHEAD + rows["rest"].nbytes // max(len(rows), 1)
+        return np.minimum(lengths + overhead, self.bucket_bytes // FEWEST_RECORDS)
 
     def _chunks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         held, weight = [], 0
