@@ -140,8 +140,12 @@ def _bag(text: str) -> Column:
 
 
 def _telling_buckets(entries: DataFrame, total: int, toxic: int) -> DataFrame:
-    """The buckets in descending order of the chi-squared statistic of presence against label."""
-    present, in_toxic = F.count("*").cast("double"), F.sum("label").cast("double")
-    statistic = F.try_divide((in_toxic * total - present * toxic) ** 2, present * (total - present))
-    ranked = entries.groupBy("bucket").agg(statistic.alias("statistic"))
-    return ranked.orderBy(F.desc("statistic"), "bucket").select("bucket")
+    """The buckets in descending order of the gain with which ``subwords.train`` lets them learn.
+
+    A significance test would instead favour common n-grams that lean only slightly to one class.
+    """
+    in_toxic = F.count_if(F.col("label") == 1) / toxic + 1 / total
+    in_clean = F.count_if(F.col("label") == 0) / (total - toxic) + 1 / total
+    gain = F.log(in_toxic / in_clean) ** 2 * F.abs(in_toxic - in_clean)
+    ranked = entries.groupBy("bucket").agg(gain.alias("gain"))
+    return ranked.orderBy(F.desc("gain"), "bucket").select("bucket")
