@@ -8,14 +8,19 @@ A null text counts as empty throughout, so at most one wordless document reaches
 that repeat leave as one, a null id is carried like any other, and no documents give no pieces.
 """
 
+from argparse import ArgumentParser
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from shiplag import get_spark
 from shiplag.llm import queries
 from shiplag.llm.exact_dedup import drop_exact_duplicates
 from shiplag.llm.packing import Capacity, pack
 from shiplag.llm.simhash import drop_near_duplicates
 from shiplag.llm.toxicity import drop_toxic
-from shiplag.sources.storage import releasing_intermediates, scratch_dir, table_path, write_table
+from shiplag.sources.storage import fingerprint, releasing_intermediates, table_path
+from shiplag.sources.versions import draft_version
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,13 +51,31 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a folder's documents, writing each result to the shared scratch folder.
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to a folder's documents, publish their results and return the last.
 
-    What a stage wrote for its own use is deleted as soon as its result is stored.
+    The results go to ``output_dir``, or else to a scratch folder. Called again after a stop, the
+    run keeps its finished stages unless the input files have changed. What a stage wrote for its
+    own use is deleted as soon as its result is stored.
     """
-    docs, folder = queries.read_table(spark, sf_dir, "documents"), scratch_dir(spark)
+    docs = queries.read_table(spark, sf_dir, "documents")
+    inputs = (fingerprint(spark, table_path(sf_dir, name)) for name in ("documents", "labels"))
+    draft = draft_version(spark, output_dir, run_id="-".join(inputs))
     for name, stage in STAGES:
         with releasing_intermediates():
-            docs = write_table(stage(spark, docs, sf_dir), table_path(folder, name))
+            docs = draft.write_once(name, partial(stage, spark, docs, sf_dir))
+    draft.publish()
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="folder to publish the stages' results in")
+    args = parser.parse_args()
+    run(get_spark("corpus pipeline"), args.data, args.output)
+
+
+if __name__ == "__main__":
+    main()
