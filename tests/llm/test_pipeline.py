@@ -47,7 +47,23 @@ def test_each_stage_removes_its_own_cases_and_keeps_the_columns(spark, tmp_path)
     assert {row.doc_id for row in pieces.collect()} == set(survivors[-1])
 
 
-@pytest.mark.parametrize("count", [0, 40])
-def test_a_run_packs_the_clean_documents(spark, tmp_path, count):
-    pieces = corpus_pipeline.run(spark, write_tables(spark, tmp_path, ROWS[:count], MARKS[:count]))
-    assert rows_of(pieces, "doc_id") == [(doc_id,) for doc_id, toxic in MARKS[:count] if not toxic]
+def test_a_stopped_run_goes_on_and_packs_the_clean_documents(
+    spark, tmp_path, monkeypatch, new_scratch
+):
+    def fail(*_):
+        raise RuntimeError("stopped")
+
+    folder, output = write_tables(spark, tmp_path, ROWS[:40], MARKS), str(tmp_path / "out")
+    first, *later = corpus_pipeline.STAGES
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, ("exact_dedup", fail)])
+    with pytest.raises(RuntimeError, match="stopped"):
+        corpus_pipeline.run(spark, folder, output)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("toxicity", fail), *later])
+    pieces = corpus_pipeline.run(spark, folder, output)
+    assert rows_of(pieces, "doc_id") == [(doc_id,) for doc_id, toxic in MARKS[:40] if not toxic]
+    assert new_scratch() == []
+
+
+def test_no_documents_give_no_pieces(spark, tmp_path):
+    assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], [])).collect() == []
