@@ -8,6 +8,7 @@ Levels and scales stay tables that are joined to the rows, however many levels t
 """
 
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from shiplag.operators.frames import literal_frame
 from shiplag.operators.joins import lookup
 from shiplag.operators.numbering import number_rows
 from shiplag.schema import INTEGER, REAL, TEXT
+from shiplag.session import run_together
 from shiplag.sources.storage import materialize
 
 DAYS = "days_scheduled"
@@ -110,16 +112,19 @@ def learn_encoding(rows: DataFrame) -> Encoding:
     """The encoding for the levels that occur in lines or patterns, ordered by code point."""
     block = F.array_position(F.lit(list(TEXT_INPUTS)), F.col("input"))
     found = rows.unpivot([], list(TEXT_INPUTS), "input", "level").distinct()
-    numbered = number_rows(found, [block, "level"], "number")
-    blocks = numbered.groupBy("input").agg(F.min("number"), F.count("*")).collect()
-    is_indicator = ~F.col("number").isin([first for _, first, _ in blocks])
+    numbered, sizes = run_together(
+        rows.sparkSession,
+        lambda: number_rows(found, [block, "level"], "number"),
+        lambda: [size for _, size in sorted(found.groupBy(block).count().collect())],
+    )
+    is_indicator = ~F.col("number").isin(*accumulate(sizes, initial=1))
     levels = numbered.select(
         "input",
         "level",
         F.when(is_indicator, F.col("number") - block).alias("position"),
         F.when(is_indicator, F.concat_ws("_", "input", "level")).alias("feature"),
     )
-    return Encoding(levels, 1 + sum(count - 1 for _, _, count in blocks))
+    return Encoding(levels, 1 + sum(size - 1 for size in sizes))
 
 
 def learn_scaling(patterns: DataFrame, encoding: Encoding) -> Scaling | None:
@@ -130,8 +135,7 @@ def learn_scaling(patterns: DataFrame, encoding: Encoding) -> Scaling | None:
     ).first()
     if total is None:
         return None
-    spread = patterns.agg(F.sqrt(weighted_mean((days - mean) ** 2, count)))
-    mean, scale = (mean, spread.first()[0]) if low < high else (low, 1.0)
+    mean = mean if low < high else low
 
     shares = (
         patterns.unpivot("line_count", list(TEXT_INPUTS), "input", "level")
@@ -141,5 +145,9 @@ def learn_scaling(patterns: DataFrame, encoding: Encoding) -> Scaling | None:
     share = or_zero("mean")
     deviation = F.when((share > 0) & (share < 1), F.sqrt(share * (1 - share))).otherwise(1.0)
     levels = encoding.levels.join(shares, ["input", "level"], "left")
-    levels = levels.withColumns({"mean": share, "scale": deviation})
-    return Scaling(mean, scale, materialize(levels, "scaled_levels"))
+    spread, levels = run_together(
+        patterns.sparkSession,
+        lambda: patterns.agg(F.sqrt(weighted_mean((days - mean) ** 2, count))).first()[0],
+        lambda: materialize(levels.withColumns({"mean": share, "scale": deviation}), "scales"),
+    )
+    return Scaling(mean, spread or 1.0, levels)

@@ -19,11 +19,14 @@ from shiplag.classifier.features import DAYS, Encoding, Scaling, with_levels
 from shiplag.functions.numbers import or_zero, sum_if
 from shiplag.operators.frames import literal_frame
 from shiplag.schema import REAL
+from shiplag.session import run_together
 from shiplag.sources.storage import materialize
 from shiplag.sources.versions import publish_tables, require_published
 
 MAX_ITERATIONS = 1000
-TOLERANCE = 1e-8
+# The error allowed in the probability of a level that has a single line. Standardised, such a
+# level moves the mean loss's gradient by its error over the square root of all lines.
+TOLERANCE = 1e-4
 THRESHOLD = 0.5
 
 INTERCEPT = "intercept"
@@ -69,13 +72,16 @@ class LateRiskModel:
 def fit_model(patterns: DataFrame, encoding: Encoding) -> LateRiskModel:
     """Fit the model to the lines that ``features.count_patterns`` counted."""
     count, is_late = F.col("line_count"), F.col("actual") == 1
-    late, on_time = patterns.agg(sum_if(is_late, count), sum_if(~is_late, count)).first()
+    (late, on_time), scaling = run_together(
+        patterns.sparkSession,
+        patterns.agg(sum_if(is_late, count), sum_if(~is_late, count)).first,
+        lambda: features.learn_scaling(patterns, encoding),
+    )
     if not late or not on_time:
         levels = encoding.levels.select("input", "level", F.lit(0.0).alias("effect"))
         return LateRiskModel(levels, literal_frame(patterns.sparkSession, [], COEFFICIENTS_SCHEMA))
 
     lines = late + on_time
-    scaling = features.learn_scaling(patterns, encoding)
     class_weight = F.when(is_late, lines / (2 * late)).otherwise(lines / (2 * on_time))
     examples = with_levels(patterns, scaling.levels, "position", "mean", "scale").select(
         F.col("actual").alias("label"),
@@ -89,7 +95,7 @@ def fit_model(patterns: DataFrame, encoding: Encoding) -> LateRiskModel:
         regParam=1 / lines,
         standardization=False,
         maxIter=MAX_ITERATIONS,
-        tol=TOLERANCE,
+        tol=TOLERANCE / lines**0.5,
     ).fit(examples)
     return _from_solution(fitted, scaling)
 
@@ -134,13 +140,11 @@ def _from_solution(fitted: LogisticRegressionModel, scaling: Scaling) -> LateRis
     levels = scaling.levels.join(spark.createDataFrame(solution), "position", "left")
     levels = materialize(levels.withColumn("effect", or_zero(_effect())), "effects")
 
-    mean_effect = levels.agg(F.sum(F.col("effect") * F.col("mean"))).first()[0]
-    other_terms = [
-        (0, DAYS, scaling.days_mean, scaling.days_scale, values[0]),
-        (len(values), INTERCEPT, 0.0, 1.0, fitted.intercept + mean_effect),
-    ]
+    days = [(0, DAYS, scaling.days_mean, scaling.days_scale, values[0])]
     indicators = levels.select(*COEFFICIENTS_SCHEMA.names).dropna()
-    terms = literal_frame(spark, other_terms, COEFFICIENTS_SCHEMA).union(indicators)
+    centred = fitted.intercept + F.sum(F.col("effect") * F.col("mean"))
+    intercept = levels.agg(*map(F.lit, (len(values), INTERCEPT, 0.0, 1.0)), centred)
+    terms = literal_frame(spark, days, COEFFICIENTS_SCHEMA).union(indicators).union(intercept)
     per_day = float(values[0]) / scaling.days_scale
     base = fitted.intercept - per_day * scaling.days_mean
     return LateRiskModel(levels.select("input", "level", "effect"), terms, base, per_day)

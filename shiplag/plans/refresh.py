@@ -6,6 +6,7 @@ the draft version, so a refresh that is started again under the same run id skip
 
 import posixpath
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,14 +85,18 @@ def refresh_warehouse(
             return _index(feed, name, *parent)
         return write(name, lambda: tables.BUILDERS[name](feed).select(*TABLES[name].columns))
 
+    def write_purged_and_check() -> DataFrame:
+        purged = _purged_tables(feed, loaded)
+        kept = loaded | run_for_each(spark, lambda name: write(name, purged[name]), purged)
+        return run_together(
+            spark,
+            lambda: draft.write("load_summary", _summarise(loaded, kept)),
+            lambda: enforce_constraints(kept),
+        )[0]
+
     loaded = tables.parents_first(spark, load)
-    remaining = _remaining_tables(feed, loaded)
-    kept = loaded | run_for_each(spark, lambda name: write(name, remaining[name]), remaining)
-    summary, _ = run_together(
-        spark,
-        lambda: draft.write("load_summary", _summarise(loaded, kept)),
-        lambda: enforce_constraints(kept),
-    )
+    quarantines = (partial(write, *table) for table in _quarantines(feed, loaded).items())
+    summary, *_ = run_together(spark, write_purged_and_check, *quarantines)
     draft.publish()
     return summary
 
@@ -146,8 +151,8 @@ def _index(feed: DataFrame, name: str, parents: DataFrame) -> DataFrame:
     return tables.number_shipments(tables.collapse_shipments(feed).select("order_id"), parents)
 
 
-def _remaining_tables(feed: DataFrame, loaded: Tables) -> dict[str, Callable[[], DataFrame]]:
-    """How to build the three purged tables and the quarantines, given the indexes."""
+def _purged_tables(feed: DataFrame, loaded: Tables) -> dict[str, Callable[[], DataFrame]]:
+    """How to build the three purged tables, given the indexes."""
     months = purge.find_incomplete_months(loaded)
     orders = loaded["order_headers"]
     purged = materialize(purge.orders_in_months(loaded, months).select("id"), "purged_ids")
@@ -163,10 +168,14 @@ def _remaining_tables(feed: DataFrame, loaded: Tables) -> dict[str, Callable[[],
             .join(tables.collapse_shipments(feed), "order_id")
             .select(*TABLES["shipping"].columns)
         ),
+    }
+
+
+def _quarantines(feed: DataFrame, loaded: Tables) -> dict[str, Callable[[], DataFrame]]:
+    orders, repeated = loaded["order_headers"], loaded["order_items"].where(F.col("copies") > 1)
+    return {
         "categories_quarantine": lambda: tables.losing_category_names(feed, loaded["categories"]),
-        "order_items_quarantine": lambda: tables.losing_item_versions(
-            feed, orders, loaded["order_items"].where(F.col("copies") > 1)
-        ),
+        "order_items_quarantine": lambda: tables.losing_item_versions(feed, orders, repeated),
     }
 
 

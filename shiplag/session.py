@@ -26,6 +26,8 @@ STARTUP = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job or a micro-batch needs more than the default of 100 generated classes at a time.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

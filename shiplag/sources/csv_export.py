@@ -167,9 +167,7 @@ def read_export(
     spark: SparkSession, export_dir: str, export_format: ExportFormat = ExportFormat()
 ) -> Staging:
     """Read all CSV files under a folder, with a warning for each that Spark passes over."""
-    for path, size in _skipped_files(spark, export_dir):
-        if size:
-            logger.warning("%s in %s was not read because of its name.", path, export_dir)
+    warn_of_unread_files(spark, export_dir)
     lines = _scan(spark, export_dir, export_format)
     if not export_format.multi_line:
         return Staging(parse_lines(lines))
@@ -178,6 +176,13 @@ def read_export(
     return Staging(parse_records(records))
 
 
+def warn_of_unread_files(spark: SparkSession, export_dir: str) -> None:
+    """Log each of the ``unread_files`` that has any content."""
+    for path, size in _skipped_files(spark, export_dir):
+        if size:
+            logger.warning("%s in %s is not read because of its name.", path, export_dir)
+
+
 def unread_files(spark: SparkSession, export_dir: str) -> DataFrame:
     """The ``path`` and ``bytes`` of the files that are not read, such as ``_b.csv``."""
     schema = StructType().add("path", TEXT).add("bytes", INTEGER)

@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import suppress
 
-from pyspark.errors import ParseException
+from pyspark.errors import AnalysisException, ParseException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -178,7 +178,8 @@ def _require_read_only(session: SparkSession, statement: str) -> None:
 def _private_session(spark: SparkSession, warehouse: Warehouse) -> SparkSession:
     session = spark.newSession()
     for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
-        session.conf.set(key, value)
+        with suppress(AnalysisException):
+            session.conf.set(key, value)
     # A global view is how a frame gets from one session into another.
     passage = f"shiplag_{uuid.uuid4().hex}"
     database = spark.conf.get("spark.sql.globalTempDatabase")

@@ -39,13 +39,15 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 def list_files(spark: SparkSession, folder: str) -> Iterator[tuple[str, int]]:
     """Every file at any depth in a folder, hidden ones too, as its relative path and its size."""
     file_system, location = _resolve(spark, folder)
-    if not file_system.exists(location):
-        return
-    root = file_system.makeQualified(location).toString()
-    files = file_system.listFiles(location, True)
-    while files.hasNext():
-        status = files.next()
-        yield status.getPath().toString().removeprefix(root).lstrip("/"), status.getLen()
+    pending = [("", location)] if file_system.exists(location) else []
+    while pending:
+        prefix, location = pending.pop()
+        for status in file_system.listStatus(location):
+            path = status.getPath()
+            if status.isDirectory():
+                pending.append((f"{prefix}{path.getName()}/", path))
+            else:
+                yield prefix + path.getName(), status.getLen()
 
 
 def write_marker(spark: SparkSession, path: str) -> None:

@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from shiplag.audits.exports import summarise_staging
-from shiplag.sources.csv_export import Staging, export_lines, open_staging, parse_lines
+from shiplag.sources.csv_export import (
+    Staging,
+    export_lines,
+    open_staging,
+    parse_lines,
+    warn_of_unread_files,
+)
 from shiplag.streaming.job import StreamJob
 
 
@@ -27,6 +33,7 @@ class CsvIngest(StreamJob):
         return summarise_staging(self.staging())
 
     def _connect(self, reader: DataStreamReader, landing_dir: str) -> DataStreamWriter:
+        warn_of_unread_files(self.spark, landing_dir)
         rows = parse_lines(export_lines(reader.text(landing_dir), self._encoding))
         writer = rows.writeStream.format("parquet").partitionBy("status")
         return writer.option("path", self._path("staging"))
