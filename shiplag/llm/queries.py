@@ -15,6 +15,9 @@ from shiplag.llm.url_filter import Rule, fit_templates, judge_urls
 from shiplag.llm.vocabulary import tokenizer_path
 from shiplag.sources.storage import materialize, table_path
 
+# Each task holds several copies of an Arrow batch outside the JVM's heap, where memory is scarce.
+TEXT_TUNING = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 TOKEN_LIMIT = 512
@@ -48,8 +51,16 @@ FROM folded
 """
 
 
+def tune_for_texts(spark: SparkSession) -> None:
+    """Fill in the settings of ``TEXT_TUNING`` that the session does not have. No result changes."""
+    for key, value in TEXT_TUNING.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the corpus tables: documents, labels, pages or conversations."""
+    tune_for_texts(spark)
     return spark.read.parquet(table_path(data_dir, name))
 
 
