@@ -30,16 +30,19 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts that differ at most in the case of A-Z, keep the one with the largest id."""
+    queries.tune_for_texts(spark)
     return drop_exact_duplicates(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of linked SimHash fingerprints, keep the document with the smallest id."""
+    queries.tune_for_texts(spark)
     return drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.SIMHASH_RADIUS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise the documents and return each piece's ids with its place in a training sequence."""
+    queries.tune_for_texts(spark)
     return pack(queries.checksummed_pieces(docs), Capacity(queries.SEQUENCE_TOKENS))
 
 
