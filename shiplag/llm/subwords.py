@@ -82,7 +82,8 @@ class Scorer:
     def __call__(self, texts: Sequence[str]) -> np.ndarray:
         """The probability of class 1 for each text. For one without words the bias decides."""
         buckets, starts = self._hasher.buckets(texts)
-        totals = np.add.reduceat(self._margins.take(buckets).sum(axis=0), starts, dtype=np.float64)
+        margins = sum(self._margins.take(of_size) for of_size in buckets)
+        totals = np.add.reduceat(margins, starts, dtype=np.float64)
         present = (buckets != NO_NGRAM).sum(axis=0, dtype=np.uint8)
         counts = np.add.reduceat(present, starts, dtype=np.int64)
         return _second_class(totals / np.maximum(counts, 1) + self._bias)
