@@ -14,8 +14,8 @@ def spark(tmp_path_factory):
         master="local[*]",
         conf={
             "spark.sql.shuffle.partitions": "8",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
-            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+            "spark.checkpoint.dir": str(tmp_path_factory.getbasetemp() / "scratch"),
+            "spark.sql.warehouse.dir": str(tmp_path_factory.getbasetemp() / "catalog"),
             "spark.driver.memory": "4g",
             # The tests run many small plans, which the JVM's optimising compiler only slows down.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
