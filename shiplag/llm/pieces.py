@@ -93,11 +93,16 @@ def text_encoder(definition: str) -> Callable[[str], bytes]:
     model, letters, pattern = tokenizer.model, byte_letters(), regex.compile(LOWER_CASE_WORD)
     special = [token["content"] for token in config["added_tokens"]]
 
-    def encode_word(word: str) -> bytes:
-        spelled = word.encode().decode("latin-1").translate(letters)
+    def encode_run(run: bytes) -> bytes:
+        """The ids of a run between ASCII spaces. Only one with non-letters needs the pattern."""
+        spelled = run.decode()
+        if not spelled.isalpha() and (words := pattern.findall(spelled)) != [spelled]:
+            return b"".join([encoded(word.encode()) for word in words])
+        if not run.isalpha():
+            spelled = run.decode("latin-1").translate(letters)
         return _packed([token.id for token in model.tokenize(spelled)])
 
-    encoded = Memo(encode_word).__getitem__
+    encoded = Memo(encode_run).__getitem__
 
     def encode_by_word(text: str) -> bytes:
         if (
@@ -108,7 +113,7 @@ def text_encoder(definition: str) -> Callable[[str], bytes]:
             return encode_whole(text)
         # The library lowers each character on its own, so it never writes a final sigma.
         lowered = text.replace("Σ", "σ").lower()
-        return b"".join(map(encoded, pattern.findall(lowered, concurrent=False)))
+        return b"".join(map(encoded, lowered.encode().split()))
 
     return encode_by_word
 
