@@ -32,6 +32,8 @@ def map_slices(
     """
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # A reused worker still holds the Arrow memory of its last task, which NumPy cannot use.
+        pa.default_memory_pool().release_unused()
         work = None
         for batch in batches:
             work = work or start_task()

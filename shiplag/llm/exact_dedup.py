@@ -159,7 +159,7 @@ class ContentTable:
         for batch in batches:
             held.append(batch)
             weight += self._weights(batch).sum()
-            if 2 * weight >= self.bucket_bytes:
+            if 4 * weight >= self.bucket_bytes:
                 yield pa.Table.from_batches(held)
                 held, weight = [], 0
         if weight:
