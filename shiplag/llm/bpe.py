@@ -1,21 +1,26 @@
 """Byte-level BPE encoding by forced boundaries, and decoding.
 
 If two bytes stand side by side in no token of the vocabulary, no merge can join them. A word is
-cut at every such pair, and its fragments are encoded on their own and concatenated.
+cut at every such pair, and its fragments are encoded on their own and concatenated. As fragments
+are independent, those of many texts are merged in step, one merge each per round.
 """
 
-from array import array
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiplag.llm.columns import Memo, map_slices, text_or_empty
-from shiplag.llm.vocabulary import GONE, Vocabulary, read_byte_bpe
+from shiplag.llm.columns import map_slices, text_or_empty
+from shiplag.llm.vocabulary import GONE, PLACE_BITS, PLACE_MASK, Vocabulary, read_byte_bpe
+
+# A word is encoded once for all the texts of a call, which should hold about this many bytes.
+BYTES_PER_CALL = 1 << 20
+# Merging in step takes time quadratic in a fragment's bytes, so longer ones are merged by a heap.
+LONGEST_IN_STEP = 64
 
 
 def encode(docs: DataFrame, tokenizer: str, text: str = "text", output: str = "ids") -> DataFrame:
@@ -24,7 +29,12 @@ def encode(docs: DataFrame, tokenizer: str, text: str = "text", output: str = "i
     A special string inside a text becomes its token, and no token is added around a text.
     """
     definition = docs.sparkSession.sparkContext.broadcast(read_byte_bpe(tokenizer))
-    ids = map_slices(text_or_empty(text), lambda: Codec(definition.value).encode_all, "array<int>")
+
+    def start_task() -> Callable[[pa.Array], pa.Array]:
+        encoder = Encoder(definition.value)
+        return lambda texts: encoder(texts.to_pylist())
+
+    ids = map_slices(text_or_empty(text), start_task, "array<int>", BYTES_PER_CALL)
     return docs.withColumn(output, ids)
 
 
@@ -35,63 +45,120 @@ def decode(docs: DataFrame, tokenizer: str, ids: str = "ids", output: str = "tex
     UTF-8 become U+FFFD.
     """
     definition = docs.sparkSession.sparkContext.broadcast(read_byte_bpe(tokenizer))
-    lists = F.coalesce(ids, F.array().cast("array<int>"))
-    texts = map_slices(lists, lambda: Codec(definition.value).decode_all, "string")
-    return docs.withColumn(output, texts)
 
+    def start_task() -> Callable[[pa.Array], pa.Array]:
+        decoder = Decoder(definition.value)
 
-class Codec:
-    """One task's encoder and decoder."""
+        def spell(lists: pa.Array) -> pa.Array:
+            flat = lists.flatten().cast(pa.int64()).fill_null(GONE).to_numpy()
+            return pa.array(decoder(flat, lists.value_lengths().to_numpy()), pa.string())
 
-    def __init__(self, definition: str) -> None:
-        self._vocabulary = vocabulary = Vocabulary(definition)
-        self._joinable = {pair for token in vocabulary.tokens.values() for pair in pairwise(token)}
-        self._words = Memo(self._encode_word)
-        self._fragments = Memo(self._encode_fragment, capacity=100_000)
-        spellings = vocabulary.tokens | {i: text.encode() for text, i in vocabulary.special.items()}
-        self._spellings = pa.array([spellings.get(i, b"") for i in range(vocabulary.size + 1)])
-
-    def fragments(self, content: bytes) -> list[bytes]:
-        """The content cut between all neighbouring bytes that no token holds side by side."""
-        if self._joinable.issuperset(pairwise(content)):
-            return [content]
-        pairs = enumerate(pairwise(content), start=1)
-        cuts = [place for place, pair in pairs if pair not in self._joinable]
-        return [content[start:end] for start, end in pairwise([0, *cuts, len(content)])]
-
-    def encode(self, text: str) -> np.ndarray:
-        """The ids of one text."""
-        packed = b"".join(map(self._words.__getitem__, self._vocabulary.words(text)))
-        return np.frombuffer(packed, np.int32)
-
-    def encode_all(self, texts: pa.Array) -> pa.Array:
-        """The ids of each text."""
-        return as_lists([self.encode(text) for text in texts.to_pylist()])
+        return spell
 
-    def decode_all(self, lists: pa.Array) -> pa.Array:
-        """The text of each list of ids."""
-        unknown = self._vocabulary.size
-        ids = lists.flatten().cast(pa.int64()).fill_null(unknown).to_numpy()
-        spelled = self._spellings.take(np.where((ids >= 0) & (ids < unknown), ids, unknown))
-        offsets = _offsets(lists.value_lengths().to_numpy())
-        contents = pc.binary_join(pa.ListArray.from_arrays(offsets, spelled), b"").to_pylist()
-        return pa.array([content.decode(errors="replace") for content in contents], pa.string())
-
-    def _encode_word(self, word: str) -> bytes:
-        if word in self._vocabulary.special:
-            return array("i", [self._vocabulary.special[word]]).tobytes()
-        return b"".join(map(self._fragments.__getitem__, self.fragments(word.encode())))
+    lists = F.coalesce(ids, F.array().cast("array<int>"))
+    return docs.withColumn(output, map_slices(lists, start_task, "string"))
 
-    def _encode_fragment(self, fragment: bytes) -> bytes:
-        symbols = self._vocabulary.symbols(fragment)
-        self._vocabulary.merge(symbols)
-        return array("i", [symbol for symbol in symbols if symbol != GONE]).tobytes()
 
+class Encoder:
+    """Turns texts into ids. It keeps nothing from one call to the next."""
 
-def as_lists(arrays: Sequence[np.ndarray]) -> pa.ListArray:
-    """One or more NumPy arrays as a column of lists."""
-    return pa.ListArray.from_arrays(_offsets(map(len, arrays)), np.concatenate(arrays))
+    def __init__(self, definition: str) -> None:
+        self._vocabulary = vocabulary = Vocabulary(definition)
+        self._joinable = _joinable_bytes(vocabulary.tokens.values())
+        self._byte_ids = np.array(vocabulary.byte_ids)
+        left, right, self._products = vocabulary.merges().T
+        self._pairs = pd.Index(left << PLACE_BITS | right)
+        self._special = pa.array([[i] for i in vocabulary.special.values()], pa.list_(pa.int32()))
 
+    def __call__(self, texts: Sequence[str]) -> pa.ListArray:
+        """The ids of each text."""
+        # The special strings come first, so that they are also the first of the distinct words.
+        words, first, bounds = list(self._vocabulary.special), len(self._special), [0]
+        for text in texts:
+            words += self._vocabulary.words(text)
+            bounds.append(len(words) - first)
+        numbered = pa.array(words, pa.string()).dictionary_encode()
+        ordinary = self._encode_words(numbered.dictionary[first:])
+        by_word = pa.concat_arrays([self._special, ordinary]).take(numbered.indices[first:])
+        return pa.ListArray.from_arrays(by_word.offsets.take(bounds), by_word.values)
+
+    def forced_cuts(self, content: np.ndarray) -> np.ndarray:
+        """The places between two of the bytes that no token holds side by side."""
+        return np.flatnonzero(~self._joinable[content[:-1], content[1:]]) + 1
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        content, word_bounds = _bytes_and_bounds(words)
+        is_bound = np.zeros(len(content) + 1, bool)
+        is_bound[word_bounds] = is_bound[self.forced_cuts(content)] = True
+        bounds = np.flatnonzero(is_bound)
+
+        # GONE closes every fragment, which moves each bound by the number of those before it.
+        symbols = np.insert(self._byte_ids[content], bounds[1:], GONE)
+        moved = bounds + np.arange(len(bounds))
+        self._merge(symbols, moved)
+
+        left_over = np.flatnonzero(symbols != GONE)
+        offsets = left_over.searchsorted(moved[bounds.searchsorted(word_bounds)])
+        ids = symbols[left_over]
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), ids.astype(np.int32))
+
+    def _merge(self, symbols: np.ndarray, bounds: np.ndarray) -> None:
+        """Merge the fragments between the bounds in place, leaving GONE where a symbol was."""
+        sizes = np.diff(bounds)
+        is_short = sizes <= LONGEST_IN_STEP
+        for start, end in zip(bounds[:-1][~is_short], bounds[1:][~is_short]):
+            fragment = symbols[start:end].tolist()
+            self._vocabulary.merge(fragment)
+            symbols[start:end] = fragment
+
+        live, sizes = np.flatnonzero(np.repeat(is_short, sizes)), sizes[is_short]
+        ranks = self._ranks(symbols[live], np.roll(symbols[live], -1))
+        while len(live):
+            best = np.minimum.reduceat(ranks | np.arange(len(live)), np.cumsum(sizes) - sizes)
+            can_merge = best >> PLACE_BITS < len(self._products)
+            best = best[can_merge]
+            at, product = best & PLACE_MASK, self._products[best >> PLACE_BITS]
+            symbols[live[at]], symbols[live[at + 1]] = product, GONE
+            ranks[at - 1] = self._ranks(symbols[live[at - 1]], product)
+            ranks[at] = self._ranks(product, symbols[live[at + 2]])
+            stays = np.repeat(can_merge, sizes)
+            stays[at + 1] = False
+            live, ranks, sizes = live[stays], ranks[stays], sizes[can_merge] - 1
+
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Each pair's rank, shifted to leave room for a place. One without a merge ranks last."""
+        ranks = self._pairs.get_indexer(left << PLACE_BITS | right)
+        return np.where(ranks < 0, len(self._products), ranks) << PLACE_BITS
+
+
+class Decoder:
+    """Turns ids into texts."""
 
-def _offsets(lengths: Iterable[int]) -> pa.Array:
-    return pa.array(np.cumsum([0, *lengths]), pa.int32())
+    def __init__(self, definition: str) -> None:
+        vocabulary = Vocabulary(definition)
+        spellings = vocabulary.tokens | {i: text.encode() for text, i in vocabulary.special.items()}
+        self._unknown = vocabulary.size
+        self._spellings = pa.array([spellings.get(i, b"") for i in range(self._unknown + 1)])
+
+    def __call__(self, ids: np.ndarray, lengths: Sequence[int]) -> list[str]:
+        """The texts whose ids, so many for each, stand one after another."""
+        known = np.where((ids >= 0) & (ids < self._unknown), ids, self._unknown)
+        content, token_bounds = _bytes_and_bounds(self._spellings.take(known))
+        bounds = token_bounds[np.cumsum([0, *lengths])]
+        return [str(content[start:end], "utf-8", "replace") for start, end in pairwise(bounds)]
+
+
+def _joinable_bytes(tokens: Collection[bytes]) -> np.ndarray:
+    """For every two bytes, whether the second follows the first within some token."""
+    content = np.frombuffer(b"".join(tokens), np.uint8)
+    firsts = np.delete(np.arange(len(content)), np.cumsum(list(map(len, tokens))) - 1)
+    joinable = np.zeros((256, 256), bool)
+    joinable[content[firsts], content[firsts + 1]] = True
+    return joinable
+
+
+def _bytes_and_bounds(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of a string or binary array without a copy, and the bounds of its values there."""
+    _, offsets, data = values.buffers()
+    bounds = np.frombuffer(offsets, np.int32)[values.offset :][: len(values) + 1]
+    return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]

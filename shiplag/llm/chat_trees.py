@@ -11,7 +11,7 @@ A tree is one training sample. Its nodes are turns, and its tokens are laid out
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
-from itertools import islice
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from shiplag.llm import chat_template
-from shiplag.llm.bpe import Codec
-from shiplag.llm.columns import text_or_empty
+from shiplag.llm.bpe import BYTES_PER_CALL, Decoder, Encoder
+from shiplag.llm.columns import slices, text_or_empty
 from shiplag.llm.joins import attach
 from shiplag.llm.vocabulary import read_byte_bpe
 from shiplag.operators.numbering import number_rows
@@ -29,7 +29,9 @@ from shiplag.sources.storage import materialize
 
 Turn = tuple[str, str]
 Tokens = tuple[np.ndarray, np.ndarray]
+Chat = list[tuple[Turn, Tokens]]
 
+MAX_TURNS = 1_024
 ROWS_PER_BATCH = 128
 NAME = {"conv_id": pa.int64(), "part": pa.int64()}
 SPAN = [("start", pa.int32()), ("end", pa.int32())]
@@ -57,7 +59,7 @@ def format_conversations(
     turns: DataFrame,
     tokenizer: str,
     max_tokens: int = 16_384,
-    max_turns: int = 1_024,
+    max_turns: int = MAX_TURNS,
     trained_role: str = "assistant",
 ) -> DataFrame:
     """The prefix trees of a table of ``conv_id``, ``turn``, ``role`` and ``text``.
@@ -77,13 +79,10 @@ def format_conversations(
     definition = turns.sparkSession.sparkContext.broadcast(read_byte_bpe(tokenizer))
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (
-            (name, [(turn["role"], turn["text"]) for turn in said.as_py()])
-            for batch in batches
-            for name, said in zip(batch.select(list(NAME)).to_pylist(), batch["turns"])
-        )
-        trees = _grow_trees(rows, Codec(definition.value), max_tokens, trained_role)
-        return _batches((tree.as_row() for tree in trees), TREES)
+        encoder = Encoder(definition.value)
+        portions = (rows for batch in batches for rows in slices(batch, BYTES_PER_CALL))
+        chats = (chat for rows in portions for chat in _tokenise(rows, encoder, trained_role))
+        return _batches((tree.as_row() for tree in _grow_trees(chats, max_tokens)), TREES)
 
     path = F.transform("turns", lambda turn: F.xxhash64(turn))
     in_order = _gather(turns, max_turns).orderBy(path, *NAME)
@@ -99,9 +98,9 @@ def read_conversations(trees: DataFrame, tokenizer: str) -> DataFrame:
     definition = trees.sparkSession.sparkContext.broadcast(read_byte_bpe(tokenizer))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = Codec(definition.value)
+        decoder = Decoder(definition.value)
         stored = (tree for batch in batches for tree in batch.to_struct_array())
-        return _batches((row for tree in stored for row in _unfold(tree, codec)), CONVERSATIONS)
+        return _batches((row for tree in stored for row in _unfold(tree, decoder)), CONVERSATIONS)
 
     needed = trees.select("token_ids", "loss_mask", "nodes", "conversations")
     return needed.mapInArrow(read, from_arrow_schema(CONVERSATIONS))
@@ -136,12 +135,12 @@ class _Tree:
     _arrays: list[tuple[np.ndarray, ...]] = field(default_factory=list)
     _path: list[tuple[Turn, int]] = field(default_factory=list)
 
-    def shared_turns(self, turns: list[Turn]) -> int:
+    def shared_turns(self, chat: Chat) -> int:
         """How many opening turns a conversation has in common with the one added last."""
-        differing = (i for i, (turn, step) in enumerate(zip(turns, self._path)) if turn != step[0])
-        return next(differing, min(len(turns), len(self._path)))
+        differing = (i for i, (new, old) in enumerate(zip(chat, self._path)) if new[0] != old[0])
+        return next(differing, min(len(chat), len(self._path)))
 
-    def add(self, name: dict, shared: int, rest: list[tuple[Turn, Tokens]]) -> None:
+    def add(self, name: dict, shared: int, rest: Chat) -> None:
         """Branch off the last conversation after ``shared`` turns."""
         del self._path[shared:]
         for turn, (ids, mask) in rest:
@@ -167,36 +166,48 @@ def _visible_from(node: dict) -> list[dict]:
     return [*spans, {"start": start, "end": node["end"]}]
 
 
-def _grow_trees(
-    rows: Iterable[tuple[dict, list[Turn]]], codec: Codec, max_tokens: int, trained_role: str
-) -> Iterator[_Tree]:
-    def tokens(turn: Turn) -> Tokens:
-        parts = [codec.encode(part) for part in chat_template.format_turn(*turn)]
-        trained = [False, turn[0] == trained_role, False]
-        return np.concatenate(parts), np.repeat(trained, [len(part) for part in parts])
+def _tokenise(
+    rows: pa.RecordBatch, encoder: Encoder, trained_role: str
+) -> Iterator[tuple[dict, Chat]]:
+    """Each row's name, and its turns with their ids and loss mask. Equal turns are encoded once."""
+    turns = list(zip(*(column.to_pylist() for column in rows["turns"].flatten().flatten())))
+    distinct = list(dict.fromkeys(turns))
+    encoded = encoder([part for turn in distinct for part in chat_template.format_turn(*turn)])
+    ids, bounds = encoded.values.to_numpy(), encoded.offsets.to_numpy()
+    # Of a turn's three parts, only the body can be trained on.
+    trained = [(False, role == trained_role, False) for role, _ in distinct]
+    mask = np.repeat(trained, np.diff(bounds))
+    tokens = {
+        turn: (ids[start:end].copy(), mask[start:end].copy())
+        for turn, (start, end) in zip(distinct, pairwise(bounds[::3].tolist()))
+    }
+    in_order = ((turn, tokens[turn]) for turn in turns)
+    names, sizes = rows.select(list(NAME)).to_pylist(), rows["turns"].value_lengths().to_pylist()
+    return ((name, list(islice(in_order, size))) for name, size in zip(names, sizes))
+
 
+def _grow_trees(chats: Iterable[tuple[dict, Chat]], max_tokens: int) -> Iterator[_Tree]:
     tree = _Tree()
-    for name, turns in rows:
-        shared = tree.shared_turns(turns)
-        rest = [(turn, tokens(turn)) for turn in turns[shared:]]
-        added = sum(len(ids) for _, (ids, _) in rest)
+    for name, chat in chats:
+        shared = tree.shared_turns(chat)
+        added = sum(len(ids) for _, (ids, _) in chat[shared:])
         full = (added and tree.size + added > max_tokens) or len(tree.conversations) >= max_tokens
         if tree.nodes and (full or not shared):
             yield tree
-            rest = [(turn, tokens(turn)) for turn in turns[:shared]] + rest
             tree, shared = _Tree(), 0
-        tree.add(name, shared, rest)
+        tree.add(name, shared, chat[shared:])
     if tree.nodes:
         yield tree
 
 
-def _unfold(tree: pa.StructScalar, codec: Codec) -> Iterator[dict]:
+def _unfold(tree: pa.StructScalar, decoder: Decoder) -> Iterator[dict]:
     ids = tree["token_ids"].values.to_numpy()
     mask = tree["loss_mask"].values.to_numpy(zero_copy_only=False)
     for conversation in tree["conversations"].as_py():
         spans = _visible_from(tree["nodes"][conversation["leaf"]].as_py())
         seen = np.concatenate([np.arange(span["start"], span["end"]) for span in spans])
-        formatted, trained = codec.decode_all(pa.array([ids[seen], ids[seen[mask[seen]]]])).tolist()
+        masked = seen[mask[seen]]
+        formatted, trained = decoder(ids[np.concatenate([seen, masked])], [len(seen), len(masked)])
         yield {
             "conv_id": conversation["conv_id"],
             "part": conversation["part"],

@@ -2,12 +2,14 @@
 
 import string
 from collections.abc import Callable, Hashable, Iterator
-from typing import Any
+from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+Rows = TypeVar("Rows", pa.Array, pa.RecordBatch)
+
 SLICE_BYTES = 1 << 18
 
 
@@ -22,12 +24,21 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def slices(batch: Rows, slice_bytes: int) -> Iterator[Rows]:
+    """Consecutive rows of a batch, about ``slice_bytes`` and at least one row at a time."""
+    step = max(1, len(batch) * slice_bytes // max(batch.nbytes, 1))
+    return (batch.slice(start, step) for start in range(0, len(batch), step))
+
+
 def map_slices(
-    column: Column, start_task: Callable[[], Callable[[pa.Array], pa.Array]], returns: str
+    column: Column,
+    start_task: Callable[[], Callable[[pa.Array], pa.Array]],
+    returns: str,
+    slice_bytes: int = SLICE_BYTES,
 ) -> Column:
     """Map a column through the function that ``start_task`` builds once in each task.
 
-    The function sees about ``SLICE_BYTES`` at a time, which bounds its working memory whatever
+    The function sees about ``slice_bytes`` at a time, which bounds its working memory whatever
     Arrow batch size the session uses.
     """
 
@@ -37,9 +48,7 @@ def map_slices(
         work = None
         for batch in batches:
             work = work or start_task()
-            step = max(1, len(batch) * SLICE_BYTES // max(batch.nbytes, 1))
-            for start in range(0, len(batch), step):
-                yield work(batch.slice(start, step))
+            yield from map(work, slices(batch, slice_bytes))
 
     # The flag keeps the optimiser from copying the costly call into each use of its result.
     return F.arrow_udf(apply, returns).asNondeterministic()(column)

@@ -7,6 +7,7 @@ import unicodedata
 from heapq import heapify, heappop, heappush
 from pathlib import Path
 
+import numpy as np
 import regex
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -16,6 +17,7 @@ BEYOND_FIRST_GAP = re.compile("[^\x00-ͷ]")
 
 GONE = -1
 PLACE_BITS = 32
+PLACE_MASK = (1 << PLACE_BITS) - 1
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -90,6 +92,15 @@ class Vocabulary:
                 words += self._word_pattern.findall(part, concurrent=False)
         return words
 
+    def merges(self) -> np.ndarray:
+        """The left, right and resulting id of each merge, in the order of their ranks."""
+        ranked = sorted(
+            (rank, left, right, self._products[rank >> PLACE_BITS])
+            for left, followers in enumerate(self._ranks)
+            for right, rank in followers.items()
+        )
+        return np.array(ranked, np.int64).reshape(-1, 4)[:, 1:]
+
     def symbols(self, content: bytes) -> list[int]:
         """One symbol per byte, then GONE, which stands for both ends of the linked list."""
         return [*map(self.byte_ids.__getitem__, content), GONE]
@@ -100,7 +111,7 @@ class Vocabulary:
         A heap yields the adjacent pair of lowest rank, leftmost first, and a doubly linked list
         finds its neighbours, so that a word of n bytes takes O(n log n) steps.
         """
-        ranks, products, place_mask = self._ranks, self._products, (1 << PLACE_BITS) - 1
+        ranks, products = self._ranks, self._products
         size = len(symbols) - 1
         heap = [
             rank | place
@@ -112,7 +123,7 @@ class Vocabulary:
         merges = 0
         while heap:
             entry = heappop(heap)
-            place = entry & place_mask
+            place = entry & PLACE_MASK
             right = after[place]
             if ranks[symbols[place]].get(symbols[right]) != entry - place:
                 continue

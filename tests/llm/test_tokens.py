@@ -1,7 +1,9 @@
 import hashlib
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from shiplag.llm import bpe, queries
@@ -13,8 +15,8 @@ from tests.llm.corpora import ANY_TEXT, ODD_TEXTS, documents, frame, plan_of, st
 
 
 @pytest.fixture(scope="module")
-def codec(byte_tokenizer):
-    return bpe.Codec(read_byte_bpe(byte_tokenizer))
+def encoder(byte_tokenizer):
+    return bpe.Encoder(read_byte_bpe(byte_tokenizer))
 
 
 def ids_of(library, text):
@@ -22,14 +24,20 @@ def ids_of(library, text):
 
 
 @settings(max_examples=300, deadline=None)
-@given(ANY_TEXT)
-def test_any_text_is_encoded_as_the_library_does(codec, byte_library, text):
-    assert codec.encode(text).tolist() == ids_of(byte_library, text)
+@given(st.lists(ANY_TEXT, max_size=4))
+def test_any_texts_are_encoded_as_the_library_does(encoder, byte_library, texts):
+    assert encoder(texts).to_pylist() == [ids_of(byte_library, text) for text in texts]
 
 
-def test_a_word_is_cut_only_where_no_token_could_join_its_bytes(codec):
-    assert codec.fragments(b" the") == [b" the"]
-    assert codec.fragments(b"theQZend") == [b"the", b"Q", b"Zend"]
+def test_a_word_is_cut_only_where_no_token_could_join_its_bytes(encoder):
+    assert encoder.forced_cuts(np.frombuffer(b" the", np.uint8)).tolist() == []
+    assert encoder.forced_cuts(np.frombuffer(b"theQZend", np.uint8)).tolist() == [3, 4]
+
+
+@pytest.mark.parametrize("unit", ["a", "ab", "=", "0", "é", "the"])
+def test_tied_pairs_merge_leftmost_first_in_fragments_of_any_length(encoder, byte_library, unit):
+    texts = [unit * times for times in range(2 * bpe.LONGEST_IN_STEP)]
+    assert encoder(texts).to_pylist() == [ids_of(byte_library, text) for text in texts]
 
 
 def test_odd_texts_are_counted_encoded_and_restored(spark, byte_tokenizer, byte_library):
