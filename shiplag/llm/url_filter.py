@@ -40,7 +40,7 @@ class TreeSettings:
     A segment stays out of the wildcard if it has ``min_labelled`` labelled pages and its share of
     bad ones lies ``z_score`` standard errors from its parent's. Shares that round to the same
     multiple of ``band`` are similar. The parent's purity weighs as much as ``smoothing`` labels.
-    Pages deeper than ``depth`` segments count towards, and are judged by, their ancestor there.
+    Whatever follows a path's first ``depth`` segments is one last segment, so none is ignored.
     """
 
     min_labelled: int = 5
@@ -50,8 +50,8 @@ class TreeSettings:
     depth: int = 8
 
     def __post_init__(self) -> None:
-        if self.smoothing <= 0 or self.band <= 0:
-            raise ValueError("smoothing and band must be positive.")
+        if min(self.smoothing, self.band, self.depth) <= 0:
+            raise ValueError("smoothing, band and depth must be positive.")
 
 
 def url_parts(url: str) -> dict[str, Column]:
@@ -66,10 +66,11 @@ def fit_templates(
     """The trees of all hosts, from all pages. ``is_bad`` is null for a page without a label.
 
     A row is a branch: in ``host``, the ``segment`` at ``depth`` leads from the template ``parent``
-    to ``template``, whose counts and ``purity`` it holds. Depth 0 is the host as a whole.
+    to ``template``, whose counts and ``purity`` it holds. Depth 0 is the host as a whole, and
+    ``is_rest`` marks the level whose segments are all that remains of the deepest paths.
     """
     parts = url_parts(url)
-    shape = F.slice(_shape(parts["path"]), 1, settings.depth)
+    shape = _shape(parts["path"], settings.depth)
     paths = (
         pages.select(parts["host"].alias("host"), shape.alias("shape"), is_bad.alias("is_bad"))
         .groupBy("host", "shape", F.lit("").alias("parent"))
@@ -98,7 +99,7 @@ def fit_templates(
             moved = attach(paths, steps, ["host", "parent", "segment"])
             paths = moved.select("host", "shape", F.col("template").alias("parent"), *COUNTS)
             paths = materialize(paths, "paths")
-    return union_all(levels)
+    return union_all(levels).withColumn("is_rest", F.col("depth") > settings.depth)
 
 
 def judge_urls(
@@ -117,10 +118,9 @@ def judge_urls(
     parts = url_parts(url)
     rule = _longest_rule(rules, parts["host"], parts["path"])
     located = pages.withColumns(parts | {"rule": rule["name"], "verdict": rule["verdict"]})
-    deepest = tree.agg(F.max("depth")).first()[0] or 0
-    rows = located.drop("template", "purity").select(
-        F.struct("*").alias("row"), "host", F.slice(_shape("path"), 1, deepest).alias("shape")
-    )
+    deepest, is_rest = tree.agg(F.max(F.struct("depth", "is_rest"))).first()[0] or (0, False)
+    shape = F.slice(_shape("path", deepest - is_rest), 1, deepest).alias("shape")
+    rows = located.drop("template", "purity").select(F.struct("*").alias("row"), "host", shape)
     matched = _walk(rows.select("host", "shape").distinct(), tree, deepest)
     learnt = F.when(F.col("purity") > max_purity, "block").otherwise("allow")
     judged = attach(rows, matched, ["host", "shape"]).select("row.*", "template", "purity")
@@ -138,10 +138,10 @@ def _longest_rule(rules: Sequence[Rule], host: Column, path: Column) -> Column:
     return F.coalesce(*matches, F.lit(None).cast("struct<name: string, verdict: string>"))
 
 
-def _shape(path: Column | str) -> Column:
-    """A path's segments, with placeholders for the parts that vary from page to page."""
+def _shape(path: Column | str, depth: int) -> Column:
+    """A path's first ``depth`` segments and its rest, with placeholders for the parts that vary."""
     general = F.regexp_replace(F.regexp_replace(path, HEX_ID, "{id}"), "[0-9]+", "{n}")
-    return F.array_remove(F.split(general, "/"), "")
+    return F.array_remove(F.split(F.btrim(general, F.lit("/")), "/+", depth + 1), "")
 
 
 def _segment(depth: int) -> Column:
@@ -175,7 +175,7 @@ def _branches(paths: DataFrame, above: DataFrame, settings: TreeSettings) -> Dat
     others = F.count("*") - 1
     name = (
         F.when(F.col("band").isNull(), WILDCARD)
-        .when((others == 0) & ~F.min("segment").rlike(r"^[*(]"), F.min("segment"))
+        .when((others == 0) & ~F.min("segment").rlike(r"(^|/)[*(]"), F.min("segment"))
         .otherwise(F.format_string("(%s and %d more)", F.min("segment"), others))
     )
     template = F.concat("parent", F.lit("/"), name).alias("template")

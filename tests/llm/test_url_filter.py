@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shiplag.llm import queries
 from shiplag.llm.page_labels import looks_like_spam
-from shiplag.llm.url_filter import Rule, fit_templates, judge_urls
+from shiplag.llm.url_filter import Rule, TreeSettings, fit_templates, judge_urls
 from tests.compare import rows_of
 from tests.llm.corpora import frame, stored
 
@@ -45,6 +45,17 @@ def test_unseen_urls_are_judged_by_their_template(spark, tree):
     assert {r.url: (r.template, r.verdict) for r in judged(spark, tree, expected)} == expected
 
 
+def test_paths_that_differ_only_beyond_the_depth_are_told_apart(spark):
+    ends = {"ads": True, "news": False}
+    rows = [(f"{SITE}/a/b/{i}/{end}", bad) for end, bad in ends.items() for i in range(20)]
+    shallow = fit_templates(frame(spark, rows, PAGES), F.col("bad"), settings=TreeSettings(depth=1))
+    expected = {
+        f"{SITE}//a/b/99/ads/": ("/*/b/{n}/ads", "block"),
+        f"{SITE}/a/b/99/news": ("/*/b/{n}/news", "allow"),
+    }
+    assert {r.url: (r.template, r.verdict) for r in judged(spark, shallow, expected)} == expected
+
+
 def test_the_longest_fitting_rule_decides(spark, tree):
     cases = [
         ("http://A.Example.COM/en/x?q#f", "a.example.com", "/en/x", "example.com/en/", "block"),
