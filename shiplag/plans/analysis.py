@@ -17,7 +17,7 @@ from shiplag.operators.joins import mark_parent
 from shiplag.reports import delivery, grains, revenue
 from shiplag.session import run_together
 from shiplag.sources.storage import materialize, releasing_intermediates
-from shiplag.sources.versions import draft_version, publish_tables
+from shiplag.sources.versions import TableFolder, draft_version, publish_tables
 from shiplag.sources.warehouse import open_warehouse
 
 # What each delivery report charts: a row's label and its value, as SQL expressions.
@@ -31,6 +31,7 @@ HEADLINES = {
     "worst_category_regions": ("category_name", "avg_delay"),
     "late_rate_by_mode": ("shipping_mode", "late_rate"),
 }
+PREDICTIONS = ("item_id", "split", "actual", "probability", "predicted")
 
 
 @releasing_intermediates()
@@ -111,28 +112,20 @@ def run_classifier(
     lines = with_split(labelled_lines(open_warehouse(spark, warehouse_dir)), test_share, seed)
     lines = materialize(lines, "lines")
     patterns = count_patterns(lines, "split")
-    model = fit_on_training_split(patterns)
-    predictions = model.predict(lines).select(
-        "item_id", "split", "actual", "probability", "predicted"
-    )
-    matrix = metrics.confusion_matrix(model.predict(patterns.where(F.col("split") == TEST)))
-    sizes = with_every_key(patterns.groupBy("split").agg(line_count(patterns)), split=(TRAIN, TEST))
-
     draft = draft_version(spark, output_dir)
-    written_predictions, written_matrix, _ = run_together(
+    model, _ = run_together(
         spark,
-        lambda: draft.write("predictions", predictions, partition_by=["split"]),
-        lambda: draft.write("confusion_matrix", matrix),
-        lambda: draft.write_all({"split_sizes": sizes, **model.tables}),
+        lambda: fit_on_training_split(patterns),
+        lambda: draft.write("split_sizes", _split_sizes(patterns)),
     )
-    draft.write_all(
-        {
-            "accuracy": metrics.accuracy(written_matrix),
-            "classification_report": metrics.classification_report(written_matrix),
-        }
+    predictions, *_ = run_together(
+        spark,
+        lambda: draft.write("predictions", model.predict(lines).select(*PREDICTIONS), ["split"]),
+        lambda: _write_scores(draft, model.predict(patterns.where(F.col("split") == TEST))),
+        lambda: draft.write_all(model.tables),
     )
     draft.publish()
-    return written_predictions
+    return predictions
 
 
 @releasing_intermediates()
@@ -151,6 +144,19 @@ def run_drift_check(
     return verdicts
 
 
+def _split_sizes(patterns: DataFrame) -> DataFrame:
+    return with_every_key(patterns.groupBy("split").agg(line_count(patterns)), split=(TRAIN, TEST))
+
+
+def _write_scores(draft: TableFolder, predictions: DataFrame) -> None:
+    matrix = draft.write("confusion_matrix", metrics.confusion_matrix(predictions))
+    run_together(
+        draft.spark,
+        lambda: draft.write("accuracy", metrics.accuracy(matrix)),
+        lambda: draft.write("classification_report", metrics.classification_report(matrix)),
+    )
+
+
 def _headlines(report: str, rows: DataFrame) -> DataFrame:
     label, value = map(F.expr, HEADLINES[report])
     region = F.col("region") if "region" in rows.columns else F.lit(None).cast("string")
