@@ -11,11 +11,13 @@ from itertools import pairwise
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiplag.llm.columns import map_slices, text_or_empty
 from shiplag.llm.vocabulary import GONE, PLACE_BITS, PLACE_MASK, Vocabulary, read_byte_bpe
+from shiplag.llm.words import WordSplitter
 
 # A word is encoded once for all the texts of a call, which should hold about this many bytes.
 BYTES_PER_CALL = 1 << 20
@@ -68,18 +70,17 @@ class Encoder:
         self._byte_ids = np.array(vocabulary.byte_ids)
         left, right, self._products = vocabulary.merges().T
         self._pairs = pd.Index(left << PLACE_BITS | right)
-        self._special = pa.array([[i] for i in vocabulary.special.values()], pa.list_(pa.int32()))
+        self._split = WordSplitter(vocabulary.special)
+        self._special_strings = pa.array(list(vocabulary.special), pa.string())
+        self._special_ids = pa.array(zip(vocabulary.special.values()), pa.list_(pa.int32()))
 
     def __call__(self, texts: Sequence[str]) -> pa.ListArray:
         """The ids of each text."""
-        # The special strings come first, so that they are also the first of the distinct words.
-        words, first, bounds = list(self._vocabulary.special), len(self._special), [0]
-        for text in texts:
-            words += self._vocabulary.words(text)
-            bounds.append(len(words) - first)
-        numbered = pa.array(words, pa.string()).dictionary_encode()
-        ordinary = self._encode_words(numbered.dictionary[first:])
-        by_word = pa.concat_arrays([self._special, ordinary]).take(numbered.indices[first:])
+        words, bounds = self._split(texts)
+        encodings = pa.concat_arrays([self._special_ids, self._encode_words(words.dictionary)])
+        as_ordinary = np.arange(len(self._special_ids), len(encodings))
+        chosen = pc.coalesce(pc.index_in(words.dictionary, self._special_strings), as_ordinary)
+        by_word = encodings.take(chosen.take(words.indices))
         return pa.ListArray.from_arrays(by_word.offsets.take(bounds), by_word.values)
 
     def forced_cuts(self, content: np.ndarray) -> np.ndarray:

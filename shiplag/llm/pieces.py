@@ -1,6 +1,7 @@
 """Tokenising documents and cutting them into pieces that fit a training sequence."""
 
 import json
+import re
 import struct
 import unicodedata
 from collections.abc import Callable, Sequence
@@ -13,9 +14,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shiplag.llm.columns import Memo, map_slices, text_or_empty
-from shiplag.llm.vocabulary import byte_letters, has_unassigned_character
+from shiplag.llm.vocabulary import byte_letters
 
 ID_BYTES = 4
+BEYOND_FIRST_GAP = re.compile(r"[^\x00-\u0377]")
 
 # How the common tokenizers that lower-case a text and drop its white space are configured.
 LOWER_CASE_WORD = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -108,7 +110,7 @@ def text_encoder(definition: str) -> Callable[[str], bytes]:
         if (
             any(marker in text for marker in special)
             or not unicodedata.is_normalized("NFC", text)
-            or has_unassigned_character(text)
+            or _has_unassigned_character(text)
         ):
             return encode_whole(text)
         # The library lowers each character on its own, so it never writes a final sigma.
@@ -118,6 +120,11 @@ def text_encoder(definition: str) -> Callable[[str], bytes]:
     return encode_by_word
 
 
+def _has_unassigned_character(text: str) -> bool:
+    """Whether libraries built for different Unicode versions may read the text differently."""
+    return any(unicodedata.category(char) == "Cn" for char in set(BEYOND_FIRST_GAP.findall(text)))
+
+
 def _splits_into_lower_case_words(config: dict) -> bool:
     return (
         (config["normalizer"] or {}).get("normalizers") == LOWER_CASE_NORMALIZERS

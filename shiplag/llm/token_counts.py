@@ -2,11 +2,13 @@
 
 from collections.abc import Callable
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from shiplag.llm.columns import Memo, map_slices, text_or_empty
 from shiplag.llm.vocabulary import Vocabulary, read_byte_bpe
+from shiplag.llm.words import WordSplitter
 
 
 def with_token_counts(
@@ -29,7 +31,12 @@ def _counter(vocabulary: Vocabulary) -> Callable[[pa.Array], pa.Array]:
         content = word.encode()
         return len(content) - vocabulary.merge(vocabulary.symbols(content))
 
-    counted = Memo(count_word).__getitem__
-    return lambda texts: pa.array(
-        [sum(map(counted, vocabulary.words(text))) for text in texts.to_pylist()], pa.int64()
-    )
+    split, counted = WordSplitter(vocabulary.special), Memo(count_word).__getitem__
+
+    def count_texts(texts: pa.Array) -> pa.Array:
+        words, bounds = split(texts.to_pylist())
+        distinct = words.dictionary.to_numpy(zero_copy_only=False)
+        by_word = np.fromiter(map(counted, distinct), np.int64)[words.indices.to_numpy()]
+        return pa.array(np.diff(np.append(0, by_word.cumsum())[bounds]))
+
+    return count_texts

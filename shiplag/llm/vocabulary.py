@@ -2,18 +2,10 @@
 
 import json
 import os
-import re
-import unicodedata
 from heapq import heapify, heappop, heappush
 from pathlib import Path
 
 import numpy as np
-import regex
-from tokenizers.pre_tokenizers import ByteLevel
-
-# The words of the byte-level pre-tokenizer. No merge crosses from one into the next.
-WORD_PATTERN = r" ?\p{L}+|'(?:[stmd]|re|ve|ll)| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-BEYOND_FIRST_GAP = re.compile("[^\x00-ͷ]")
 
 GONE = -1
 PLACE_BITS = 32
@@ -25,11 +17,6 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def has_unassigned_character(text: str) -> bool:
-    """Whether libraries built for different Unicode versions may read the text differently."""
-    return any(unicodedata.category(char) == "Cn" for char in set(BEYOND_FIRST_GAP.findall(text)))
-
-
 def read_byte_bpe(path: str) -> str:
     """The JSON of a tokenizer file. Raises ``ValueError`` unless it is plain byte-level BPE."""
     definition = Path(path).read_text(encoding="utf-8")
@@ -75,23 +62,6 @@ class Vocabulary:
             self._ranks[ids[left]][ids[right]] = rank << PLACE_BITS
             self._products.append(ids[left + right])
 
-        longest_first = sorted(self.special, key=len, reverse=True)
-        self._special_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        self._word_pattern = regex.compile(WORD_PATTERN)
-
-    def words(self, text: str) -> list[str]:
-        """The text cut into special strings and the words between them."""
-        words: list[str] = []
-        for part in self._special_pattern.split(text):
-            if part in self.special:
-                words.append(part)
-            elif has_unassigned_character(part):
-                spans = ByteLevel(add_prefix_space=False).pre_tokenize_str(part)
-                words += [part[start:end] for _, (start, end) in spans]
-            else:
-                words += self._word_pattern.findall(part, concurrent=False)
-        return words
-
     def merges(self) -> np.ndarray:
         """The left, right and resulting id of each merge, in the order of their ranks."""
         ranked = sorted(

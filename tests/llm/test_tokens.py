@@ -1,4 +1,5 @@
 import hashlib
+from itertools import pairwise, product
 
 import numpy as np
 import pytest
@@ -10,6 +11,7 @@ from shiplag.llm import bpe, queries
 from shiplag.llm.columns import Memo
 from shiplag.llm.token_counts import with_token_counts
 from shiplag.llm.vocabulary import read_byte_bpe
+from shiplag.llm.words import WordSplitter
 from tests.compare import rows_of
 from tests.llm.corpora import ANY_TEXT, ODD_TEXTS, documents, frame, plan_of, stored
 
@@ -29,6 +31,16 @@ def test_any_texts_are_encoded_as_the_library_does(encoder, byte_library, texts)
     assert encoder(texts).to_pylist() == [ids_of(byte_library, text) for text in texts]
 
 
+def test_all_short_texts_are_split_into_the_words_of_the_library(byte_library):
+    letters = " \n\xa0'sreél1!"
+    texts = ["".join(chosen) for size in range(5) for chosen in product(letters, repeat=size)]
+    words, bounds = WordSplitter(special=())(texts)
+    words = words.to_pylist()
+    for text, (first, last) in zip(texts, pairwise(bounds), strict=True):
+        spans = byte_library.pre_tokenizer.pre_tokenize_str(text)
+        assert words[first:last] == [text[start:end] for _, (start, end) in spans]
+
+
 def test_a_word_is_cut_only_where_no_token_could_join_its_bytes(encoder):
     assert encoder.forced_cuts(np.frombuffer(b" the", np.uint8)).tolist() == []
     assert encoder.forced_cuts(np.frombuffer(b"theQZend", np.uint8)).tolist() == [3, 4]
