@@ -7,6 +7,9 @@ under a new seed, until all fit.
 
 No seed separates the copies of one text. On its way to a spill file, each chunk of records is
 therefore reduced to one leader per content, which shrinks a hot text at every level.
+
+Dropping copies moves whole rows, so a bitmap filter comes before the first spill. A text whose hash
+occurs once has no copy, and its row stays where it is.
 """
 
 import hashlib
@@ -21,6 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shiplag.llm.joins import split_off_suspects
 from shiplag.operators.frames import union_all
 from shiplag.operators.joins import lookup
 from shiplag.sources.storage import materialize
@@ -69,12 +73,19 @@ def drop_exact_duplicates(
     fold_case: bool = True,
     bucket_bytes: int = BUCKET_BYTES,
 ) -> DataFrame:
-    """The rows that ``mark_exact_duplicates`` keeps, with all their columns unchanged."""
+    """The rows that ``mark_exact_duplicates`` keeps, with all their columns unchanged.
+
+    Only rows that may have a copy are spilled and shuffled. ``docs`` is read three times, so store
+    it first if it is costly to compute or may give other rows each time.
+    """
     table = ContentTable(fold_case, bucket_bytes)
-    kept = union_all(
+    records, code = _records(docs, key, text), F.xxhash64("text")
+    unique, suspects = split_off_suspects(records, code, _repeated_codes(records, code, table))
+    winners = union_all(
         fitting.groupBy("bucket").applyInArrow(lambda rows: table.winners(rows), fitting.schema)
-        for _, fitting in _partition(_records(docs, key, text), table)
+        for _, fitting in _partition(suspects, table)
     )
+    kept = union_all(rows.select("text", "rest") for rows in (unique, winners))
     restored = (F.col("text") if name == text else F.col("rest")[name] for name in docs.columns)
     return kept.select(*restored).toDF(*docs.columns)
 
@@ -105,6 +116,13 @@ class ContentTable:
         if self.bucket_bytes < FEWEST_RECORDS:
             raise ValueError(f"bucket_bytes must be at least {FEWEST_RECORDS}.")
 
+    def hash_texts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each record's ``code``, with a ``hash`` that equal texts share."""
+        for batch in batches:
+            hashes = map(xxhash.xxh3_64_intdigest, self._contents(batch))
+            signed = np.fromiter(hashes, np.uint64).view(np.int64)
+            yield pa.record_batch([batch["code"], signed], ["code", "hash"])
+
     def combine(self, batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:
         """Add ``leader``, ``hash`` and ``weight``. Only a chunk's leaders keep their content."""
         for chunk in self._chunks(batches):
@@ -141,14 +159,17 @@ class ContentTable:
     def _group(self, rows: pa.Table) -> tuple[pa.Table, list[bytes], np.ndarray]:
         """Sort the records best first, find their leaders and credit all copies to those."""
         rows = rows.sort_by([("id", "descending"), ("text", "descending")])
-        texts = rows["text"].fill_null("")
-        contents = (pc.ascii_lower(texts) if self.fold_case else texts).cast("binary").to_pylist()
+        contents = self._contents(rows)
         leaders = find_leaders(contents, list(map(xxhash.xxh3_64_intdigest, contents)))
         copies = np.zeros(len(rows), np.int64)
         np.add.at(copies, leaders, rows["copies"].to_numpy())
         counted = rows.set_column(rows.column_names.index("copies"), "copies", pa.array(copies))
         return counted, contents, leaders
 
+    def _contents(self, rows: pa.Table | pa.RecordBatch) -> list[bytes]:
+        texts = rows["text"].fill_null("")
+        return (pc.ascii_lower(texts) if self.fold_case else texts).cast("binary").to_pylist()
+
     def _weights(self, rows: pa.Table | pa.RecordBatch) -> np.ndarray:
         lengths = pc.binary_length(rows["text"]).fill_null(0).to_numpy().astype(np.int64)
         overhead = RECORD_OVERHEAD + rows["rest"].nbytes // max(len(rows), 1)
@@ -176,6 +197,16 @@ def _records(docs: DataFrame, key: str, text: str) -> DataFrame:
     )
 
 
+def _repeated_codes(records: DataFrame, code: Column, table: ContentTable) -> DataFrame:
+    """The ``code`` of each record that shares the hash of its content with another record."""
+    hashed = records.select(code.alias("code"), "text").mapInArrow(
+        lambda batches: table.hash_texts(batches), "code long, hash long"
+    )
+    hashes = materialize(hashed, "hashes")
+    repeated = hashes.groupBy("hash").count().where(F.col("count") > 1)
+    return lookup(hashes, repeated, "hash", "left_semi").select("code")
+
+
 def _partition(
     records: DataFrame, table: ContentTable, depth: int = 0
 ) -> Iterator[tuple[DataFrame, DataFrame]]:

@@ -5,6 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shiplag.sources.storage import materialize
+
+BITMAP_WORDS = 1 << 20
+
 
 def attach(many: DataFrame, one: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join each row of ``many`` to the row of ``one`` with the same keys, where null equals null.
@@ -17,6 +21,24 @@ def attach(many: DataFrame, one: DataFrame, keys: Sequence[str], how: str = "inn
     return many.join(keyed, key == F.col("_attach_key"), how).drop("_attach_key")
 
 
+def split_off_suspects(
+    rows: DataFrame, code: Column, listed: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose 64-bit hash ``code`` is surely no ``code`` of ``listed``, and all the others.
+
+    No row is shuffled: the listed codes are broadcast as a bitmap of at most ``BITMAP_WORDS``
+    longs. The more codes it holds, the more unlisted rows are among the suspects, so these need an
+    exact check. Each of the two results reads ``rows`` once.
+    """
+    word = F.pmod(F.shiftright("code", 6), F.lit(BITMAP_WORDS)).alias("word")
+    bit = F.expr("shiftleft(1L, int(code & 63))")
+    bitmap = materialize(listed.groupBy(word).agg(F.bit_or(bit).alias("bits")), "bitmap")
+    coded = rows.select(code.alias("code"), F.struct("*").alias("row")).withColumn("word", word)
+    probed = coded.join(F.broadcast(bitmap), "word", "left")
+    is_suspect = F.col("bits").bitwiseAND(bit).eqNullSafe(bit)
+    return probed.where(~is_suspect).select("row.*"), probed.where(is_suspect).select("row.*")
+
+
 def document_key(key: str, text: str) -> Column:
     """Tells apart rows that share an id but not a text. It sorts by id, with null ids last."""
     return F.struct(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shiplag.llm.columns import map_slices, text_or_empty
 from shiplag.llm.components import connected_components
 from shiplag.llm.hamming import BITS, TILE_SIZE, near_links
-from shiplag.llm.joins import document_key, keep_documents
+from shiplag.llm.joins import document_key, keep_documents, split_off_suspects
 from shiplag.operators.joins import lookup
 from shiplag.sources.storage import materialize
 
@@ -61,10 +61,17 @@ def drop_near_duplicates(
     text: str = "text",
     tile_size: int = TILE_SIZE,
 ) -> DataFrame:
-    """Exactly one row of each of the ``near_duplicate_groups``, the one with the smallest id."""
+    """Exactly one row of each of the ``near_duplicate_groups``, the one with the smallest id.
+
+    Only rows that may have to go are shuffled. ``docs`` is read three times, so store it first if
+    it is costly to compute or may give other rows each time.
+    """
     rows = _fingerprinted(docs, shingle_words, key, text)
-    keepers = _first_by_root(_rooted(rows, radius, tile_size))
-    return keep_documents(docs, keepers.select(F.col("first").alias("document")), key, text)
+    firsts = _first_by_root(_rooted(rows, radius, tile_size))
+    keepers = materialize(firsts.select(F.col("first").alias("document")), "keepers")
+    code = F.xxhash64(document_key(key, text))
+    staying, suspects = split_off_suspects(docs, code, _surplus_codes(rows, keepers))
+    return staying.union(keep_documents(suspects, keepers, key, text))
 
 
 def _fingerprint(content: bytes, shingle_words: int) -> int:
@@ -93,6 +100,14 @@ def _first_by_root(rooted: DataFrame) -> DataFrame:
     return rooted.groupBy("root").agg(F.min("document").alias("first"))
 
 
+def _surplus_codes(rows: DataFrame, keepers: DataFrame) -> DataFrame:
+    """As ``code``, each hash of a ``document`` that more of the rows have than of their keepers."""
+    code = F.xxhash64("document").alias("code")
+    tally = rows.select(code, F.lit(1).alias("surplus")).union(keepers.select(code, F.lit(-1)))
+    totals = tally.groupBy("code").agg(F.sum("surplus").alias("surplus"))
+    return totals.where(F.col("surplus") > 0).select("code")
+
+
 def _first_documents(rows: DataFrame, radius: int, tile_size: int) -> DataFrame:
     """Each distinct fingerprint with the ``first`` document of its component."""
     rooted = _rooted(rows, radius, tile_size)

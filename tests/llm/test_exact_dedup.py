@@ -1,10 +1,12 @@
 import hashlib
+import random
 from collections import defaultdict
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from shiplag.llm import exact_dedup, queries
+from shiplag.llm import exact_dedup, joins, queries
 from shiplag.llm.exact_dedup import drop_exact_duplicates, find_leaders, mark_exact_duplicates
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.llm.corpora import ODD_TEXTS, documents
@@ -73,6 +75,28 @@ def test_kept_rows_keep_their_columns_and_spelling(spark):
     assert drop_exact_duplicates(docs, fold_case=False).count() == 5
 
 
+def test_texts_without_a_copy_are_not_spilled(spark):
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.glob("shiplag-*"))
+    # Made-up texts that hardly compress, so that the files' sizes show how many they hold.
+    rows = [(i, "text " + random.Random(i).randbytes(1000).hex()) for i in range(1000)]
+    kept = drop_exact_duplicates(documents(spark, [*rows, (-1, rows[0][1].upper())], parts=2))
+    assert rows_of(kept) == rows
+    folders = set(scratch.glob("shiplag-*")) - before
+    spilled = sum(file.stat().st_size for folder in folders for file in folder.rglob("part-*"))
+    assert 0 < spilled < sum(len(text) for _, text in rows) / 20
+
+
+@pytest.mark.parametrize("words", [1, 1 << 20], ids=["crowded", "sparse"])
+def test_the_size_of_the_bitmap_does_not_change_what_is_kept(spark, monkeypatch, words):
+    monkeypatch.setattr(joins, "BITMAP_WORDS", words)
+    rows = [*ODD_ROWS, *((1000 + i, f"text {i % 200}") for i in range(260))]
+    kept = rows_of(drop_exact_duplicates(documents(spark, rows, parts=2)))
+    expected = [(row[0], row[4]) for row in by_dictionary(rows) if row[3]]
+    assert_same_rows([(row[0], row[4]) for row in by_dictionary(kept)], expected)
+    assert set(kept) <= set(rows)
+
+
 def test_the_query_agrees_with_sql(spark, data_dir):
     marked = queries.exact_duplicates(spark, data_dir)
     assert_matches_sql(marked, queries.EXACT_DUPLICATES_SQL, data_dir)

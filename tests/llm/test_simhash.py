@@ -9,7 +9,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from shiplag.llm import queries
+from shiplag.llm import joins, queries, simhash
 from shiplag.llm.components import connected_components, spanning_links
 from shiplag.llm.hamming import near_links, segment_widths
 from shiplag.llm.simhash import drop_near_duplicates, near_duplicate_groups
@@ -94,6 +94,26 @@ def test_odd_rows_are_grouped_and_one_of_each_group_stays(spark):
     assert rows_of(kept, "doc_id") == list(zip(ids))
 
 
+def test_only_rows_that_may_have_to_go_are_shuffled(spark, monkeypatch):
+    shuffled = []
+
+    def watched(docs, *arguments):
+        shuffled.extend(rows_of(docs))
+        return joins.keep_documents(docs, *arguments)
+
+    monkeypatch.setattr(simhash, "keep_documents", watched)
+    rows = [(i, f"text number {i}") for i in range(200)]
+    copies = [rows[0], (500, "TEXT  number 1"), (None, "text number 2")]
+    assert rows_of(drop_near_duplicates(documents(spark, rows + copies, parts=2))) == rows
+    assert_same_rows(shuffled, [rows[0], *copies])
+
+
+def test_a_crowded_bitmap_drops_no_other_rows(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BITMAP_WORDS", 1)
+    rows = [(i, f"text number {i % 200}") for i in range(260)]
+    assert rows_of(drop_near_duplicates(documents(spark, rows + rows[:5]))) == rows[:200]
+
+
 def test_no_documents_have_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
 
